@@ -441,3 +441,78 @@ def invalid_payloads(spark, data_dir):
     return (rejected_responses(_t(spark, data_dir, "pull_payloads"), "image", T.pull_field, "pull")
             .unionByName(rejected_responses(_t(spark, data_dir, "star_payloads"), "project",
                                             T.star_field, "star")))
+
+
+# ------------------------------------------------------------ streaming
+
+def _stream_folder(spark, name):
+    base = fresh_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_downloads(spark, data_dir):
+    """The tracked extract appended by a file stream over the log; started
+    twice, the second start resumes from saved progress and adds nothing."""
+    from adoptlens.streaming.downloads import stream_tracked_downloads
+    sink, ckpt = _stream_folder(spark, "stream_downloads")
+    for _ in range(2):
+        out = stream_tracked_downloads(spark, table_path(data_dir, "download_log"), sink, ckpt)
+    return out
+
+
+def stream_download_daily_counts(spark, data_dir):
+    from adoptlens.streaming.downloads import stream_download_counts
+    sink, ckpt = _stream_folder(spark, "stream_download_counts")
+    for _ in range(2):
+        out = stream_download_counts(spark, table_path(data_dir, "download_log"), sink, ckpt)
+    return out
+
+
+def stream_chat_daily_counts(spark, data_dir):
+    from adoptlens.streaming.chat import stream_chat_counts
+    sink, ckpt = _stream_folder(spark, "stream_chat_counts")
+    for _ in range(2):
+        out = stream_chat_counts(spark, table_path(data_dir, "chat_messages"), sink, ckpt)
+    return out
+
+
+def stream_chat_by_user(spark, data_dir):
+    from adoptlens.streaming.chat import stream_chat_by_author
+    sink, ckpt = _stream_folder(spark, "stream_chat_by_user")
+    for _ in range(2):
+        out = stream_chat_by_author(spark, table_path(data_dir, "chat_messages"), sink, ckpt)
+    return out
+
+
+def stream_pull_daily_max(spark, data_dir):
+    from adoptlens.streaming.counters import stream_daily_pull_max
+    sink, ckpt = _stream_folder(spark, "stream_pull_max")
+    for _ in range(2):
+        out = stream_daily_pull_max(spark, table_path(data_dir, "pull_snapshots"), sink, ckpt)
+    return out
+
+
+def stream_daily_summary(spark, data_dir):
+    from adoptlens.streaming.summary import stream_daily_summary as run
+    wh = new_warehouse(spark, "stream_summary")
+    _, ckpt = _stream_folder(spark, "stream_summary")
+    paths = {t: table_path(data_dir, t)
+             for t in ("download_log", "pull_snapshots", "star_snapshots", "chat_messages")}
+    for _ in range(2):
+        out = run(spark, paths, _t(spark, data_dir, "star_history"),
+                  _t(spark, data_dir, "chat_history"), wh, ckpt)
+    return out
+
+
+def stream_pull_payload_ingest(spark, data_dir):
+    """Landed image responses streamed into pull readings, run by run,
+    appended to a warehouse copy of the snapshots; returns the readings of
+    the accepted runs."""
+    from adoptlens.streaming.payloads import PayloadIngest
+    wh = bootstrap_warehouse(spark, data_dir, "stream_pull_ingest", copy=("pull_snapshots",))
+    folder = fresh_dir(spark, "stream_pull_ingest")
+    ingest = PayloadIngest(spark, wh, "pull_snapshots", folder, "image", T.pull_field,
+                           "pull_count")
+    for _ in range(2):
+        ingest.run(table_path(data_dir, "pull_payloads"), f"{folder}/checkpoint")
+    return ingest.accepted_readings()
