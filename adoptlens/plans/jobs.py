@@ -171,6 +171,18 @@ def full_refresh_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_rows(wh, "pypi_downloads")
 
 
+def incremental_runs_over_arrivals(spark: SparkSession, data_dir: str,
+                                   arrivals: int = 4) -> DataFrame:
+    """Replay the incremental load over the log cut into arrival slices."""
+    from adoptlens.plans.arrivals import replay, with_arrival
+    log = (spark.read.schema(schemas.DOWNLOAD_LOG)
+           .parquet(table_path(data_dir, "download_log"))
+           .select("*", "_metadata"))
+    wh = new_warehouse(spark, "arrivals")
+    return replay(spark, wh, with_arrival(log, arrivals), arrivals,
+                  staging=fresh_dir(spark, "arrivals_log"))
+
+
 def download_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.high_water_report(_extract(spark, data_dir))
 
@@ -403,18 +415,6 @@ def signal_correlation(spark, data_dir):
     return summary.signal_correlation(summary.daily_summary(*_summary_inputs(spark, data_dir)))
 
 
-def refresh_all(spark, data_dir):
-    """The full refresh over a warehouse bootstrapped from ``data_dir``:
-    landed payloads appended, stored seeds kept, downloads extended,
-    summaries rebuilt, views published."""
-    wh = bootstrap_warehouse(spark, data_dir, "refresh",
-                             copy=("pull_snapshots", "star_snapshots"))
-    inputs = Inputs(download_log=table_path(data_dir, "download_log"),
-                    pull_payloads=_t(spark, data_dir, "pull_payloads"),
-                    star_payloads=_t(spark, data_dir, "star_payloads"))
-    return refresh(spark, wh, inputs)
-
-
 # ------------------------------------------------------------ payloads
 
 def ingest_pull_snapshots(spark, data_dir):
