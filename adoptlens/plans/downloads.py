@@ -113,20 +113,22 @@ def duplicate_rows(log: DataFrame) -> DataFrame:
 def name_variants(log: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
     """Other spellings of tracked names, with their total and post-floor rows.
 
-    The tracked names' normal forms are a two-entry literal map, so the
-    lookup is an expression, not a join.
+    Rows are first counted per distinct package name (a partial aggregate
+    over the log), so the name normalisation runs once per distinct name
+    instead of once per download.  The tracked names' normal forms are a
+    literal map, so the lookup is an expression, not a join.
     """
     forms = {normal_name_py(p): p for p in tracking.packages}
     lookup = F.create_map(*[x for k, v in forms.items() for x in (F.lit(k), F.lit(v))])
     project = F.col("file.project")
-    tracked_as = lookup[normal_name(project)]
-    rows = (log.filter(project.isNotNull() & ~project.isin(list(tracking.packages)))
-               .select(project.alias("project"), tracked_as.alias("tracked_as"),
-                       (F.col("timestamp") > epoch_instant(tracking.floor_epoch)).alias("_after"))
-               .filter(F.col("tracked_as").isNotNull()))
-    return (rows.groupBy("project", "tracked_as")
-                .agg(F.count(F.lit(1)).alias("rows"),
-                     F.count(F.when(F.col("_after"), 1)).alias("after_floor")))
+    after = F.col("timestamp") > epoch_instant(tracking.floor_epoch)
+    per_name = (log.filter(project.isNotNull() & ~project.isin(list(tracking.packages)))
+                   .groupBy(project.alias("project"))
+                   .agg(F.count(F.lit(1)).alias("rows"),
+                        F.count(F.when(after, 1)).alias("after_floor")))
+    return (per_name.withColumn("tracked_as", lookup[normal_name("project")])
+                    .filter(F.col("tracked_as").isNotNull())
+                    .select("project", "tracked_as", "rows", "after_floor"))
 
 
 def partition_by_day(log: DataFrame, day: str = "day") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -21,49 +22,55 @@ class UpsertSink:
     """Keeps a keyed aggregate table current from an ``update``-mode stream.
 
     Each micro-batch carries the new values of the keys it changed.  The
-    table is partitioned by ``partition_col`` (a day); only the partitions
-    the batch touches are rewritten: their stored rows, minus the changed
-    keys, plus the changed rows, replace those partitions through dynamic
-    partition overwrite.  Late rows therefore cost one day's rewrite, not
-    the whole table.  The merged rows are staged under the batch id before
-    the overwrite, so a batch replayed after a failure yields the same
-    partitions again (idempotent).
+    table is partitioned by the calendar month of ``day_col``; only the
+    months the batch touches are rewritten: their stored rows, minus the
+    changed keys, plus the changed rows, replace those partitions through
+    dynamic partition overwrite.  A late row costs one month's rewrite, not
+    the whole table, and month folders keep daily aggregates in few files.
+    The merged rows are staged under the batch id before the overwrite, so
+    a batch replayed after a failure yields the same partitions again.
     """
 
+    PERIOD = "period"
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 partition_col: str, schema):
+                 day_col: str, schema):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.partition_col = partition_col
+        self.day_col = day_col
         self.schema = schema
+        self.stored_schema = T.StructType([*schema.fields,
+                                           T.StructField(self.PERIOD, T.DateType())])
         self.table_path = f"{self.path}/table"
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema).parquet(self.table_path)
+            return self.spark.read.schema(self.stored_schema).parquet(self.table_path)
         except Exception:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.stored_schema)
 
-    def _stored_partitions(self, values: list) -> DataFrame:
-        stored = self.read()
-        if not values:
-            return stored.limit(0)
-        return stored.filter(F.col(self.partition_col).isin(values)
-                             | (F.col(self.partition_col).isNull()
-                                if any(v is None for v in values) else F.lit(False)))
+    def read(self) -> DataFrame:
+        """The current table, in the aggregate's own columns."""
+        return self._stored().select(*self.schema.fieldNames())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from adoptlens.operators.joins import join_keys
-        changed = batch.select(*self.schema.fieldNames())
-        # The touched partition values: at most one per calendar day.
-        values = [r[0] for r in changed.select(self.partition_col).distinct().collect()]
-        if not values:
+        changed = (batch.select(*self.schema.fieldNames())
+                        .withColumn(self.PERIOD, F.trunc(self.day_col, "month")))
+        # The touched months: at most one value per calendar month.
+        months = [r[0] for r in changed.select(self.PERIOD).distinct().collect()]
+        if not months:
             return
-        existing = self._stored_partitions(values)
+        period = F.col(self.PERIOD)
+        touched = period.isin([m for m in months if m is not None])
+        if any(m is None for m in months):
+            touched = touched | period.isNull()
+        existing = self._stored().filter(touched)
         merged = join_keys(existing, changed, self.keys, how="left_anti").unionByName(changed)
         stage = f"{self.path}/staging/batch={batch_id}"
         merged.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(self.schema).parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(self.partition_col).parquet(self.table_path))
+        staged = self.spark.read.schema(self.stored_schema).parquet(stage)
+        (staged.repartition(self.PERIOD)
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(self.PERIOD).parquet(self.table_path))
