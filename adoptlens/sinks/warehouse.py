@@ -48,15 +48,24 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.save(path)
-        self._point(table, path, partition_by)
+        self._point(table, path, partition_by, df.schema)
 
     def register(self, table: str, path: str, partition_by: str | None = None) -> None:
         """Register existing Parquet files as ``table`` (files are not copied)."""
         self._point(table, path, partition_by)
 
-    def _point(self, table: str, path: str, partition_by: str | None) -> None:
+    def _point(self, table: str, path: str, partition_by: str | None, schema=None) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
+        columns = ""
+        if schema is not None:
+            # Declared columns, so an empty version still has its schema.
+            cols = [f for f in schema.fields if f.name != partition_by]
+            if partition_by:
+                cols.append(schema[partition_by])
+            columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols) + ")"
+        parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by and schema is not None else ""
+        self.spark.sql(f"CREATE TABLE {self.name(table)} {columns} USING parquet{parts} "
+                       f"LOCATION '{path}'")
         if partition_by:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 

@@ -1,12 +1,12 @@
 """Streaming landed loader responses into snapshot readings, run by run.
 
-Responses are validated as they arrive and kept in a landing table together
-with their verdict.  A loader run is settled once it is closed: a later run
-(larger ``fetched_at``) has been seen, or the stream has caught up with
-every landed file.  An accepted run's readings are appended to the snapshot
-table; a rejected run's id goes to the rejected-runs table, so nothing of
-it is ever emitted, however its responses were split across batches.
-Settled run ids are remembered, so a run is settled exactly once.
+Responses are validated as they arrive, in however many micro-batches, and
+kept in a landing table together with their verdict.  Runs are settled once
+the stream has caught up with every landed file: a loader lands all of a
+run's responses before the next start, so at that point every run seen is
+complete.  An accepted run's readings are appended to the snapshot table; a
+rejected run goes to the run table with its verdict, so nothing of it is
+ever emitted.  Settled run ids are remembered, so a run is settled once.
 """
 
 from __future__ import annotations
@@ -62,10 +62,9 @@ class PayloadIngest:
         (v.select("run_id", "fetched_at", F.col(self.entity).alias("entity"), "value", "valid",
                   "response_id")
           .write.mode("overwrite").parquet(f"{self.landed}/batch={batch_id}"))
-        self.settle(final=False)
 
-    def settle(self, final: bool) -> None:
-        """Decide every closed run not decided yet."""
+    def settle(self) -> None:
+        """Decide every landed run not decided yet."""
         try:
             landed = self.spark.read.schema(LANDED).parquet(self.landed)
         except Exception:
@@ -76,12 +75,6 @@ class PayloadIngest:
             F.count(F.when(~F.col("valid"), 1)).alias("invalid"))
         if self.wh.exists(self.runs):
             runs = runs.join(self.wh.read(self.runs).select("run_id"), "run_id", "left_anti")
-        if not final:
-            # Only runs older than the newest landed run are known complete.
-            latest = landed.agg(F.max("fetched_at").alias("m")).first()["m"]
-            if latest is None:
-                return
-            runs = runs.filter(F.col("fetched_at") < F.lit(latest))
         decided = runs.withColumn("accepted", F.col("invalid") == 0).select(*RUNS.fieldNames())
         stage = f"{self.folder}/settling/{uuid.uuid4().hex}"
         decided.write.mode("overwrite").parquet(stage)
@@ -108,7 +101,7 @@ class PayloadIngest:
         query = (stream.writeStream.foreachBatch(self._land)
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         run_available(query)
-        self.settle(final=True)
+        self.settle()
 
     def accepted_readings(self) -> DataFrame:
         """Readings of every accepted run settled so far."""
