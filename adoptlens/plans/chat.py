@@ -8,7 +8,7 @@ so it is spread over the cluster by author, not by workspace.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.functions.time import utc_day, utc_month
@@ -104,23 +104,33 @@ def retention_cohorts(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING
     """Authors grouped by month of first message, counted in each later
     month they post in.
 
-    Messages without a time have no month and take no part.  Steps:
-    distinct (author, month) activity; each author's cohort is the
-    minimum month (an aggregate, joined back on the author key); then counts
-    per (domain, cohort, month) and cohort sizes.  Every shuffle is keyed by
-    author or by (domain, month) aggregates, never by workspace alone.
+    Messages without a time have no month and take no part.  One
+    aggregation per author collects the set of months it posted in (at most
+    one entry per calendar month, so bounded whatever the message volume,
+    with partial sets merged before the shuffle); the cohort is the
+    smallest month of the set.  Exploding the set gives one row per author
+    and active month, counted per (domain, cohort, month) in a second, small
+    aggregation; each cohort's size is its count in its own month, read
+    with a window over the (domain, cohort) rows.  No join is needed.
     """
     kept = community_messages(messages, tracking)
-    active = (kept.filter(F.col("message_time").isNotNull())
-                  .select("domain", "username", utc_month("message_time").alias("month"))
-                  .distinct())
-    cohort = active.groupBy("domain", "username").agg(F.min("month").alias("cohort_month"))
-    tagged = join_keys(active, cohort, ["domain", "username"])
-    counts = (tagged.groupBy("domain", "cohort_month", "month")
+    per_author = (kept.groupBy("domain", "username")
+                      .agg(F.collect_set(utc_month("message_time")).alias("months"))
+                      .filter(F.size("months") > 0))
+    active = per_author.select("domain", F.array_min("months").alias("cohort_month"),
+                               F.explode("months").alias("month"))
+    counts = (active.groupBy("domain", "cohort_month", "month")
                     .agg(F.count(F.lit(1)).alias("active")))
-    sizes = cohort.groupBy("domain", "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return (join_keys(counts, sizes, ["domain", "cohort_month"])
-                  .select("domain", "cohort_month", "month", "cohort_size", "active"))
+    cohort = Window.partitionBy("domain", "cohort_month")
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active"))).over(cohort)
+    return counts.select("domain", "cohort_month", "month", size.alias("cohort_size"), "active")
+
+
+def daily_from_authors(by_author: DataFrame) -> DataFrame:
+    """Per (day, domain) message counts from the per-author daily counts,
+    which are far smaller than the messages themselves."""
+    return (by_author.groupBy("day", "domain")
+                     .agg(F.sum("messages").cast("bigint").alias("messages")))
 
 
 def history_overlap(messages: DataFrame, history: DataFrame,

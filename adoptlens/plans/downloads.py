@@ -88,15 +88,19 @@ def first_week(downloads: DataFrame) -> DataFrame:
 def high_water_report(downloads: DataFrame) -> DataFrame:
     """One row: the latest tracked instant, the row count and the rows at it.
 
-    Computed in one pass: per task the maximum and the rows equal to it are
-    combined, so no second scan and no join is needed.
+    The first pass is a global aggregate (one partial row per task, no
+    shuffle of keys); the second counts the rows at the mark, a filter on an
+    exact instant that the Parquet reader answers mostly from row-group
+    statistics.  Only the two scalars of the first pass reach the driver.
     """
-    per_ts = downloads.groupBy("timestamp").agg(F.count(F.lit(1)).alias("n"))
-    return per_ts.agg(
-        F.max("timestamp").alias("high_water"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.max_by("n", "timestamp"), F.lit(0)).cast("bigint").alias("at_mark"),
-    )
+    first = downloads.agg(F.max("timestamp").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    mark, rows = first["m"], first["n"]
+    at_mark = downloads.filter(F.col("timestamp") == F.lit(mark)) if mark is not None \
+        else downloads.filter(F.lit(False))
+    return at_mark.agg(F.count(F.lit(1)).alias("at_mark")).select(
+        F.lit(mark).cast("timestamp").alias("high_water"),
+        F.lit(rows).cast("bigint").alias("rows"),
+        F.col("at_mark").cast("bigint").alias("at_mark"))
 
 
 def duplicate_rows(log: DataFrame) -> DataFrame:

@@ -71,13 +71,15 @@ def log_store(spark: SparkSession, data_dir: str) -> str:
 def partition_log(spark: SparkSession, src: str, target: str) -> None:
     """Rewrite a raw log at ``src`` into ``target`` partitioned by UTC day.
 
-    Rows are repartitioned by day first, so each day folder gets files from
-    one task instead of one small file per task and day; the write is a
-    single shuffle of the log.
+    The rows are rebalanced by day before the write: adaptive execution
+    sizes the write tasks so a busy day is split over several files of the
+    advisory size and quiet days are merged, instead of every input task
+    writing one small file per day it holds (late rows spread days over
+    many tasks) or one task writing a whole day.
     """
     log = spark.read.schema(schemas.DOWNLOAD_LOG).parquet(src)
     (downloads.partition_by_day(log)
-        .repartition("day")
+        .hint("rebalance", "day")
         .write.mode("errorifexists").partitionBy("day").parquet(target))
 
 

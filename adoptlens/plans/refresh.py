@@ -82,10 +82,12 @@ def build_summaries(warehouse: Warehouse, tracking: Tracking = DEFAULT_TRACKING)
     wh.replace("pypi_daily_summary", downloads.daily_by_version(extract))
     wh.replace("github_daily_summary",
                counters.daily_stars(wh.read("star_snapshots"), wh.read("star_history")))
-    messages = wh.read("chat_messages")
-    wh.replace("slack_daily_summary_by_user", chat.daily_by_author(messages, tracking))
-    wh.replace("slack_daily_summary",
-               chat.daily_with_history(messages, wh.read("chat_history"), tracking))
+    # The per-workspace counts are derived from the stored per-author counts
+    # rather than by scanning the messages a second time.
+    wh.replace("slack_daily_summary_by_user", chat.daily_by_author(wh.read("chat_messages"),
+                                                                   tracking))
+    live = chat.daily_from_authors(wh.read("slack_daily_summary_by_user"))
+    wh.replace("slack_daily_summary", live.unionByName(wh.read("chat_history")))
     wh.publish_view("dockerhub_daily_summary", DOCKERHUB_DAILY_VIEW)
     wh.publish_view("daily_summary", DAILY_SUMMARY_VIEW)
 

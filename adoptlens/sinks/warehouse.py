@@ -44,6 +44,11 @@ class Warehouse:
         never see a half-written table.
         """
         path = f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
+        if partition_by:
+            # Rebalance by the partition column: AQE sizes the write tasks,
+            # splitting a large partition value over several files and
+            # merging small ones, instead of one small file per input task.
+            df = df.hint("rebalance", partition_by)
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(partition_by)

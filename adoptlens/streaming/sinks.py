@@ -71,6 +71,6 @@ class UpsertSink:
         stage = f"{self.path}/staging/batch={batch_id}"
         merged.write.mode("overwrite").parquet(stage)
         staged = self.spark.read.schema(self.stored_schema).parquet(stage)
-        (staged.repartition(self.PERIOD)
+        (staged.hint("rebalance", self.PERIOD)
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(self.PERIOD).parquet(self.table_path))
