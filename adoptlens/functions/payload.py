@@ -26,9 +26,10 @@ _STRICT_JSON = {
 
 
 def is_json_object_text(body: str | Column) -> Column:
-    """True when the text starts with '{' and ends with '}' (blanks aside)."""
+    """True when the text starts with '{' and ends with '}', ignoring the
+    whitespace JSON allows around a value (space, tab, LF, CR)."""
     b = F.col(body) if isinstance(body, str) else body
-    t = F.trim(b)
+    t = F.btrim(b, F.lit(" \t\n\r"))
     return t.startswith("{") & t.endswith("}")
 
 

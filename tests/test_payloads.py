@@ -31,6 +31,7 @@ CASES = [
     ('{"watchers": 7} trailing', "watchers", None),
     ('[{"watchers": 7}]', "watchers", None),
     ('  {"watchers": -3}  ', "watchers", -3),
+    ('\n\t{"watchers": 4}\r\n', "watchers", 4),
 ]
 
 
