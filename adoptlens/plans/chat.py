@@ -61,6 +61,19 @@ def daily_active_authors(messages: DataFrame, tracking: Tracking = DEFAULT_TRACK
     return authors.groupBy("day", "domain").agg(F.count(F.lit(1)).alias("active_authors"))
 
 
+def weekly_active_authors(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
+    """Distinct authors per workspace and ISO week (Monday start, UTC).
+
+    Weekly counts smooth the weekday pattern of daily activity.  The
+    distinct (week, domain, username) rows are formed with a partial
+    aggregation and counted in a second one.
+    """
+    kept = community_messages(messages, tracking).filter(F.col("message_time").isNotNull())
+    week = F.date_trunc("week", utc_day("message_time").cast("timestamp")).cast("date")
+    authors = kept.select(week.alias("week"), "domain", "username").distinct()
+    return authors.groupBy("week", "domain").agg(F.count(F.lit(1)).alias("active_authors"))
+
+
 def approx_monthly_authors(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING,
                            rsd: float = 0.01) -> DataFrame:
     """Estimated distinct authors per UTC month and workspace (HyperLogLog++,

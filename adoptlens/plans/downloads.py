@@ -138,3 +138,39 @@ def name_variants(log: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> Data
 def partition_by_day(log: DataFrame, day: str = "day") -> DataFrame:
     """The log with its UTC day added, ready to be written partitioned by it."""
     return log.withColumn(day, utc_day("timestamp"))
+
+
+def release_curve(downloads: DataFrame) -> DataFrame:
+    """Cumulative downloads of each release by day since its first download.
+
+    One row per (project, version) and UTC day with downloads; ``age_days``
+    counts from the release's first download day (0 on that day) and
+    ``cumulative_downloads`` sums the release's downloads up to and
+    including the day.  Counting per (release, day) first keeps the running
+    window over daily rows, bounded by the calendar.
+    """
+    per_day = (downloads.filter(F.col("version").isNotNull())
+                        .groupBy("project", "version", utc_day("timestamp").alias("day"))
+                        .agg(F.count(F.lit(1)).alias("downloads")))
+    release = Window.partitionBy("project", "version")
+    running = release.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select(
+        "project", "version", "day",
+        F.datediff("day", F.min("day").over(release)).alias("age_days"),
+        "downloads",
+        F.sum("downloads").over(running).cast("bigint").alias("cumulative_downloads"))
+
+
+def monthly_country_share(downloads: DataFrame) -> DataFrame:
+    """Each client country's share of a package's monthly downloads.
+
+    One row per (month, project, country_code), NULL country its own group;
+    ``share`` is the group's downloads over the package's downloads that
+    month.  The monthly total is a window over the (month, project) rows,
+    which hold one row per country.
+    """
+    counts = (downloads.groupBy(utc_month("timestamp").alias("month"), "project", "country_code")
+                       .agg(F.count(F.lit(1)).alias("downloads")))
+    total = F.sum("downloads").over(Window.partitionBy("month", "project"))
+    return counts.select("month", "project", "country_code", "downloads",
+                         (F.col("downloads") / total).alias("share"))

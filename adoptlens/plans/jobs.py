@@ -215,6 +215,16 @@ def version_first_week(spark, data_dir):
     return downloads.first_week(_extract(spark, data_dir))
 
 
+def release_adoption_curve(spark, data_dir):
+    """Cumulative downloads of each tracked release by days since release."""
+    return downloads.release_curve(_extract(spark, data_dir))
+
+
+def country_share_monthly(spark, data_dir):
+    """Each country's share of a tracked package's monthly downloads."""
+    return downloads.monthly_country_share(_extract(spark, data_dir))
+
+
 def duplicate_download_rows(spark, data_dir):
     return downloads.duplicate_rows(_raw_log(spark, data_dir))
 
@@ -381,6 +391,11 @@ def chat_daily_active_authors(spark, data_dir):
     return chat.daily_active_authors(_t(spark, data_dir, "chat_messages"))
 
 
+def weekly_active_authors(spark, data_dir):
+    """Distinct authors per workspace and ISO week."""
+    return chat.weekly_active_authors(_t(spark, data_dir, "chat_messages"))
+
+
 def approx_monthly_active_authors(spark, data_dir):
     return chat.approx_monthly_authors(_t(spark, data_dir, "chat_messages"))
 
