@@ -17,7 +17,7 @@ from adoptlens import schemas
 from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.functions.time import utc_day
 from adoptlens.plans import chat, counters, downloads, forecast, summary
-from adoptlens.plans.refresh import Inputs, build_summaries, refresh
+from adoptlens.plans.refresh import build_summaries
 from adoptlens.sinks.incremental import append_new, full_refresh, stored_rows
 from adoptlens.sinks.warehouse import Warehouse
 from adoptlens.sources.payloads import rejected_responses, snapshot_readings

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import Window, functions as F
 
-from adoptlens import schemas
 from adoptlens.plans import chat, counters, downloads
 from adoptlens.sinks.warehouse import Warehouse
 from adoptlens.sources.tables import read_table
