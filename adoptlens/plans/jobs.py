@@ -17,7 +17,7 @@ from adoptlens import schemas
 from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.functions.time import utc_day
 from adoptlens.plans import chat, counters, downloads, forecast, summary
-from adoptlens.plans.refresh import build_summaries
+from adoptlens.plans.refresh import build_summaries, extend_downloads
 from adoptlens.sinks.incremental import append_new, full_refresh, stored_rows
 from adoptlens.sinks.warehouse import Warehouse
 from adoptlens.sources.payloads import rejected_responses, snapshot_readings
@@ -161,7 +161,7 @@ def load_downloads_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing newer than the stored mark and appends nothing."""
     wh = new_warehouse(spark, "incremental")
     for _ in range(2):
-        append_new(wh, "pypi_downloads", _extract(spark, data_dir))
+        extend_downloads(spark, wh, table_path(data_dir, "download_log"))
     return stored_rows(wh, "pypi_downloads")
 
 
@@ -415,7 +415,7 @@ def daily_summary(spark, data_dir):
     """Build the stored summaries in a fresh warehouse and return the
     published daily-summary view."""
     wh = bootstrap_warehouse(spark, data_dir, "daily_summary")
-    append_new(wh, "pypi_downloads", _extract(spark, data_dir))
+    extend_downloads(spark, wh, table_path(data_dir, "download_log"))
     build_summaries(wh)
     return wh.read("daily_summary")
 

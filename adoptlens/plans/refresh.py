@@ -74,6 +74,26 @@ class Inputs:
     star_payloads: DataFrame | None = None
 
 
+def extend_downloads(spark: SparkSession, warehouse: Warehouse, log_path: str,
+                     tracking: Tracking = DEFAULT_TRACKING, table: str = "pypi_downloads"):
+    """Append to the stored extract the tracked rows newer than its mark.
+
+    The mark is looked up first and passed to the log reader as a bound, so
+    a day-partitioned log is read only from the mark's day on (and row
+    groups before the mark are skipped), instead of scanning the whole log
+    on every run.  Returns the mark (None on a first load).
+    """
+    from adoptlens.sinks.incremental import latest_instant
+    from adoptlens.sources.tables import read_log
+
+    mark = None
+    if warehouse.exists(table):
+        mark = latest_instant(warehouse.read(table), "timestamp", "period")
+    log = read_log(spark, log_path, after_epoch=tracking.floor_epoch, after=mark)
+    append_new(warehouse, table, downloads.tracked_downloads(log, tracking))
+    return mark
+
+
 def build_summaries(warehouse: Warehouse, tracking: Tracking = DEFAULT_TRACKING) -> None:
     """Rebuild the summary tables from the warehouse's stored inputs and
     publish the views (last, so they resolve against the new tables)."""
@@ -101,8 +121,6 @@ def refresh(spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
     given).  Readings are appended again on a rerun; daily maxima absorb
     the repeats, so the returned rows do not change.
     """
-    from adoptlens.sources.tables import read_log
-
     wh = warehouse
     if inputs.pull_payloads is not None:
         wh.append("pull_snapshots", snapshot_readings(
@@ -114,7 +132,6 @@ def refresh(spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
         load_seed(spark, inputs.star_history_csv, schemas.STAR_HISTORY, wh, "star_history")
     if inputs.chat_history_csv:
         load_seed(spark, inputs.chat_history_csv, schemas.CHAT_HISTORY, wh, "chat_history")
-    log = read_log(spark, inputs.download_log, after_epoch=tracking.floor_epoch)
-    append_new(wh, "pypi_downloads", downloads.tracked_downloads(log, tracking))
+    extend_downloads(spark, wh, inputs.download_log, tracking)
     build_summaries(wh, tracking)
     return wh.read("daily_summary")

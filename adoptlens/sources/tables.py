@@ -24,15 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, path: str, after_epoch: int | None = None,
-             day_col: str = "day") -> DataFrame:
+             day_col: str = "day", after=None) -> DataFrame:
     """Read the download log, optionally keeping only rows after an instant.
 
-    For a log stored partitioned by UTC day (see ``plans.downloads.
-    partition_log``), ``day >= day(after)`` is added beside the exact
-    instant test, so whole day folders before the bound are never listed
-    or opened; ``>=`` because the bound's own day can hold later rows.  For
-    an unpartitioned log the instant test is pushed to the Parquet reader,
-    which skips row groups by their timestamp statistics.
+    The bound is ``after_epoch`` (epoch seconds) or ``after`` (a datetime as
+    Spark returns it, e.g. a stored high-water mark); with both, the later
+    one applies.  For a log stored partitioned by UTC day (see
+    ``plans.jobs.partition_log``), ``day >= day(bound)`` is added beside the
+    exact instant test, so whole day folders before the bound are never
+    listed or opened; ``>=`` because the bound's own day can hold later
+    rows.  For an unpartitioned log the instant test is pushed to the
+    Parquet reader, which skips row groups by their timestamp statistics.
     """
     partitioned = is_directory(spark, path) and _has_partitions(spark, path, day_col)
     if partitioned:
@@ -40,8 +42,13 @@ def read_log(spark: SparkSession, path: str, after_epoch: int | None = None,
         df = spark.read.schema(schema).parquet(path)
     else:
         df = spark.read.schema(schemas.DOWNLOAD_LOG).parquet(path)
+    bounds = []
     if after_epoch is not None:
-        bound = epoch_instant(after_epoch)
+        bounds.append(epoch_instant(after_epoch))
+    if after is not None:
+        bounds.append(F.lit(after).cast("timestamp"))
+    if bounds:
+        bound = bounds[0] if len(bounds) == 1 else F.greatest(*bounds)
         if partitioned:
             df = df.filter(F.col(day_col) >= utc_day(bound))
         df = df.filter(F.col("timestamp") > bound)
