@@ -54,6 +54,20 @@ def fill_levels(daily: DataFrame, keys: Sequence[str], day: str, level: str) ->
     )
 
 
+def zero_filled(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
+    """A daily flow with explicit zeros on the days without rows.
+
+    For every key, each calendar day from its first to its last day with a
+    row gets a row; days without one get ``value`` 0.  The generated calendar
+    is one row per key and day, bounded by the calendar.
+    """
+    rows = daily.filter(F.col(day).isNotNull())
+    span = rows.groupBy(*keys).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    calendar = span.select(*keys, F.explode(F.sequence("_first", "_last")).alias(day))
+    joined = join_keys(calendar, rows.select(*keys, day, value), [*keys, day], how="left")
+    return joined.select(*keys, day, F.coalesce(F.col(value), F.lit(0)).alias(value))
+
+
 def missing_days(reading_days: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Days strictly between an entity's first and last reading day on which
     it has no reading.  ``reading_days`` holds one row per (keys, day)."""

@@ -269,19 +269,32 @@ def forecast_daily_downloads(spark, data_dir):
 
 
 def download_anomaly_days(spark, data_dir):
-    """Unusual days of tracked downloads, new pulls and community messages."""
-    dl = (downloads.daily_by_project(_extract(spark, data_dir))
-          .groupBy("day").agg(F.sum("downloads").alias("value"))
-          .select(F.lit("downloads").alias("signal"), "day", "value"))
+    """Unusual days per tracked package, image and workspace.
+
+    Series, one per (signal, entity): daily downloads of each tracked
+    package and daily community messages of each workspace, with zeros on
+    quiet days inside the entity's active span (an outage is a zero day);
+    and each image's new pulls per day since its previous reading (days
+    without a reading are unknown, not zero).  Each series is compared with
+    its own robust recent level.
+    """
+    from adoptlens.operators.series import zero_filled
+
+    def tag(df, signal, entity):
+        return df.select(F.lit(signal).alias("signal"), F.col(entity).cast("string").alias("entity"),
+                         "day", F.col("value").cast("double").alias("value"))
+
+    dl = zero_filled(downloads.daily_by_project(_extract(spark, data_dir))
+                     .withColumnRenamed("downloads", "value"), ["project"], "day", "value")
+    msgs = zero_filled(chat.daily_live(_t(spark, data_dir, "chat_messages"))
+                       .withColumnRenamed("messages", "value"), ["domain"], "day", "value")
     change = counters.daily_change(counters.daily_pulls(_t(spark, data_dir, "pull_snapshots")),
                                    "image", "total_pulls", "increase")
-    pulls = (change.filter(F.col("days_since") == 1)
-                   .groupBy("day").agg(F.sum("increase").alias("value"))
-                   .select(F.lit("pulls").alias("signal"), "day", "value"))
-    msgs = (chat.daily_live(_t(spark, data_dir, "chat_messages"))
-            .groupBy("day").agg(F.sum("messages").alias("value"))
-            .select(F.lit("messages").alias("signal"), "day", "value"))
-    return summary.anomaly_days(dl.unionByName(pulls).unionByName(msgs))
+    pulls = (change.filter(F.col("days_since") > 0)
+                   .withColumn("value", F.col("increase") / F.col("days_since")))
+    series = (tag(dl, "downloads", "project").unionByName(tag(msgs, "messages", "domain"))
+              .unionByName(tag(pulls, "pulls", "image")))
+    return summary.anomaly_days(series, keys=("signal", "entity"))
 
 
 # ------------------------------------------------------------- counters

@@ -70,34 +70,38 @@ def signal_correlation(summary: DataFrame) -> DataFrame:
 
 
 def anomaly_days(series: DataFrame, window_days: int = 28, min_history: int = 14,
-                 threshold: float = 4.0) -> DataFrame:
+                 threshold: float = 3.5, keys: tuple[str, ...] = ("signal",)) -> DataFrame:
     """Days whose value departs sharply from its recent level.
 
-    ``series`` has (signal, day, value) with one row per signal and day.  The
-    expected level is the mean of the previous ``window_days`` calendar days
-    that have a value, the spread their standard deviation; a day is flagged
-    when at least ``min_history`` earlier days exist and the value lies more
-    than ``threshold`` deviations away (or the spread is zero and the value
-    differs).  The window is partitioned by signal over daily rows, so each
+    ``series`` has ``keys``, ``day`` and ``value`` with one row per key and
+    day (a day without a row is unknown, not zero).  The
+    expected level is the median of the values on the previous
+    ``window_days`` calendar days, the spread their interquartile range
+    scaled to a standard deviation (IQR / 1.349); both are robust, so an
+    earlier outage or campaign does not mask the next one.  A day is flagged
+    when at least ``min_history`` earlier days have a value and the value
+    lies more than ``threshold`` spreads from the median (any difference
+    counts when the spread is zero).  Quartiles are the window's own values
+    (``percentile_approx`` with accuracy far above the window size is exact
+    on it).  The window is partitioned by the keys over daily rows, so a
     partition holds one row per calendar day.
     """
     day_n = F.unix_date("day")
-    w = (Window.partitionBy("signal").orderBy(day_n)
-               .rangeBetween(-window_days, -1))
-    stats = series.filter(F.col("value").isNotNull() & F.col("day").isNotNull()).select(
-        "signal", "day", "value",
-        F.avg("value").over(w).alias("expected"),
-        F.stddev_pop("value").over(w).alias("spread"),
-        F.count("value").over(w).alias("history_days"),
-    )
-    z = (F.col("value") - F.col("expected")) / F.col("spread")
+    w = Window.partitionBy(*keys).orderBy(day_n).rangeBetween(-window_days, -1)
+    q = F.percentile_approx("value", [0.25, 0.5, 0.75], 10000).over(w)
+    stats = (series.filter(F.col("value").isNotNull() & F.col("day").isNotNull())
+             .select(*keys, "day", "value", q.alias("_q"),
+                     F.count("value").over(w).alias("history_days")))
+    expected = F.col("_q")[1].cast("double")
+    spread = (F.col("_q")[2] - F.col("_q")[0]).cast("double") / 1.349
+    z = (F.col("value") - expected) / spread
     flagged = stats.filter(
         (F.col("history_days") >= min_history)
-        & (((F.col("spread") > 0) & (F.abs(z) > threshold))
-           | ((F.col("spread") == 0) & (F.col("value") != F.col("expected")))))
+        & (((spread > 0) & (F.abs(z) > threshold))
+           | ((spread == 0) & (F.col("value") != expected))))
     return flagged.select(
-        "signal", "day", F.col("value").cast("double").alias("value"), "expected",
-        F.when(F.col("spread") > 0, z).alias("z_score"),
-        F.when(F.col("value") > F.col("expected"), F.lit("spike"))
-         .otherwise(F.lit("drop")).alias("direction"),
+        *keys, "day", F.col("value").cast("double").alias("value"),
+        expected.alias("expected"), F.when(spread > 0, z).alias("z_score"),
+        F.when(F.col("value") > expected, F.lit("spike")).otherwise(F.lit("drop"))
+         .alias("direction"),
     )

@@ -2,6 +2,7 @@
 small made-up series."""
 
 import datetime as dt
+import math
 import random
 
 import pandas as pd
@@ -40,16 +41,24 @@ def test_forecast_counts_missing_days_as_zero(spark):
     assert sorted(round(r["forecast_downloads"], 6) for r in out) == [0.0] * 6 + [70.0]
 
 
-def brute_anomalies(pdf, window=28, min_history=14, threshold=4.0):
+def quantile(values, p):
+    """The smallest value with at least a ``p`` share of values at or below it."""
+    ordered = sorted(values)
+    return ordered[max(0, math.ceil(p * len(ordered)) - 1)]
+
+
+def brute_anomalies(pdf, window=28, min_history=14, threshold=3.5):
     out = []
     for signal, g in pdf.groupby("signal"):
         g = g.sort_values("day")
         for _, r in g.iterrows():
-            prior = g[(g.day < r.day) & (g.day >= r.day - pd.Timedelta(days=window))]["value"]
+            prior = list(g[(g.day < r.day) & (g.day >= r.day - pd.Timedelta(days=window))]["value"])
             if len(prior) < min_history:
                 continue
-            mean, sd = prior.mean(), prior.std(ddof=0)
-            if (sd > 0 and abs((r.value - mean) / sd) > threshold) or (sd == 0 and r.value != mean):
+            med = quantile(prior, 0.5)
+            spread = (quantile(prior, 0.75) - quantile(prior, 0.25)) / 1.349
+            if (spread > 0 and abs((r.value - med) / spread) > threshold) or \
+                    (spread == 0 and r.value != med):
                 out.append((signal, r.day.date()))
     return sorted(out)
 
@@ -89,3 +98,15 @@ def test_salted_top_k_equals_plain_ranking(spark):
             want.append((domain, rank, r.username, r.messages))
     assert sorted((r["domain"], r["rank"], r["username"], r["messages"])
                   for r in got.collect()) == sorted(want)
+
+
+def test_zero_filled_adds_quiet_days_inside_each_span(spark):
+    from adoptlens.operators.series import zero_filled
+    rows = [("a", START, 3), ("a", START + dt.timedelta(days=3), 1), ("b", START, 2),
+            (None, START + dt.timedelta(days=1), 5), (None, START + dt.timedelta(days=2), 6)]
+    daily = spark.createDataFrame(rows, "entity string, day date, value bigint")
+    got = sorted((tuple(r) for r in zero_filled(daily, ["entity"], "day", "value").collect()),
+                 key=repr)
+    d = lambda k: START + dt.timedelta(days=k)
+    assert got == sorted([("a", d(0), 3), ("a", d(1), 0), ("a", d(2), 0), ("a", d(3), 1),
+                          ("b", d(0), 2), (None, d(1), 5), (None, d(2), 6)], key=repr)
