@@ -110,3 +110,25 @@ def test_zero_filled_adds_quiet_days_inside_each_span(spark):
     d = lambda k: START + dt.timedelta(days=k)
     assert got == sorted([("a", d(0), 3), ("a", d(1), 0), ("a", d(2), 0), ("a", d(3), 1),
                           ("b", d(0), 2), (None, d(1), 5), (None, d(2), 6)], key=repr)
+
+
+def test_forecast_beats_recent_mean_on_held_out_weeks(spark, sf01):
+    """Forecast the last four weeks of the 0.1 scale log from the weeks
+    before them and compare with what happened."""
+    from adoptlens.operators.series import zero_filled
+    from adoptlens.plans import downloads, jobs
+    daily = zero_filled(downloads.daily_by_project(jobs.pypi_downloads(spark, sf01)),
+                        ["project"], "day", "downloads")
+    last = daily.agg(F.max("day")).first()[0]
+    cut = last - dt.timedelta(days=28)
+    train = daily.filter(F.col("day") <= F.lit(cut))
+    held = daily.filter(F.col("day") > F.lit(cut))
+    fc = forecast_daily(train, weeks=8, horizon=28).join(held, ["project", "day"])
+    naive = (train.filter(F.col("day") > F.lit(cut - dt.timedelta(days=56)))
+                  .groupBy("project").agg(F.avg("downloads").alias("naive")))
+    err = fc.join(naive, "project").agg(
+        F.avg(F.abs(F.col("forecast_downloads") - F.col("downloads"))).alias("model"),
+        F.avg(F.abs(F.col("naive") - F.col("downloads"))).alias("naive"),
+        F.count(F.lit(1)).alias("n")).first()
+    assert err["n"] == 56
+    assert err["model"] < err["naive"]
