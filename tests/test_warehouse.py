@@ -84,3 +84,23 @@ def test_refresh_stops_at_first_failing_step(spark, deployment, tmp_path):
     assert wh.read("pull_snapshots").count() > before    # step 1 happened and stays
     assert not wh.exists("pypi_downloads")               # step 3 never ran
     assert not wh.exists("daily_summary")
+
+
+def test_view_sql_equals_dataframe_models(spark, odd):
+    """The two published views compute what the DataFrame models compute."""
+    from adoptlens.plans import chat, counters, downloads, summary
+    from adoptlens.plans.jobs import bootstrap_warehouse, _extract
+    from adoptlens.plans.refresh import build_summaries, extend_downloads
+    wh = bootstrap_warehouse(spark, odd, "viewcheck")
+    extend_downloads(spark, wh, table_path(odd, "download_log"))
+    build_summaries(wh)
+    bag = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    pulls = counters.daily_pulls(read_table(spark, odd, "pull_snapshots"))
+    assert bag(wh.read("dockerhub_daily_summary")) == bag(pulls)
+    model = summary.daily_summary(
+        downloads.daily_by_version(_extract(spark, odd)), pulls,
+        counters.daily_stars(read_table(spark, odd, "star_snapshots"),
+                             read_table(spark, odd, "star_history")),
+        chat.daily_with_history(read_table(spark, odd, "chat_messages"),
+                                read_table(spark, odd, "chat_history")))
+    assert bag(wh.read("daily_summary")) == bag(model)
