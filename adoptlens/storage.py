@@ -67,5 +67,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
         return os.path.isdir(path.removeprefix("file:"))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller created itself in this run."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from adoptlens import schemas
 from adoptlens.sources.payloads import validate_payloads
 from adoptlens.sources.tables import stream_table
+from adoptlens.storage import remove_own
 from adoptlens.streaming.sinks import run_available
 
 LANDED = T.StructType([
@@ -36,8 +37,11 @@ RUNS = T.StructType([
     T.StructField("responses", T.LongType()),
     T.StructField("invalid", T.LongType()),
     T.StructField("accepted", T.BooleanType()),
+    T.StructField("settled_batch", T.LongType()),
 ])
 
+LANDED_BY_BATCH = T.StructType([*LANDED.fields, T.StructField("batch", T.LongType())])
+
 
 class PayloadIngest:
     """Turns a stream of landed responses into appended snapshot readings.
@@ -63,19 +67,38 @@ class PayloadIngest:
                   "response_id")
           .write.mode("overwrite").parquet(f"{self.landed}/batch={batch_id}"))
 
+    def _landed(self) -> DataFrame:
+        return self.spark.read.schema(LANDED_BY_BATCH).parquet(self.landed)
+
     def settle(self) -> None:
-        """Decide every landed run not decided yet."""
+        """Decide every landed run not decided yet.
+
+        Every settle happens once the stream has caught up, so all runs in
+        batches up to the last settled batch are decided; only batch folders
+        after it are read (partition pruning), which keeps each settle
+        proportional to what landed since the previous one.
+        """
         try:
-            landed = self.spark.read.schema(LANDED).parquet(self.landed)
+            landed = self._landed()
         except Exception:
             return
+        done = None
+        if self.wh.exists(self.runs):
+            done = self.wh.read(self.runs).agg(F.max("settled_batch").alias("b")).first()["b"]
+        if done is not None:
+            landed = landed.filter(F.col("batch") > F.lit(done))
+        top = landed.agg(F.max("batch").alias("b")).first()["b"]
+        if top is None:
+            return
         runs = landed.groupBy("run_id").agg(
             F.max("fetched_at").alias("fetched_at"),
             F.count(F.lit(1)).alias("responses"),
             F.count(F.when(~F.col("valid"), 1)).alias("invalid"))
         if self.wh.exists(self.runs):
             runs = runs.join(self.wh.read(self.runs).select("run_id"), "run_id", "left_anti")
-        decided = runs.withColumn("accepted", F.col("invalid") == 0).select(*RUNS.fieldNames())
+        decided = (runs.withColumn("accepted", F.col("invalid") == 0)
+                       .withColumn("settled_batch", F.lit(top).cast("bigint"))
+                       .select(*RUNS.fieldNames()))
         stage = f"{self.folder}/settling/{uuid.uuid4().hex}"
         decided.write.mode("overwrite").parquet(stage)
         decided = self.spark.read.schema(RUNS).parquet(stage)
@@ -92,6 +115,7 @@ class PayloadIngest:
             self.wh.append(self.runs, decided)
         else:
             self.wh.create(self.runs, decided)
+        remove_own(self.spark, stage)
 
     def run(self, payloads_path: str, checkpoint: str,
             max_files_per_trigger: int | None = None) -> None:
@@ -105,7 +129,7 @@ class PayloadIngest:
 
     def accepted_readings(self) -> DataFrame:
         """Readings of every accepted run settled so far."""
-        landed = self.spark.read.schema(LANDED).parquet(self.landed)
+        landed = self._landed()
         ok = self.wh.read(self.runs).filter("accepted").select("run_id")
         return (landed.join(ok, "run_id", "left_semi")
                       .select(F.col("fetched_at").alias("timestamp"),

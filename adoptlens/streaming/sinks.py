@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from adoptlens.storage import remove_own
+
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to catch up and stop; re-raise its
@@ -74,3 +76,5 @@ class UpsertSink:
         (staged.hint("rebalance", self.PERIOD)
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(self.PERIOD).parquet(self.table_path))
+        # The staged rows are in the table now; the folder was made above.
+        remove_own(self.spark, stage)
