@@ -34,8 +34,10 @@ def with_arrival(log_with_meta: DataFrame, arrivals: int) -> DataFrame:
 
     ``log_with_meta`` carries ``_metadata`` (select it before any other
     transformation).  Per-file row counts are turned into file offsets with
-    a window over one row per file; every row's position is its file offset
-    plus its row index within the file.
+    a window over the per-file table, one row per file (its size grows with
+    the number of files, not of rows); every row's position is its file
+    offset plus its row index within the file, and the per-file offsets are
+    joined back on the file path.
     """
     rows = log_with_meta.select(
         "*", F.col("_metadata.file_path").alias("_file"),
