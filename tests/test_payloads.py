@@ -55,3 +55,55 @@ def test_runs_are_all_or_nothing(spark):
     assert got == [(AT, "r0", 12), (AT, "r1", 5)]
     bad = rejected_responses(df, "project", "watchers", "star").collect()
     assert [(r["response_id"], r["run_id"]) for r in bad] == [(4, 11)]
+
+
+def python_counter(body, field):
+    """The counter as a strict JSON parser sees it, or None when invalid."""
+    import json
+    if body is None:
+        return None
+    try:
+        doc = json.loads(body, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return None
+    if not isinstance(doc, dict):
+        return None
+    value = doc.get(field)
+    if isinstance(value, bool) or not isinstance(value, int):
+        return None
+    return value if -2 ** 63 <= value < 2 ** 63 else None
+
+
+def test_counter_matches_a_strict_parser_on_generated_bodies(spark):
+    """Bodies are made up for the test: JSON objects with the counter as an
+    integer, a float, a string, a boolean, null, nested or missing, plus
+    truncated, wrapped and non-JSON variants."""
+    import json
+    import random
+    rng = random.Random(11)
+    values = [0, -0, 7, -12, 2 ** 31, 2 ** 63 - 1, -2 ** 63, 2 ** 63, 10 ** 20, 1.5, 2.0,
+              "7", True, False, None, [], {}, {"pull_count": 3}]
+    bodies = []
+    for _ in range(300):
+        doc = {k: rng.choice(["x", 1, {"y": [1, 2]}, "é\n"]) for k in rng.sample(
+            ["name", "stars", "description", "count"], rng.randint(0, 3))}
+        if rng.random() < 0.8:
+            doc["pull_count"] = rng.choice(values)
+        text = json.dumps(doc, ensure_ascii=rng.random() < 0.5)
+        if rng.random() < 0.1:
+            text = text.replace("2.0", "2e0")
+        r = rng.random()
+        if r < 0.1:
+            text = text[: rng.randint(0, len(text))]
+        elif r < 0.15:
+            text = f"[{text}]"
+        elif r < 0.2:
+            text = rng.choice(["", "<html><body>busy</body></html>", "null", '"text"', "12"])
+        elif r < 0.25:
+            text = f" \n{text}\t "
+        bodies.append(text)
+    df = spark.createDataFrame([(i, 1, AT, "e", b) for i, b in enumerate(bodies)],
+                               schemas.PULL_PAYLOADS)
+    got = {r["response_id"]: r["value"] for r in validate_payloads(df, "pull_count").collect()}
+    for i, b in enumerate(bodies):
+        assert got[i] == python_counter(b, "pull_count"), b

@@ -51,3 +51,13 @@ def test_no_python_evaluation_in_plan(spark, tiny, name):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                  "MapInPandas", "PythonUDF"):
         assert node not in text
+
+
+def test_incremental_bound_prunes_day_folders_before_the_mark(spark, tiny):
+    import datetime as dt
+    from adoptlens.sources.tables import read_log
+    store = jobs.log_store(spark, tiny)
+    mark = dt.datetime(2021, 12, 30, 10, 0, 0)
+    text = plan(read_log(spark, store, after_epoch=1549497600, after=mark))
+    assert ">= 2021-12-30)]" in text.split("PartitionFilters:")[1].splitlines()[0]
+    assert "GreaterThan(timestamp,2021-12-30 10:00:00.0)" in text
