@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptlens import schemas
 from adoptlens.config import DEFAULT_TRACKING, Tracking
+from adoptlens.functions.time import utc_day, utc_month
 from adoptlens.plans import chat, counters, downloads
-from adoptlens.sinks.incremental import append_new, stored_rows
+from adoptlens.sinks.incremental import append_new
 from adoptlens.sinks.warehouse import Warehouse
 from adoptlens.sources.payloads import snapshot_readings
 from adoptlens.sources.seeds import load_seed
@@ -94,12 +95,35 @@ def extend_downloads(spark: SparkSession, warehouse: Warehouse, log_path: str,
     return mark
 
 
-def build_summaries(warehouse: Warehouse, tracking: Tracking = DEFAULT_TRACKING) -> None:
+def download_summary(warehouse: Warehouse, since=None) -> DataFrame:
+    """Daily downloads per package and version from the stored extract.
+
+    ``since`` is the mark the latest incremental run appended after.  The
+    extract only ever grows by rows newer than the mark, so days before the
+    mark's day cannot have changed: their rows are taken from the stored
+    summary and only the mark's month partitions of the extract are read
+    and recounted from the mark's day on.  Without a mark (first load, or
+    after a full refresh) everything is recounted.
+    """
+    table = warehouse.read("pypi_downloads")
+    if since is None or not warehouse.exists("pypi_daily_summary"):
+        return downloads.daily_by_version(table.drop("period"))
+    mark = F.lit(since).cast("timestamp")
+    cut = utc_day(mark)
+    recent = (table.filter(F.col("period") >= utc_month(mark)).drop("period")
+                   .filter(utc_day("timestamp") >= cut))
+    kept = warehouse.read("pypi_daily_summary").filter(F.col("day") < cut)
+    return kept.unionByName(downloads.daily_by_version(recent))
+
+
+def build_summaries(warehouse: Warehouse, tracking: Tracking = DEFAULT_TRACKING,
+                    since=None) -> None:
     """Rebuild the summary tables from the warehouse's stored inputs and
-    publish the views (last, so they resolve against the new tables)."""
+    publish the views (last, so they resolve against the new tables).
+    ``since`` is the mark of the incremental run just made (see
+    ``download_summary``)."""
     wh = warehouse
-    extract = stored_rows(wh, "pypi_downloads")
-    wh.replace("pypi_daily_summary", downloads.daily_by_version(extract))
+    wh.replace("pypi_daily_summary", download_summary(wh, since))
     wh.replace("github_daily_summary",
                counters.daily_stars(wh.read("star_snapshots"), wh.read("star_history")))
     # The per-workspace counts are derived from the stored per-author counts
@@ -132,6 +156,6 @@ def refresh(spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
         load_seed(spark, inputs.star_history_csv, schemas.STAR_HISTORY, wh, "star_history")
     if inputs.chat_history_csv:
         load_seed(spark, inputs.chat_history_csv, schemas.CHAT_HISTORY, wh, "chat_history")
-    extend_downloads(spark, wh, inputs.download_log, tracking)
-    build_summaries(wh, tracking)
+    mark = extend_downloads(spark, wh, inputs.download_log, tracking)
+    build_summaries(wh, tracking, since=mark)
     return wh.read("daily_summary")

@@ -104,3 +104,24 @@ def test_view_sql_equals_dataframe_models(spark, odd):
         chat.daily_with_history(read_table(spark, odd, "chat_messages"),
                                 read_table(spark, odd, "chat_history")))
     assert bag(wh.read("daily_summary")) == bag(model)
+
+
+def test_summary_after_new_log_rows_equals_a_full_recount(spark, tiny):
+    """First refresh over the log's early rows, second over the whole log:
+    the incrementally kept download summary equals a recount of the stored
+    extract."""
+    from adoptlens.plans import downloads
+    from adoptlens.sinks.incremental import stored_rows
+    log = read_table(spark, tiny, "download_log")
+    cut = log.agg(F.expr("percentile_approx(unix_seconds(timestamp), 0.6)")).first()[0]
+    early = fresh_dir(spark, "early_log")
+    log.filter(F.unix_seconds("timestamp") <= cut).write.parquet(early)
+    wh = Warehouse(spark, fresh_dir(spark, "inc_summary"), unique_name("inc_summary"))
+    for t in ("pull_snapshots", "star_snapshots", "chat_messages", "star_history", "chat_history"):
+        wh.create(t, read_table(spark, tiny, t))
+    refresh(spark, wh, Inputs(download_log=early))
+    refresh(spark, wh, Inputs(download_log=table_path(tiny, "download_log")))
+    bag = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    recount = downloads.daily_by_version(stored_rows(wh, "pypi_downloads"))
+    assert bag(wh.read("pypi_daily_summary")) == bag(recount)
+    assert wh.read("pypi_daily_summary").count() > 0
