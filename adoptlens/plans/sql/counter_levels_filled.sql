@@ -1,10 +1,10 @@
-WITH m3 AS ({dockerhub_daily_summary}),
-m4 AS ({github_daily_summary}),
+WITH pulls_daily AS ({dockerhub_daily_summary}),
+stars_daily AS ({github_daily_summary}),
 lv AS (
-  SELECT 'pulls' AS signal, image AS entity, day, total_pulls AS level FROM m3
+  SELECT 'pulls' AS signal, image AS entity, day, total_pulls AS level FROM pulls_daily
   WHERE total_pulls IS NOT NULL AND day IS NOT NULL
   UNION ALL
-  SELECT 'stars', project, day, stars FROM m4 WHERE stars IS NOT NULL AND day IS NOT NULL
+  SELECT 'stars', project, day, stars FROM stars_daily WHERE stars IS NOT NULL AND day IS NOT NULL
 ), s AS (SELECT signal, entity, min(day) AS f, max(day) AS l FROM lv GROUP BY ALL),
 c AS (SELECT signal, entity,
              CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM s)

@@ -1,12 +1,12 @@
 WITH tracked AS ({tracked}),
-m3 AS ({dockerhub_daily_summary}),
-m4 AS ({github_daily_summary}),
-m6 AS ({slack_daily_summary}),
+pulls_daily AS ({dockerhub_daily_summary}),
+stars_daily AS ({github_daily_summary}),
+messages_daily AS ({slack_daily_summary}),
 dl AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, CAST(count(*) AS BIGINT) AS v
        FROM tracked GROUP BY 1),
-pu AS (SELECT day, CAST(sum(total_pulls) AS BIGINT) AS v FROM m3 GROUP BY day),
-st AS (SELECT day, CAST(sum(stars) AS BIGINT) AS v FROM m4 GROUP BY day),
-ms AS (SELECT day, CAST(sum(messages) AS BIGINT) AS v FROM m6 GROUP BY day),
+pu AS (SELECT day, CAST(sum(total_pulls) AS BIGINT) AS v FROM pulls_daily GROUP BY day),
+st AS (SELECT day, CAST(sum(stars) AS BIGINT) AS v FROM stars_daily GROUP BY day),
+ms AS (SELECT day, CAST(sum(messages) AS BIGINT) AS v FROM messages_daily GROUP BY day),
 days AS (SELECT day FROM dl UNION SELECT day FROM pu UNION SELECT day FROM st
          UNION SELECT day FROM ms)
 SELECT days.day, dl.v AS pypi_downloads, pu.v AS dockerhub_pulls, st.v AS github_stars,

@@ -1,17 +1,17 @@
 WITH tracked AS ({tracked}),
-m3 AS ({dockerhub_daily_summary}),
-m4 AS ({github_daily_summary}),
-m6 AS ({slack_daily_summary}),
+pulls_daily AS ({dockerhub_daily_summary}),
+stars_daily AS ({github_daily_summary}),
+messages_daily AS ({slack_daily_summary}),
 dl AS (SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month,
               CAST(count(*) AS BIGINT) AS v FROM tracked GROUP BY 1),
-pud AS (SELECT day, sum(total_pulls) AS v FROM m3 WHERE day IS NOT NULL GROUP BY day),
-std AS (SELECT day, sum(stars) AS v FROM m4 WHERE day IS NOT NULL GROUP BY day),
+pud AS (SELECT day, sum(total_pulls) AS v FROM pulls_daily WHERE day IS NOT NULL GROUP BY day),
+std AS (SELECT day, sum(stars) AS v FROM stars_daily WHERE day IS NOT NULL GROUP BY day),
 pu AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, CAST(max(v) AS BIGINT) AS v
        FROM pud GROUP BY 1),
 st AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, CAST(max(v) AS BIGINT) AS v
        FROM std GROUP BY 1),
 ms AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, CAST(sum(messages) AS BIGINT) AS v
-       FROM m6 WHERE day IS NOT NULL GROUP BY 1),
+       FROM messages_daily WHERE day IS NOT NULL GROUP BY 1),
 months AS (SELECT month FROM dl UNION SELECT month FROM pu UNION SELECT month FROM st
            UNION SELECT month FROM ms)
 SELECT months.month, dl.v AS pypi_downloads, pu.v AS dockerhub_pulls, st.v AS github_stars,

@@ -1,5 +1,5 @@
-WITH m3 AS ({dockerhub_daily_summary}),
-k AS (SELECT * FROM m3 WHERE total_pulls IS NOT NULL AND day IS NOT NULL),
+WITH pulls_daily AS ({dockerhub_daily_summary}),
+k AS (SELECT * FROM pulls_daily WHERE total_pulls IS NOT NULL AND day IS NOT NULL),
 p AS (SELECT day, image, total_pulls,
              lag(total_pulls) OVER (PARTITION BY image ORDER BY day) AS pv,
              lag(day) OVER (PARTITION BY image ORDER BY day) AS pd

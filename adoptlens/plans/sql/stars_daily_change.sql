@@ -1,5 +1,5 @@
-WITH m4 AS ({github_daily_summary}),
-k AS (SELECT * FROM m4 WHERE stars IS NOT NULL AND day IS NOT NULL),
+WITH stars_daily AS ({github_daily_summary}),
+k AS (SELECT * FROM stars_daily WHERE stars IS NOT NULL AND day IS NOT NULL),
 p AS (SELECT day, project, stars,
              lag(stars) OVER (PARTITION BY project ORDER BY day) AS pv,
              lag(day) OVER (PARTITION BY project ORDER BY day) AS pd
