@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from adoptlens.__main__ import job_names
 from adoptlens.plans import jobs
 
 
@@ -35,14 +36,10 @@ def test_duplicate_scan_is_one_aggregation(spark, tiny):
     assert "partial_count" in text
 
 
-NAMES = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
-         and n not in {"new_warehouse", "log_store", "partition_log", "bootstrap_warehouse",
-                       "read_table", "read_log", "table_path", "fresh_dir", "path_exists",
-                       "unique_name", "work_root", "rejected_responses", "snapshot_readings",
-                       "append_new", "full_refresh", "stored_rows", "build_summaries", "refresh",
-                       "utc_day", "Inputs", "Warehouse", "Tracking", "DataFrame",
-                       "SparkSession", "incremental_runs_over_arrivals"}
-         and not n.startswith("stream_")]
+# Every batch job (stream jobs run queries of their own; the arrival replay
+# returns a small report built from per-run counts).
+NAMES = [n for n in job_names()
+         if not n.startswith("stream_") and n != "incremental_runs_over_arrivals"]
 
 
 @pytest.mark.parametrize("name", NAMES)
