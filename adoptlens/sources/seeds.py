@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 
@@ -29,23 +29,38 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
                  .csv(path))
 
 
+def header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every file under ``path``: (file, header).
+
+    Each file's first split starts at offset 0; within a read partition rows
+    keep their order, so the line with the smallest row id among the rows of
+    that split is the file's first line.  No session setting is changed and
+    no file is read on the driver.
+    """
+    lines = (spark.read.text(path)
+                  .select("value", F.col("_metadata.file_path").alias("file"),
+                          F.col("_metadata.file_block_start").alias("start"),
+                          F.monotonically_increasing_id().alias("row")))
+    return (lines.filter(F.col("start") == 0).groupBy("file")
+                 .agg(F.min_by("value", "row").alias("header")))
+
+
 def load_seed(spark: SparkSession, path: str, schema: T.StructType, warehouse,
               name: str) -> DataFrame:
     """Load a seed into table ``name`` of ``warehouse``, replacing it.
 
-    The file is parsed into a new table version first and the table is
-    pointed at it only when parsing succeeded, so a malformed file replaces
-    nothing.  Header names are compared case-sensitively.
+    Every file's header must equal the declared column names exactly (case
+    included, in order).  The file is parsed into a new table version and
+    the table is pointed at it only when parsing succeeded, so a malformed
+    file replaces nothing.
     """
-    key = "spark.sql.caseSensitive"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
+    expected = ",".join(schema.fieldNames())
+    bad = header_lines(spark, path).filter(F.col("header") != F.lit(expected)).first()
+    if bad is not None:
+        raise SeedError(f"seed {bad['file']} has header {bad['header']!r}, "
+                        f"expected {expected!r}")
     try:
-        df = read_seed(spark, path, schema)
-        try:
-            warehouse.replace(name, df)
-        except Exception as exc:
-            raise SeedError(f"seed {path} rejected: {str(exc).splitlines()[0]}") from exc
-    finally:
-        spark.conf.set(key, before)
+        warehouse.replace(name, read_seed(spark, path, schema))
+    except Exception as exc:
+        raise SeedError(f"seed {path} rejected: {str(exc).splitlines()[0]}") from exc
     return warehouse.read(name)
