@@ -20,7 +20,7 @@ from adoptlens.plans import chat, counters, downloads, forecast, summary
 from adoptlens.plans.refresh import build_summaries, extend_downloads
 from adoptlens.sinks.incremental import append_new, full_refresh, stored_rows
 from adoptlens.sinks.warehouse import Warehouse
-from adoptlens.sources.payloads import rejected_responses, snapshot_readings
+from adoptlens.sources.payloads import rejected_responses, run_verdicts, snapshot_readings
 from adoptlens.sources.tables import read_log, read_table, table_path
 from adoptlens.storage import fresh_dir, path_exists, unique_name, work_root
 
@@ -447,24 +447,28 @@ def signal_correlation(spark, data_dir):
 
 # ------------------------------------------------------------ payloads
 
+def _ingest(spark, data_dir, kind, payload_table, entity, field, out):
+    """Validate every landed response, store the run verdicts (rejected runs
+    are the refetch report), stage the accepted readings, and only then
+    append them to the snapshot table."""
+    wh = bootstrap_warehouse(spark, data_dir, f"ingest_{kind}", copy=(f"{kind}_snapshots",))
+    payloads = _t(spark, data_dir, payload_table)
+    wh.create(f"{kind}_runs", run_verdicts(payloads, field))
+    wh.create(f"{kind}_readings", snapshot_readings(payloads, entity, field, out))
+    wh.append(f"{kind}_snapshots", wh.read(f"{kind}_readings"))
+    return wh.read(f"{kind}_readings")
+
+
 def ingest_pull_snapshots(spark, data_dir):
-    """Accepted pull readings, appended to a warehouse copy of the snapshots."""
-    wh = bootstrap_warehouse(spark, data_dir, "ingest_pulls", copy=("pull_snapshots",))
-    readings = snapshot_readings(_t(spark, data_dir, "pull_payloads"), "image",
-                                 T.pull_field, "pull_count")
-    wh.create("pull_readings", readings)
-    wh.append("pull_snapshots", wh.read("pull_readings"))
-    return wh.read("pull_readings")
+    """Accepted pull readings, appended to a warehouse copy of the snapshots;
+    run verdicts are stored beside them in ``pull_runs``."""
+    return _ingest(spark, data_dir, "pull", "pull_payloads", "image", T.pull_field, "pull_count")
 
 
 def ingest_star_snapshots(spark, data_dir):
-    """Accepted star readings (``watchers`` stored as ``stars``), appended."""
-    wh = bootstrap_warehouse(spark, data_dir, "ingest_stars", copy=("star_snapshots",))
-    readings = snapshot_readings(_t(spark, data_dir, "star_payloads"), "project",
-                                 T.star_field, "stars")
-    wh.create("star_readings", readings)
-    wh.append("star_snapshots", wh.read("star_readings"))
-    return wh.read("star_readings")
+    """Accepted star readings (``watchers`` stored as ``stars``), appended;
+    run verdicts are stored in ``star_runs``."""
+    return _ingest(spark, data_dir, "star", "star_payloads", "project", T.star_field, "stars")
 
 
 def invalid_payloads(spark, data_dir):

@@ -22,7 +22,7 @@ from adoptlens.functions.time import utc_day, utc_month
 from adoptlens.plans import chat, counters, downloads
 from adoptlens.sinks.incremental import append_new
 from adoptlens.sinks.warehouse import Warehouse
-from adoptlens.sources.payloads import snapshot_readings
+from adoptlens.sources.payloads import run_verdicts, snapshot_readings
 from adoptlens.sources.seeds import load_seed
 
 # View text over the warehouse's catalog tables; ``{db}`` names the database.
@@ -146,12 +146,15 @@ def refresh(spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
     the repeats, so the returned rows do not change.
     """
     wh = warehouse
-    if inputs.pull_payloads is not None:
-        wh.append("pull_snapshots", snapshot_readings(
-            inputs.pull_payloads, "image", tracking.pull_field, "pull_count"))
-    if inputs.star_payloads is not None:
-        wh.append("star_snapshots", snapshot_readings(
-            inputs.star_payloads, "project", tracking.star_field, "stars"))
+    for payloads, kind, entity, field, out in (
+            (inputs.pull_payloads, "pull", "image", tracking.pull_field, "pull_count"),
+            (inputs.star_payloads, "star", "project", tracking.star_field, "stars")):
+        if payloads is None:
+            continue
+        # Every run is judged before anything is appended; the verdicts
+        # (rejected runs are the refetch report) are kept per refresh.
+        wh.replace(f"{kind}_runs", run_verdicts(payloads, field))
+        wh.append(f"{kind}_snapshots", snapshot_readings(payloads, entity, field, out))
     if inputs.star_history_csv:
         load_seed(spark, inputs.star_history_csv, schemas.STAR_HISTORY, wh, "star_history")
     if inputs.chat_history_csv:

@@ -20,6 +20,18 @@ def validate_payloads(payloads: DataFrame, field: str, value_col: str = "value")
                     .withColumn("valid", F.col(value_col).isNotNull()))
 
 
+def run_verdicts(payloads: DataFrame, field: str) -> DataFrame:
+    """One row per loader run: its instant, responses, invalid responses and
+    whether it is accepted (every response valid).  Rejected runs are the
+    report of what to refetch."""
+    v = validate_payloads(payloads.select("run_id", "fetched_at", "body"), field)
+    return (v.groupBy("run_id")
+             .agg(F.max("fetched_at").alias("fetched_at"),
+                  F.count(F.lit(1)).alias("responses"),
+                  F.count(F.when(~F.col("valid"), 1)).alias("invalid"))
+             .withColumn("accepted", F.col("invalid") == 0))
+
+
 def accepted_runs(validated: DataFrame, run_col: str = "run_id") -> DataFrame:
     """The run ids whose responses are all valid (one row per run)."""
     return (validated.groupBy(run_col)

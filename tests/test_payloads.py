@@ -107,3 +107,12 @@ def test_counter_matches_a_strict_parser_on_generated_bodies(spark):
     got = {r["response_id"]: r["value"] for r in validate_payloads(df, "pull_count").collect()}
     for i, b in enumerate(bodies):
         assert got[i] == python_counter(b, "pull_count"), b
+
+
+def test_run_verdicts_report_rejected_runs(spark):
+    from adoptlens.sources.payloads import run_verdicts
+    rows = [(1, 10, AT, "r0", '{"watchers": 1}'), (2, 11, AT, "r0", '<html>'),
+            (3, 11, AT, "r1", '{"watchers": 2}')]
+    df = spark.createDataFrame(rows, schemas.STAR_PAYLOADS)
+    got = sorted(tuple(r) for r in run_verdicts(df, "watchers").collect())
+    assert got == [(10, AT, 1, 0, True), (11, AT, 2, 1, False)]
