@@ -79,9 +79,19 @@ class Warehouse:
         self.replace(table, df, partition_by)
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Append rows to an existing table, columns matched by name."""
+        """Append rows to an existing table, columns matched by name.
+
+        For a partitioned table the rows are rebalanced by the partition
+        columns first, so an append writes files of a sensible size into the
+        partitions it touches rather than one small file per task.
+        """
         cols = self.read(table).columns
-        df.select(*cols).write.insertInto(self.name(table))
+        parts = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
+                 if c.isPartition]
+        out = df.select(*cols)
+        if parts:
+            out = out.hint("rebalance", *parts)
+        out.write.insertInto(self.name(table))
 
     def publish_view(self, view: str, sql: str) -> None:
         """(Re)define ``view`` as ``sql``; ``{db}`` in the text names the
