@@ -186,32 +186,42 @@ def incremental_runs_over_arrivals(spark: SparkSession, data_dir: str,
 
 
 def download_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest tracked download instant, the tracked row count and the
+    rows at that instant: the mark the next incremental load compares with."""
     return downloads.high_water_report(_extract(spark, data_dir))
 
 
 # --------------------------------------------------- downloads: analyses
 
 def downloads_daily_by_project(spark, data_dir):
+    """Tracked downloads per UTC day and package, all versions together."""
+    """The latest tracked download instant, the tracked row count and the rows at
+    that instant."""
     return downloads.daily_by_project(_extract(spark, data_dir))
 
 
 def downloads_daily_by_country(spark, data_dir):
+    """Tracked downloads per UTC day, package and client country."""
     return downloads.daily_by_country(_extract(spark, data_dir))
 
 
 def downloads_daily_by_file_type(spark, data_dir):
+    """Tracked downloads per UTC day, package and distribution kind."""
     return downloads.daily_by_file_type(_extract(spark, data_dir))
 
 
 def downloads_monthly_by_project(spark, data_dir):
+    """Tracked downloads per UTC calendar month and package."""
     return downloads.monthly_by_project(_extract(spark, data_dir))
 
 
 def downloads_by_version(spark, data_dir):
+    """Per tracked release: downloads and first and last UTC download day."""
     return downloads.by_version(_extract(spark, data_dir))
 
 
 def version_first_week(spark, data_dir):
+    """Each tracked release's downloads in its first seven UTC days."""
     return downloads.first_week(_extract(spark, data_dir))
 
 
@@ -226,14 +236,19 @@ def country_share_monthly(spark, data_dir):
 
 
 def duplicate_download_rows(spark, data_dir):
+    """Raw log rows occurring more than once (NULLs equal), with their copy counts."""
     return downloads.duplicate_rows(_raw_log(spark, data_dir))
 
 
 def tracked_name_variants(spark, data_dir):
+    """Log package names that are other spellings of a tracked package, with their
+    row counts."""
     return downloads.name_variants(_raw_log(spark, data_dir))
 
 
 def approx_distinct_countries_daily(spark, data_dir):
+    """Estimated distinct client countries per UTC day and tracked package
+    (HyperLogLog++, 1 % relative deviation)."""
     ex = _extract(spark, data_dir)
     return (ex.groupBy(utc_day("timestamp").alias("day"), "project")
               .agg(F.approx_count_distinct("country_code", 0.01).cast("double")
@@ -241,12 +256,16 @@ def approx_distinct_countries_daily(spark, data_dir):
 
 
 def approx_distinct_files_daily(spark, data_dir):
+    """Estimated distinct downloaded files (URLs) per UTC day and tracked package
+    (HyperLogLog++)."""
     ex = _extract(spark, data_dir)
     return (ex.groupBy(utc_day("timestamp").alias("day"), "project")
               .agg(F.approx_count_distinct("url", 0.01).cast("double").alias("files_estimate")))
 
 
 def approx_daily_download_quantiles(spark, data_dir):
+    """Median and 90th percentile of each tracked package's daily download counts
+    (approximate percentiles over one row per day)."""
     daily = downloads.daily_by_project(_extract(spark, data_dir))
     return (daily.groupBy("project")
                  .agg(F.count(F.lit(1)).alias("n_days"),
@@ -264,6 +283,7 @@ def sampled_monthly_downloads(spark, data_dir, fraction: float = 0.05, seed: int
 
 
 def forecast_daily_downloads(spark, data_dir):
+    """Each tracked package's daily downloads forecast for the next four weeks."""
     daily = downloads.daily_by_project(_extract(spark, data_dir))
     return forecast.forecast_daily(daily)
 
@@ -317,35 +337,45 @@ def github_daily_summary(spark, data_dir):
 
 
 def pulls_daily_increase(spark, data_dir):
+    """Each image's new pulls since its previous day with a reading."""
     daily = counters.daily_pulls(_t(spark, data_dir, "pull_snapshots"))
     return counters.daily_change(daily, "image", "total_pulls", "increase")
 
 
 def stars_daily_change(spark, data_dir):
+    """Each repository's change in stars since its previous day with a value,
+    history included."""
     return counters.daily_change(_daily_stars(spark, data_dir), "project", "stars", "change")
 
 
 def latest_pull_counts(spark, data_dir):
+    """Each image's most recent pull reading (the last one, not the largest)."""
     return counters.latest_reading(_t(spark, data_dir, "pull_snapshots"), "image", "pull_count")
 
 
 def latest_star_counts(spark, data_dir):
+    """Each repository's most recent live star reading."""
     return counters.latest_reading(_t(spark, data_dir, "star_snapshots"), "project", "stars")
 
 
 def counter_drops(spark, data_dir):
+    """Readings where a running pull or star total fell below the entity's previous
+    reading."""
     return (counters.drops(_t(spark, data_dir, "pull_snapshots"), "image", "pull_count", "pulls")
             .unionByName(counters.drops(_t(spark, data_dir, "star_snapshots"), "project",
                                         "stars", "stars")))
 
 
 def snapshot_missing_days(spark, data_dir):
+    """Days inside an entity's active period on which it got no reading."""
     return (counters.reading_gaps(_t(spark, data_dir, "pull_snapshots"), "image", "pulls")
             .unionByName(counters.reading_gaps(_t(spark, data_dir, "star_snapshots"),
                                                "project", "stars")))
 
 
 def counter_levels_filled(spark, data_dir):
+    """Every image's and repository's level on every day of its active period, last
+    known level carried."""
     pulls = counters.daily_pulls(_t(spark, data_dir, "pull_snapshots"))
     return (counters.filled_levels(pulls, "image", "total_pulls", "pulls")
             .unionByName(counters.filled_levels(_daily_stars(spark, data_dir), "project",
@@ -353,11 +383,14 @@ def counter_levels_filled(spark, data_dir):
 
 
 def star_history_overlap(spark, data_dir):
+    """Days where star history and live readings both give a value, and which one
+    wins."""
     return counters.history_overlap(_t(spark, data_dir, "star_snapshots"),
                                     _t(spark, data_dir, "star_history"))
 
 
 def star_growth_trend(spark, data_dir):
+    """Least-squares star growth per day of each repository, history included."""
     from adoptlens.operators.stats import linear_trend
     daily = _daily_stars(spark, data_dir).filter(F.col("day").isNotNull())
     pts = daily.withColumn("x", F.unix_date("day"))
@@ -367,6 +400,7 @@ def star_growth_trend(spark, data_dir):
 
 
 def entity_urls(spark, data_dir):
+    """The request address of every stored image and repository."""
     return counters.request_urls(_t(spark, data_dir, "pull_snapshots"),
                                  _t(spark, data_dir, "star_snapshots"))
 
@@ -374,6 +408,7 @@ def entity_urls(spark, data_dir):
 # ----------------------------------------------------------------- chat
 
 def slack_daily_summary_by_user(spark, data_dir):
+    """Live messages per UTC day, workspace and author, stored as a table."""
     wh = new_warehouse(spark, "slack_by_user")
     wh.replace("slack_daily_summary_by_user",
                chat.daily_by_author(_t(spark, data_dir, "chat_messages")))
@@ -381,6 +416,8 @@ def slack_daily_summary_by_user(spark, data_dir):
 
 
 def slack_daily_summary(spark, data_dir):
+    """Live messages per UTC day and workspace followed by the history rows, stored
+    as a table."""
     wh = new_warehouse(spark, "slack_daily")
     wh.replace("slack_daily_summary",
                chat.daily_with_history(_t(spark, data_dir, "chat_messages"),
@@ -389,18 +426,23 @@ def slack_daily_summary(spark, data_dir):
 
 
 def chat_new_authors_daily(spark, data_dir):
+    """Authors posting for the first time in a workspace, per UTC day."""
     return chat.new_authors(_t(spark, data_dir, "chat_messages"))
 
 
 def chat_top_authors(spark, data_dir):
+    """The ten most active authors of each workspace (ties by username)."""
     return chat.top_authors(_t(spark, data_dir, "chat_messages"))
 
 
 def chat_bot_messages_daily(spark, data_dir):
+    """Messages the author filter removes (NULL or integration accounts) per UTC
+    day, workspace and account."""
     return chat.bot_messages(_t(spark, data_dir, "chat_messages"))
 
 
 def chat_daily_active_authors(spark, data_dir):
+    """Distinct community authors per UTC day and workspace."""
     return chat.daily_active_authors(_t(spark, data_dir, "chat_messages"))
 
 
@@ -410,14 +452,17 @@ def weekly_active_authors(spark, data_dir):
 
 
 def approx_monthly_active_authors(spark, data_dir):
+    """Estimated distinct community authors per UTC month and workspace."""
     return chat.approx_monthly_authors(_t(spark, data_dir, "chat_messages"))
 
 
 def author_retention_cohorts(spark, data_dir):
+    """Authors by month of first message, counted in each later month they post in."""
     return chat.retention_cohorts(_t(spark, data_dir, "chat_messages"))
 
 
 def chat_history_overlap(spark, data_dir):
+    """Workspace days counted both by recorded history and by live messages."""
     return chat.history_overlap(_t(spark, data_dir, "chat_messages"),
                                 _t(spark, data_dir, "chat_history"))
 
@@ -434,14 +479,18 @@ def daily_summary(spark, data_dir):
 
 
 def daily_summary_all_days(spark, data_dir):
+    """The four daily signals on every day any of them has data."""
     return summary.daily_summary_all_days(*_summary_inputs(spark, data_dir))
 
 
 def monthly_adoption_summary(spark, data_dir):
+    """The daily signals rolled up to UTC months: flows summed, levels at their
+    monthly peak."""
     return summary.monthly_summary(*_summary_inputs(spark, data_dir))
 
 
 def signal_correlation(spark, data_dir):
+    """Pearson correlation of each pair of the four daily signals."""
     return summary.signal_correlation(summary.daily_summary(*_summary_inputs(spark, data_dir)))
 
 
@@ -472,6 +521,8 @@ def ingest_star_snapshots(spark, data_dir):
 
 
 def invalid_payloads(spark, data_dir):
+    """Every landed response whose body yields no valid counter, pull and star
+    responses together."""
     return (rejected_responses(_t(spark, data_dir, "pull_payloads"), "image", T.pull_field, "pull")
             .unionByName(rejected_responses(_t(spark, data_dir, "star_payloads"), "project",
                                             T.star_field, "star")))
@@ -495,6 +546,8 @@ def stream_downloads(spark, data_dir):
 
 
 def stream_download_daily_counts(spark, data_dir):
+    """Per-day, per-package, per-version download counts kept current by a stream
+    over the log."""
     from adoptlens.streaming.downloads import stream_download_counts
     sink, ckpt = _stream_folder(spark, "stream_download_counts")
     for _ in range(2):
@@ -503,6 +556,8 @@ def stream_download_daily_counts(spark, data_dir):
 
 
 def stream_chat_daily_counts(spark, data_dir):
+    """Per-day, per-workspace message counts kept current by a stream over the
+    messages."""
     from adoptlens.streaming.chat import stream_chat_counts
     sink, ckpt = _stream_folder(spark, "stream_chat_counts")
     for _ in range(2):
@@ -511,6 +566,8 @@ def stream_chat_daily_counts(spark, data_dir):
 
 
 def stream_chat_by_user(spark, data_dir):
+    """Per-day, per-workspace, per-author counts kept current by a stream over the
+    messages (started twice: the second start resumes and adds nothing)."""
     from adoptlens.streaming.chat import stream_chat_by_author
     sink, ckpt = _stream_folder(spark, "stream_chat_by_user")
     for _ in range(2):
@@ -519,6 +576,8 @@ def stream_chat_by_user(spark, data_dir):
 
 
 def stream_pull_daily_max(spark, data_dir):
+    """Each image's daily highest pull total kept current by a stream over the
+    readings."""
     from adoptlens.streaming.counters import stream_daily_pull_max
     sink, ckpt = _stream_folder(spark, "stream_pull_max")
     for _ in range(2):
@@ -527,6 +586,8 @@ def stream_pull_daily_max(spark, data_dir):
 
 
 def stream_daily_summary(spark, data_dir):
+    """The four-signal daily summary kept current by one stream over the four live
+    tables."""
     from adoptlens.streaming.summary import stream_daily_summary as run
     wh = new_warehouse(spark, "stream_summary")
     _, ckpt = _stream_folder(spark, "stream_summary")
