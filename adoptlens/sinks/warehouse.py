@@ -60,6 +60,13 @@ class Warehouse:
         self._point(table, path, partition_by)
 
     def _point(self, table: str, path: str, partition_by: str | None, schema=None) -> None:
+        if (schema is not None and not partition_by and self.exists(table)
+                and self._unpartitioned_with(table, schema)):
+            # Same columns: one catalog update moves the table to the new
+            # version, so readers see the old or the new files, never none.
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         columns = ""
         if schema is not None:
@@ -74,6 +81,13 @@ class Warehouse:
         if partition_by:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
+    def _unpartitioned_with(self, table: str, schema) -> bool:
+        cols = self.spark.catalog.listColumns(f"{self.database}.{table}")
+        if any(c.isPartition for c in cols):
+            return False
+        current = [(c.name, c.dataType) for c in cols]
+        return current == [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
     def create(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Create a table that later runs append to."""
         self.replace(table, df, partition_by)
