@@ -53,6 +53,22 @@ def daily_change(daily: DataFrame, entity: str, level: str, out: str) -> DataFra
     )
 
 
+def weekly_rate(changes: DataFrame, entity: str, change: str) -> DataFrame:
+    """New units per day for each entity and ISO week (Monday start).
+
+    ``changes`` is the output of ``daily_change``.  Each change since the
+    previous reading day is attributed to the week of the later day, and
+    the rate divides the week's summed changes by the days they span, so
+    days without a reading neither inflate nor hide the rate.
+    """
+    known = changes.filter(F.col(change).isNotNull() & (F.col("days_since") > 0))
+    week = F.date_trunc("week", F.col("day").cast("timestamp")).cast("date")
+    weekly = (known.groupBy(week.alias("week"), entity)
+                   .agg(F.sum(change).cast("bigint").alias("new_units"),
+                        F.sum("days_since").cast("bigint").alias("days_covered")))
+    return weekly.withColumn("units_per_day", F.col("new_units") / F.col("days_covered"))
+
+
 def drops(snapshots: DataFrame, entity: str, value: str, signal: str) -> DataFrame:
     """Instants whose reading is below the entity's previous instant's."""
     per_instant = readings_per_instant(snapshots, entity, "timestamp", value)

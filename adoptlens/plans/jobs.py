@@ -342,6 +342,17 @@ def pulls_daily_increase(spark, data_dir):
     return counters.daily_change(daily, "image", "total_pulls", "increase")
 
 
+def image_pull_rate_weekly(spark, data_dir):
+    """Each image's mean new pulls per day in each ISO week, from its daily
+    pull levels (changes across days without readings spread over the days
+    they cover)."""
+    daily = counters.daily_pulls(_t(spark, data_dir, "pull_snapshots"))
+    change = counters.daily_change(daily, "image", "total_pulls", "increase")
+    return (counters.weekly_rate(change, "image", "increase")
+            .select("week", "image", F.col("new_units").alias("new_pulls"), "days_covered",
+                    F.col("units_per_day").alias("pulls_per_day")))
+
+
 def stars_daily_change(spark, data_dir):
     """Each repository's change in stars since its previous day with a value,
     history included."""
