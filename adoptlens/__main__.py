@@ -54,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--chat-history-csv", help="chat history seed folder or file")
     ref.add_argument("--tables", help="folder of <table>.parquet to create missing "
                                       "snapshot, message and history tables from")
+    ref.add_argument("--full-refresh", action="store_true",
+                     help="rebuild the stored download extract from the whole log")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -98,7 +100,7 @@ def _refresh(spark, args) -> int:
                     chat_history_csv=args.chat_history_csv,
                     pull_payloads=payloads(args.pull_payloads, "pull_payloads"),
                     star_payloads=payloads(args.star_payloads, "star_payloads"))
-    refresh(spark, wh, inputs).show(20, truncate=False)
+    refresh(spark, wh, inputs, full=args.full_refresh).show(20, truncate=False)
     return 0
 
 

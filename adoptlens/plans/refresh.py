@@ -137,13 +137,15 @@ def build_summaries(warehouse: Warehouse, tracking: Tracking = DEFAULT_TRACKING,
 
 
 def refresh(spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
-            tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
+            tracking: Tracking = DEFAULT_TRACKING, full: bool = False) -> DataFrame:
     """Run every step in order and return the published daily summary.
 
     The warehouse must already hold ``pull_snapshots``, ``star_snapshots``
     and ``chat_messages`` tables (and the seed tables when no seed file is
     given).  Readings are appended again on a rerun; daily maxima absorb
-    the repeats, so the returned rows do not change.
+    the repeats, so the returned rows do not change.  With ``full`` the
+    stored extract is rebuilt from the whole log (recovering late and tied
+    rows the high-water mark skipped) and every summary day is recounted.
     """
     wh = warehouse
     for payloads, kind, entity, field, out in (
@@ -159,6 +161,13 @@ def refresh(spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
         load_seed(spark, inputs.star_history_csv, schemas.STAR_HISTORY, wh, "star_history")
     if inputs.chat_history_csv:
         load_seed(spark, inputs.chat_history_csv, schemas.CHAT_HISTORY, wh, "chat_history")
-    mark = extend_downloads(spark, wh, inputs.download_log, tracking)
+    if full:
+        from adoptlens.sinks.incremental import full_refresh
+        from adoptlens.sources.tables import read_log
+        log = read_log(spark, inputs.download_log, after_epoch=tracking.floor_epoch)
+        full_refresh(wh, "pypi_downloads", downloads.tracked_downloads(log, tracking))
+        mark = None
+    else:
+        mark = extend_downloads(spark, wh, inputs.download_log, tracking)
     build_summaries(wh, tracking, since=mark)
     return wh.read("daily_summary")

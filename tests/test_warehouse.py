@@ -125,3 +125,27 @@ def test_summary_after_new_log_rows_equals_a_full_recount(spark, tiny):
     recount = downloads.daily_by_version(stored_rows(wh, "pypi_downloads"))
     assert bag(wh.read("pypi_daily_summary")) == bag(recount)
     assert wh.read("pypi_daily_summary").count() > 0
+
+
+def test_full_refresh_recovers_late_rows_and_recounts(spark, tiny):
+    """Late rows land after the mark has passed them: the incremental
+    refresh skips them, the full refresh brings them back into the stored
+    extract and into every summary day."""
+    from adoptlens.plans import downloads
+    from adoptlens.sinks.incremental import stored_rows
+    log = read_table(spark, tiny, "download_log")
+    cut = log.agg(F.expr("percentile_approx(unix_seconds(timestamp), 0.5)")).first()[0]
+    first = fresh_dir(spark, "log_first")
+    log.filter(F.unix_seconds("timestamp") > cut).write.parquet(first)   # newer half first
+    wh = Warehouse(spark, fresh_dir(spark, "full"), unique_name("full"))
+    for t in ("pull_snapshots", "star_snapshots", "chat_messages", "star_history", "chat_history"):
+        wh.create(t, read_table(spark, tiny, t))
+    refresh(spark, wh, Inputs(download_log=first))
+    whole = Inputs(download_log=table_path(tiny, "download_log"))
+    refresh(spark, wh, whole)                                 # older half is behind the mark
+    partial = stored_rows(wh, "pypi_downloads").count()
+    refresh(spark, wh, whole, full=True)
+    expected = downloads.tracked_downloads(log)
+    bag = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert stored_rows(wh, "pypi_downloads").count() == expected.count() > partial
+    assert bag(wh.read("pypi_daily_summary")) == bag(downloads.daily_by_version(expected))
