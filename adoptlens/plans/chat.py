@@ -102,8 +102,9 @@ def top_authors(messages: DataFrame, k: int = 10, tracking: Tracking = DEFAULT_T
                 buckets: int = 64) -> DataFrame:
     """The ``k`` most active authors per workspace, ties by username.
 
-    Authors are counted with a grouped aggregate, then ranked with a salted
-    two-stage top-k so the busiest workspace is not sorted in one task.
+    Authors are counted with a grouped aggregate; the ranking keeps a
+    partial top ``k`` per task before the shuffle by workspace, so the
+    busiest workspace is never sorted in one task.
     """
     kept = community_messages(messages, tracking).filter(F.col("domain").isNotNull())
     counts = kept.groupBy("domain", "username").agg(F.count(F.lit(1)).alias("messages"))

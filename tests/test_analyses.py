@@ -82,22 +82,30 @@ def test_anomaly_days_match_brute_force(spark):
     assert ("downloads", START + dt.timedelta(days=40)) in got
 
 
-def test_salted_top_k_equals_plain_ranking(spark):
+@pytest.mark.parametrize("threshold", ["1000", "5"])
+def test_top_k_equals_a_full_ranking(spark, threshold):
+    """Both plans (window group limit, and salted buckets when k is above
+    the limit threshold) give the exact top k."""
     rng = random.Random(5)
     rows = [(f"d{rng.randint(0, 2)}", f"user{rng.randint(0, 300)}", rng.randint(1, 20))
             for _ in range(2000)]
     df = spark.createDataFrame(rows, "domain string, username string, messages bigint")
     counts = df.groupBy("domain", "username").agg(F.sum("messages").alias("messages"))
-    got = top_k_per_group(counts, ["domain"], [F.col("messages").desc(), F.col("username")], 10,
-                          salt_col="username", buckets=16)
+    before = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
+    try:
+        got = sorted((r["domain"], r["rank"], r["username"], r["messages"]) for r in top_k_per_group(
+            counts, ["domain"], [F.col("messages").desc(), F.col("username")], 10,
+            salt_col="username", buckets=16).collect())
+    finally:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", before)
     pdf = counts.toPandas().sort_values(["domain", "messages", "username"],
                                         ascending=[True, False, True])
     want = []
     for domain, g in pdf.groupby("domain"):
         for rank, (_, r) in enumerate(g.head(10).iterrows(), start=1):
             want.append((domain, rank, r.username, r.messages))
-    assert sorted((r["domain"], r["rank"], r["username"], r["messages"])
-                  for r in got.collect()) == sorted(want)
+    assert got == sorted(want)
 
 
 def test_zero_filled_adds_quiet_days_inside_each_span(spark):

@@ -36,6 +36,15 @@ def test_duplicate_scan_is_one_aggregation(spark, tiny):
     assert "partial_count" in text
 
 
+def test_top_authors_keep_a_partial_top_k_before_the_shuffle(spark, tiny):
+    lines = plan(jobs.chat_top_authors(spark, tiny), mode="simple").splitlines()
+    final = next(i for i, l in enumerate(lines) if "WindowGroupLimit [domain" in l
+                 and l.rstrip().endswith("Final"))
+    assert "Exchange hashpartitioning(domain#" in lines[final + 1]
+    assert "WindowGroupLimit [domain" in lines[final + 2]
+    assert lines[final + 2].rstrip().endswith("Partial")
+
+
 # Every batch job (stream jobs run queries of their own; the arrival replay
 # returns a small report built from per-run counts).
 NAMES = [n for n in job_names()
