@@ -38,11 +38,17 @@ def test_duplicate_scan_is_one_aggregation(spark, tiny):
 
 def test_top_authors_keep_a_partial_top_k_before_the_shuffle(spark, tiny):
     lines = plan(jobs.chat_top_authors(spark, tiny), mode="simple").splitlines()
-    final = next(i for i, l in enumerate(lines) if "WindowGroupLimit [domain" in l
-                 and l.rstrip().endswith("Final"))
-    assert "Exchange hashpartitioning(domain#" in lines[final + 1]
-    assert "WindowGroupLimit [domain" in lines[final + 2]
-    assert lines[final + 2].rstrip().endswith("Partial")
+
+    def first(pred):
+        return next(i for i, line in enumerate(lines) if pred(line))
+
+    final = first(lambda l: "WindowGroupLimit [domain" in l and l.rstrip().endswith("Final"))
+    by_domain = first(lambda l: "Exchange hashpartitioning(domain#" in l and "username" not in l)
+    partial = first(lambda l: "WindowGroupLimit [domain" in l and l.rstrip().endswith("Partial"))
+    by_author = first(lambda l: "Exchange hashpartitioning(domain#" in l and "username" in l)
+    # Plans print top-down: the partial limit runs below (before) the shuffle
+    # by workspace, right after the per-author counts.
+    assert final < by_domain < partial < by_author
 
 
 # Every batch job (stream jobs run queries of their own; the arrival replay
