@@ -10,8 +10,9 @@ from adoptlens.operators.aggregates import daily_count, daily_max, daily_total,
 from adoptlens.operators.history import merge_history, append_history
 from adoptlens.operators.align import spine_left_join, outer_align
 from adoptlens.operators.series import (
-    previous_value, readings_per_instant, fill_levels, missing_days,
+    previous_value, readings_per_instant, fill_levels, missing_days, zero_filled,
 )
+from adoptlens.operators.joins import join_keys
 from adoptlens.operators.ranking import top_k_per_group
 from adoptlens.operators.stats import linear_trend, pairwise_correlation
 
@@ -19,6 +20,7 @@ __all__ = [
     "keep_values", "drop_accounts", "after_instant", "newer_than",
     "daily_count", "daily_max", "daily_total", "high_water",
     "merge_history", "append_history", "spine_left_join", "outer_align",
-    "previous_value", "readings_per_instant", "fill_levels", "missing_days",
+    "previous_value", "readings_per_instant", "fill_levels", "missing_days", "zero_filled",
+    "join_keys",
     "top_k_per_group", "linear_trend", "pairwise_correlation",
 ]
