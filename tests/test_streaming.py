@@ -87,3 +87,28 @@ def test_payload_runs_split_across_batches(spark, tiny):
     want = rows(snapshot_readings(payloads, "image", "pull_count", "pull_count"))
     assert rows(ingest.accepted_readings()) == want
     assert rows(wh.read("pull_snapshots")) == want
+
+
+def test_summary_stream_over_arrivals_equals_batch_summary(spark, tiny):
+    from adoptlens.plans import summary
+    from adoptlens.streaming import stream_chat_counts, stream_daily_summary
+    base = fresh_dir(spark, "t_summary").removeprefix("file:")
+    tables = {t: read_table(spark, tiny, t)
+              for t in ("download_log", "pull_snapshots", "star_snapshots", "chat_messages")}
+    landers = {t: slices(spark, df, f"{base}/{t}") for t, df in tables.items()}
+    star_hist = read_table(spark, tiny, "star_history")
+    chat_hist = read_table(spark, tiny, "chat_history")
+    wh = Warehouse(spark, f"{base}/wh", unique_name("stream_summary"))
+    paths = {t: f"{base}/{t}" for t in tables}
+    for k in range(3):
+        for land in landers.values():
+            land(k)
+        out = stream_daily_summary(spark, paths, star_hist, chat_hist, wh, f"{base}/ckpt")
+        live = stream_chat_counts(spark, paths["chat_messages"], f"{base}/cc", f"{base}/cc_ckpt")
+    batch = summary.daily_summary(
+        downloads.daily_by_version(downloads.tracked_downloads(tables["download_log"])),
+        counters.daily_pulls(tables["pull_snapshots"]),
+        counters.daily_stars(tables["star_snapshots"], star_hist),
+        chat.daily_with_history(tables["chat_messages"], chat_hist))
+    assert rows(out) == rows(batch)
+    assert rows(live) == rows(chat.daily_live(tables["chat_messages"]))
