@@ -106,12 +106,23 @@ def high_water_report(downloads: DataFrame) -> DataFrame:
 def duplicate_rows(log: DataFrame) -> DataFrame:
     """Log rows occurring more than once (NULLs equal NULLs), with counts.
 
-    Grouping treats NULLs as equal, which is the required notion of copy;
-    partial aggregation collapses copies before the shuffle.
+    Grouping the whole log by all its columns would shuffle every row in
+    full, since nearly all rows are distinct.  Instead a 64-bit hash of each
+    row is counted first (a shuffle of 16-byte records); hashes seen more
+    than once are the candidates, and a semi-join on the hash keeps only the
+    candidate rows, which are then grouped exactly by their columns.  A hash
+    collision can only add a candidate, never lose a copy, and the exact
+    grouping removes it again.  The candidate set is small next to the log,
+    so Spark broadcasts it when its measured size allows and otherwise
+    joins by a shuffle.
     """
-    return (log.groupBy("timestamp", "country_code", "url", "file")
-               .agg(F.count(F.lit(1)).alias("copies"))
-               .filter(F.col("copies") > 1))
+    cols = ["timestamp", "country_code", "url", "file"]
+    hashed = log.select(*cols, F.xxhash64(*cols).alias("_h"))
+    candidates = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                        .filter(F.col("_n") > 1).select("_h"))
+    return (hashed.join(candidates, on="_h", how="left_semi")
+                  .groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+                  .filter(F.col("copies") > 1))
 
 
 def name_variants(log: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:

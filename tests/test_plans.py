@@ -30,10 +30,12 @@ def test_daily_counts_read_only_needed_nested_fields(spark, tiny):
     assert "ReadSchema: struct<timestamp:timestamp,file:struct<project:string>>" in text
 
 
-def test_duplicate_scan_is_one_aggregation(spark, tiny):
+def test_duplicates_shuffle_row_hashes_before_full_rows(spark, tiny):
     text = plan(jobs.duplicate_download_rows(spark, tiny), mode="simple")
-    assert text.count("Exchange hashpartitioning") == 1
+    # The first shuffle carries only the row hash and a partial count.
+    assert "Exchange hashpartitioning(_h#" in text
     assert "partial_count" in text
+    assert "LeftSemi" in text
 
 
 def test_top_authors_keep_a_partial_top_k_before_the_shuffle(spark, tiny):
