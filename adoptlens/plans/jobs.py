@@ -68,19 +68,21 @@ def log_store(spark: SparkSession, data_dir: str) -> str:
     return final if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{final}/_SUCCESS")) else tmp
 
 
-def partition_log(spark: SparkSession, src: str, target: str) -> None:
+def partition_log(spark: SparkSession, src: str, target: str, rebalance: bool = True) -> None:
     """Rewrite a raw log at ``src`` into ``target`` partitioned by UTC day.
 
-    The rows are rebalanced by day before the write: adaptive execution
-    sizes the write tasks so a busy day is split over several files of the
-    advisory size and quiet days are merged, instead of every input task
-    writing one small file per day it holds (late rows spread days over
-    many tasks) or one task writing a whole day.
+    By default the rows are rebalanced by day before the write: adaptive
+    execution sizes the write tasks, splitting a busy day over several files
+    and merging quiet days, so late rows scattered over the log do not turn
+    into many small files; it costs one shuffle of the log.  For a log whose
+    files are strictly in time order, ``rebalance=False`` skips the shuffle:
+    each read task sorts its rows by day and writes one file per day it
+    holds, which is then about one input split per file.
     """
-    log = spark.read.schema(schemas.DOWNLOAD_LOG).parquet(src)
-    (downloads.partition_by_day(log)
-        .hint("rebalance", "day")
-        .write.mode("errorifexists").partitionBy("day").parquet(target))
+    log = downloads.partition_by_day(spark.read.schema(schemas.DOWNLOAD_LOG).parquet(src))
+    if rebalance:
+        log = log.hint("rebalance", "day")
+    log.write.mode("errorifexists").partitionBy("day").parquet(target)
 
 
 def _extract(spark: SparkSession, data_dir: str, tracking: Tracking = T) -> DataFrame:
