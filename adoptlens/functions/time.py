@@ -33,6 +33,18 @@ def epoch_instant(epoch_seconds: int) -> Column:
     return F.timestamp_seconds(F.lit(int(epoch_seconds)))
 
 
+def run_instant(epoch_seconds: int | None = None) -> Column:
+    """One whole-second instant for every row of a load.
+
+    The clock is read once, here on the driver, and enters the plan as a
+    literal, so all rows of the load carry the same value (unlike
+    ``current_timestamp()``, which each query evaluates afresh).
+    """
+    import time as _clock
+    at = int(_clock.time()) if epoch_seconds is None else int(epoch_seconds)
+    return F.timestamp_seconds(F.lit(at))
+
+
 def day_number(day: str | Column) -> Column:
     """Days since 1970-01-01 of a DATE."""
     return F.unix_date(_col(day))

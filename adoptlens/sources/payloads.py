@@ -14,6 +14,14 @@ from pyspark.sql import DataFrame, functions as F
 from adoptlens.functions.payload import json_integer_field
 
 
+def stamp_run(responses: DataFrame, run_id: int, at_epoch: int | None = None) -> DataFrame:
+    """Land one loader run: every response gets the run's id and the run's
+    single whole-second instant as ``fetched_at``, read once for the load."""
+    from adoptlens.functions.time import run_instant
+    return responses.select(F.lit(int(run_id)).cast("bigint").alias("run_id"),
+                            run_instant(at_epoch).alias("fetched_at"), "*")
+
+
 def validate_payloads(payloads: DataFrame, field: str, value_col: str = "value") -> DataFrame:
     """Add the parsed counter ``value_col`` (NULL when invalid) and ``valid``."""
     return (payloads.withColumn(value_col, json_integer_field("body", field))

@@ -116,3 +116,16 @@ def test_run_verdicts_report_rejected_runs(spark):
     df = spark.createDataFrame(rows, schemas.STAR_PAYLOADS)
     got = sorted(tuple(r) for r in run_verdicts(df, "watchers").collect())
     assert got == [(10, AT, 1, 0, True), (11, AT, 2, 1, False)]
+
+
+def test_a_landed_run_shares_one_instant(spark):
+    from adoptlens.sources.payloads import stamp_run
+    responses = spark.createDataFrame([(1, "a", '{"pull_count": 1}'), (2, "b", '{"pull_count": 2}')],
+                                      "response_id bigint, image string, body string")
+    landed = stamp_run(responses, run_id=7, at_epoch=1704268800)
+    rows = landed.collect()
+    assert {r["fetched_at"] for r in rows} == {dt.datetime(2024, 1, 3, 8, 0, 0)}
+    assert {r["run_id"] for r in rows} == {7}
+    now = stamp_run(responses, run_id=8)
+    assert len({r["fetched_at"] for r in now.collect()}) == 1
+    assert now.first()["fetched_at"].microsecond == 0
