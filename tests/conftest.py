@@ -12,6 +12,13 @@ def data_root() -> str:
     return root
 
 
+def data_dir(name: str) -> str:
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{name} tables are not in TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[8]")
@@ -32,19 +39,19 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
-    return os.path.join(data_root(), "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny():
-    return os.path.join(data_root(), "sf0.001")
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(data_root(), "odd")
+    return data_dir("odd")
 
 
 @pytest.fixture(scope="session")
 def sf01():
-    return os.path.join(data_root(), "sf0.1")
+    return data_dir("sf0.1")
