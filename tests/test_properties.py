@@ -105,3 +105,49 @@ def test_summary_days_are_star_days(spark, log, pulls, msgs):
         chat.daily_with_history(spark.createDataFrame(msgs, schemas.CHAT_MESSAGES), chat_hist))
     assert sorted(r[0] for r in m7.select("day").collect()) == \
         sorted(r[0] for r in m4.select("day").distinct().collect())
+
+
+daily_levels = st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                                  st.integers(0, 20).map(lambda k: dt.date(2024, 1, 1)
+                                                         + dt.timedelta(days=k)),
+                                  maybe(st.integers(0, 100))), max_size=25)
+
+
+@SETTINGS
+@given(rows=daily_levels)
+def test_series_operators_match_brute_force(spark, rows):
+    from adoptlens.operators.series import fill_levels, missing_days
+    # One row per (entity, day), as the operators expect: keep the first.
+    seen, unique = set(), []
+    for e, d, v in rows:
+        if (e, d) not in seen:
+            seen.add((e, d))
+            unique.append((e, d, v))
+    df = spark.createDataFrame(unique, "entity string, day date, level bigint")
+
+    want_fill = []
+    for e in {r[0] for r in unique}:
+        known = sorted((d, v) for x, d, v in unique if x == e and v is not None)
+        if not known:
+            continue
+        day, last = known[0][0], None
+        own = dict(known)
+        while day <= known[-1][0]:
+            if day in own:
+                last = own[day]
+            want_fill.append((e, day, last, day not in own))
+            day += dt.timedelta(days=1)
+    got_fill = [tuple(r) for r in fill_levels(df, ["entity"], "day", "level").collect()]
+    assert sorted(got_fill, key=repr) == sorted(want_fill, key=repr)
+
+    want_gaps = []
+    for e in {r[0] for r in unique}:
+        days = sorted({d for x, d, _ in unique if x == e})
+        have = set(days)
+        day = days[0] + dt.timedelta(days=1)
+        while day < days[-1]:
+            if day not in have:
+                want_gaps.append((e, day))
+            day += dt.timedelta(days=1)
+    got_gaps = [tuple(r) for r in missing_days(df, ["entity"], "day").collect()]
+    assert sorted(got_gaps, key=repr) == sorted(want_gaps, key=repr)
