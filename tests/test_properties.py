@@ -151,3 +151,23 @@ def test_series_operators_match_brute_force(spark, rows):
             day += dt.timedelta(days=1)
     got_gaps = [tuple(r) for r in missing_days(df, ["entity"], "day").collect()]
     assert sorted(got_gaps, key=repr) == sorted(want_gaps, key=repr)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(instants, maybe(st.sampled_from(["a", "b"])),
+                               maybe(st.integers(0, 50))), max_size=30))
+def test_latest_readings_and_drops_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, schemas.PULL_SNAPSHOTS)
+    per_instant = {}
+    for t, e, v in rows:
+        if e is not None and v is not None:
+            per_instant[(e, t)] = max(v, per_instant.get((e, t), v))
+    want_latest, want_drops = [], []
+    for e in {k[0] for k in per_instant}:
+        series = sorted((t, v) for (x, t), v in per_instant.items() if x == e)
+        want_latest.append((e, *series[-1]))
+        for (pt, pv), (t, v) in zip(series, series[1:]):
+            if v < pv:
+                want_drops.append(("pulls", e, t, v, pt, pv))
+    assert bag(counters.latest_reading(df, "image", "pull_count")) == sorted(want_latest, key=repr)
+    assert bag(counters.drops(df, "image", "pull_count", "pulls")) == sorted(want_drops, key=repr)
