@@ -17,10 +17,10 @@ from adoptlens import schemas
 from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.functions.time import utc_day
 from adoptlens.plans import chat, counters, downloads, forecast, summary
-from adoptlens.plans.refresh import build_summaries, extend_downloads
+from adoptlens.plans.refresh import build_summaries, extend_downloads, stage_validated
 from adoptlens.sinks.incremental import append_new, full_refresh, stored_rows
 from adoptlens.sinks.warehouse import Warehouse
-from adoptlens.sources.payloads import rejected_responses, run_verdicts, snapshot_readings
+from adoptlens.sources.payloads import readings_of_accepted, rejected_responses, verdicts
 from adoptlens.sources.tables import read_log, read_table, table_path
 from adoptlens.storage import fresh_dir, path_exists, unique_name, work_root
 
@@ -514,9 +514,9 @@ def _ingest(spark, data_dir, kind, payload_table, entity, field, out):
     are the refetch report), stage the accepted readings, and only then
     append them to the snapshot table."""
     wh = bootstrap_warehouse(spark, data_dir, f"ingest_{kind}", copy=(f"{kind}_snapshots",))
-    payloads = _t(spark, data_dir, payload_table)
-    wh.create(f"{kind}_runs", run_verdicts(payloads, field))
-    wh.create(f"{kind}_readings", snapshot_readings(payloads, entity, field, out))
+    validated = stage_validated(wh, kind, _t(spark, data_dir, payload_table), entity, field)
+    wh.create(f"{kind}_runs", verdicts(validated))
+    wh.create(f"{kind}_readings", readings_of_accepted(validated, entity, out))
     wh.append(f"{kind}_snapshots", wh.read(f"{kind}_readings"))
     return wh.read(f"{kind}_readings")
 

@@ -22,7 +22,7 @@ from adoptlens.functions.time import utc_day, utc_month
 from adoptlens.plans import chat, counters, downloads
 from adoptlens.sinks.incremental import append_new
 from adoptlens.sinks.warehouse import Warehouse
-from adoptlens.sources.payloads import run_verdicts, snapshot_readings
+from adoptlens.sources.payloads import readings_of_accepted, validate_payloads, verdicts
 from adoptlens.sources.seeds import load_seed
 
 # View text over the warehouse's catalog tables; ``{db}`` names the database.
@@ -75,6 +75,22 @@ class Inputs:
     star_payloads: DataFrame | None = None
 
 
+def stage_validated(warehouse: Warehouse, kind: str, payloads: DataFrame, entity: str,
+                    field: str) -> DataFrame:
+    """Parse every landed body once and store the verdict per response.
+
+    The stored table (``<kind>_validated``: ids, instant, entity, parsed
+    value, valid flag; the bodies themselves are dropped) is written in full
+    before anything is appended, so every response of every run is judged
+    first; run verdicts and accepted readings are then read from it without
+    parsing the JSON again.
+    """
+    cols = ["response_id", "run_id", "fetched_at", entity, "body"]
+    warehouse.replace(f"{kind}_validated",
+                      validate_payloads(payloads.select(*cols), field).drop("body"))
+    return warehouse.read(f"{kind}_validated")
+
+
 def extend_downloads(spark: SparkSession, warehouse: Warehouse, log_path: str,
                      tracking: Tracking = DEFAULT_TRACKING, table: str = "pypi_downloads"):
     """Append to the stored extract the tracked rows newer than its mark.
@@ -153,10 +169,9 @@ def refresh(spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
             (inputs.star_payloads, "star", "project", tracking.star_field, "stars")):
         if payloads is None:
             continue
-        # Every run is judged before anything is appended; the verdicts
-        # (rejected runs are the refetch report) are kept per refresh.
-        wh.replace(f"{kind}_runs", run_verdicts(payloads, field))
-        wh.append(f"{kind}_snapshots", snapshot_readings(payloads, entity, field, out))
+        validated = stage_validated(wh, kind, payloads, entity, field)
+        wh.replace(f"{kind}_runs", verdicts(validated))
+        wh.append(f"{kind}_snapshots", readings_of_accepted(validated, entity, out))
     if inputs.star_history_csv:
         load_seed(spark, inputs.star_history_csv, schemas.STAR_HISTORY, wh, "star_history")
     if inputs.chat_history_csv:

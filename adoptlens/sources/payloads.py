@@ -32,7 +32,12 @@ def run_verdicts(payloads: DataFrame, field: str) -> DataFrame:
     """One row per loader run: its instant, responses, invalid responses and
     whether it is accepted (every response valid).  Rejected runs are the
     report of what to refetch."""
-    v = validate_payloads(payloads.select("run_id", "fetched_at", "body"), field)
+    return verdicts(validate_payloads(payloads.select("run_id", "fetched_at", "body"), field))
+
+
+def verdicts(validated: DataFrame) -> DataFrame:
+    """``run_verdicts`` over responses already validated."""
+    v = validated
     return (v.groupBy("run_id")
              .agg(F.max("fetched_at").alias("fetched_at"),
                   F.count(F.lit(1)).alias("responses"),
@@ -56,6 +61,12 @@ def snapshot_readings(payloads: DataFrame, entity: str, field: str, out: str) ->
     are many and small, so both sides shuffle evenly by run.
     """
     v = validate_payloads(payloads.select("run_id", "fetched_at", entity, "body"), field)
+    return readings_of_accepted(v, entity, out)
+
+
+def readings_of_accepted(validated: DataFrame, entity: str, out: str) -> DataFrame:
+    """Readings of the runs whose validated responses are all valid."""
+    v = validated
     ok = accepted_runs(v)
     return (v.join(ok, on="run_id", how="left_semi")
              .select(F.col("fetched_at").alias("timestamp"), F.col(entity),
