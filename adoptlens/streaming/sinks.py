@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from adoptlens.storage import remove_own
+from adoptlens.storage import path_exists, remove_own
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -47,10 +47,11 @@ class UpsertSink:
         self.table_path = f"{self.path}/table"
 
     def _stored(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.stored_schema).parquet(self.table_path)
-        except Exception:
+        # Only a table that was never written reads as empty; any other read
+        # failure propagates, so stored counts are never silently replaced.
+        if not path_exists(self.spark, self.table_path):
             return self.spark.createDataFrame([], self.stored_schema)
+        return self.spark.read.schema(self.stored_schema).parquet(self.table_path)
 
     def read(self) -> DataFrame:
         """The current table, in the aggregate's own columns."""
