@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from adoptlens import schemas
 from adoptlens.sources.payloads import validate_payloads
 from adoptlens.sources.tables import stream_table
-from adoptlens.storage import remove_own
+from adoptlens.storage import path_exists, remove_own
 from adoptlens.streaming.sinks import run_available
 
 LANDED = T.StructType([
@@ -78,10 +78,9 @@ class PayloadIngest:
         after it are read (partition pruning), which keeps each settle
         proportional to what landed since the previous one.
         """
-        try:
-            landed = self._landed()
-        except Exception:
+        if not path_exists(self.spark, self.landed):
             return
+        landed = self._landed()
         done = None
         if self.wh.exists(self.runs):
             done = self.wh.read(self.runs).agg(F.max("settled_batch").alias("b")).first()["b"]
