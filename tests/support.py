@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 from collections import Counter
 
@@ -12,7 +13,9 @@ SOURCE_TABLES = ("download_log", "pull_snapshots", "star_snapshots", "star_histo
                  "chat_messages", "chat_history", "pull_payloads", "star_payloads")
 
 
+@functools.lru_cache(maxsize=None)
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """One DuckDB connection per table folder, with the tables as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in SOURCE_TABLES:
