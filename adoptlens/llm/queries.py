@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptlens.llm.near_duplicates import near_duplicates
+from adoptlens.llm.packing import packed, token_pieces
+from adoptlens.llm.tokens import token_counts
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +16,21 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of documents whose five-word shingles overlap by 85 %."""
     return near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document."""
+    return token_counts(_table(spark, data_dir, "documents"))
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 1024 ids."""
+    return packing_places(_table(spark, data_dir, "documents"))
+
+
+def packing_places(docs: DataFrame) -> DataFrame:
+    """Pieces of ``docs`` with their sequences; the ids themselves as a checksum."""
+    pieces = token_pieces(docs.select("doc_id", "text")).select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"))
+    return packed(pieces)
