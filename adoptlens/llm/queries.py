@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptlens.llm.near_duplicates import near_duplicates
 from adoptlens.llm.packing import packed, token_pieces
+from adoptlens.llm.quality import quality_scores
 from adoptlens.llm.tokens import token_counts
+from adoptlens.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +36,13 @@ def packing_places(docs: DataFrame) -> DataFrame:
         "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"))
     return packed(pieces)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones."""
+    return quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones."""
+    return toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
