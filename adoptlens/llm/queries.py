@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from adoptlens.llm.contamination import benchmark_leaks
+from adoptlens.llm.main_text import main_text
 from adoptlens.llm.near_duplicates import near_duplicates
 from adoptlens.llm.packing import packed, token_pieces
 from adoptlens.llm.quality import quality_scores
@@ -46,3 +48,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled ones."""
     return toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(_table(spark, data_dir, "pages"))
