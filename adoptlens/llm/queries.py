@@ -9,6 +9,7 @@ from adoptlens.llm.main_text import main_text
 from adoptlens.llm.near_duplicates import near_duplicates
 from adoptlens.llm.packing import packed, token_pieces
 from adoptlens.llm.quality import quality_scores
+from adoptlens.llm.repeated_passages import without_repeats
 from adoptlens.llm.tokens import token_counts
 from adoptlens.llm.toxicity import toxicity_scores
 
@@ -58,3 +59,8 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(_table(spark, data_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, with passages that repeat left only where they occur first."""
+    return without_repeats(_table(spark, data_dir, "documents"))

@@ -54,9 +54,9 @@ def _pieces(data: bytes):
     yield data[start:]
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
-    """One hash per word of a UTF-8 text, in order; none for NULL or blank texts."""
-    found = []
+def located_words(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word of a UTF-8 text, with the bytes where it starts and ends."""
+    found, offset = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     for piece in _pieces((text or b"").lower()):
         if not piece:
             continue
@@ -66,8 +66,22 @@ def word_hashes(text: bytes | None) -> np.ndarray:
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes + np.uint64(1)) * powers[:len(codes)], out=sums[1:])
         starts, ends = edge[::2], edge[1::2]
-        found.append(mix((sums[ends] - sums[starts]) * inverses[starts]))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        found.append((mix((sums[ends] - sums[starts]) * inverses[starts]), starts + offset, ends + offset))
+        offset += len(piece)
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """One hash per word of a UTF-8 text, in order; none for NULL or blank texts."""
+    return located_words(text)[0]
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of words from a start up to an end."""
+    powers, inverses = _piece_powers() if len(words) <= _PIECE else _powers(len(words) + 1)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[:len(words)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
