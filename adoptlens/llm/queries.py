@@ -10,6 +10,7 @@ from adoptlens.llm.near_duplicates import near_duplicates
 from adoptlens.llm.packing import packed, token_pieces
 from adoptlens.llm.quality import quality_scores
 from adoptlens.llm.repeated_passages import without_repeats
+from adoptlens.llm.similar_vectors import near_duplicate_vectors
 from adoptlens.llm.tokens import token_counts
 from adoptlens.llm.toxicity import toxicity_scores
 
@@ -64,3 +65,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, with passages that repeat left only where they occur first."""
     return without_repeats(_table(spark, data_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of embeddings with the same label."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
