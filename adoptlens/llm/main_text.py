@@ -40,7 +40,9 @@ class Page(HTMLParser):
         self.linked = self.link_depth = 0
         self.line: list[str] = []
         self.lines: list[tuple[int, str]] = []
-        self.feed(html)
+        last = html.rfind("<")
+        unfinished = last > html.rfind(">") and re.match("[a-zA-Z/!]|$", html[last + 1:])
+        self.feed(html[:last] if unfinished else html)
         self.close()
         self._end_line()
 
@@ -110,7 +112,12 @@ class Page(HTMLParser):
         self.line, self.linked = [], 0
 
     def _score(self, node: int, text: str, links: float) -> None:
-        """Pass a line's points to the elements that hold it, fewer to each next one."""
+        """Pass a line's points to the elements that hold it, fewer to each next one.
+
+        A line that is mostly links gives none.
+        """
+        if links > 0.5:
+            return
         points = min(len(text) / 100, 3.0)
         if len(text) >= 25:
             points += 1 + text.count(",")

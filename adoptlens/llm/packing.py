@@ -160,7 +160,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def packed(pieces: DataFrame, length_col: str = "length", capacity: int = 1024) -> DataFrame:
     """``pieces`` with the sequence and the place in it that each row gets.
 
-    Adds ``sequence_id`` and ``offset``; the rows of a sequence follow each other
+    Adds (or replaces) ``sequence_id`` and ``offset``; the rows of a sequence follow each other
     without gaps from 0 and take at most ``capacity``.  ``length_col`` holds whole
     numbers from 1 to ``capacity``.  Which of several rows of one length takes
     which place follows their columns' hash.  An empty table stays empty.
@@ -169,31 +169,29 @@ def packed(pieces: DataFrame, length_col: str = "length", capacity: int = 1024)
     sees.  Rows of a length are ranked in groups of about ``RANKED``, with running
     totals over the groups, so a very common length is spread over many tasks.
     """
-    rows = staged(pieces.withColumn("_order", F.xxhash64(*pieces.columns)), "pieces")
-    counts = {int(n): int(k) for n, k in rows.groupBy(length_col).count().collect()}
+    rows = staged(pieces.select(F.struct(*pieces.columns).alias("row"), F.col(length_col).cast("int").alias("length"),
+                                F.xxhash64(*pieces.columns).alias("order")), "pieces")
+    counts = {n: k for n, k in rows.groupBy("length").count().collect()}
     table = places(bin_completion(counts, capacity))
     groups = F.array(*(F.lit(-(-counts.get(n, 1) // RANKED)) for n in range(1, capacity + 1)))
-    rows = rows.withColumn("_group", F.pmod(F.col("_order"), F.element_at(groups, F.col(length_col).cast("int"))))
-    before = (rows.groupBy(length_col, "_group").agg(F.count("*").alias("_count"))
-              .withColumn("_before", F.sum("_count").over(
-                  Window.partitionBy(length_col).orderBy("_group")) - F.col("_count")).drop("_count"))
-    ranked = (rows.withColumn("_rank", F.row_number().over(
-                  Window.partitionBy(length_col, "_group").orderBy("_order")) - 1)
-              .join(before, [length_col, "_group"])
-              .withColumn("_rank", F.col("_rank") + F.col("_before")))
-
-    names = pieces.columns
+    rows = rows.withColumn("group", F.pmod("order", F.element_at(groups, F.col("length"))))
+    before = (rows.groupBy("length", "group").agg(F.count("*").alias("count"))
+              .select("length", "group", (F.sum("count").over(
+                  Window.partitionBy("length").orderBy("group")) - F.col("count")).alias("before")))
+    ranked = (rows.withColumn("rank", F.row_number().over(Window.partitionBy("length", "group").orderBy("order")) - 1)
+              .join(before, ["length", "group"])
+              .select("row", "length", (F.col("rank") + F.col("before")).alias("rank")))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = (table[:, 0] << 48) + table[:, 1]
         for batch in batches:
-            length = batch.column(length_col).to_numpy().astype(np.int64)
-            rank = batch.column("_rank").to_numpy()
-            at = np.searchsorted(keys, (length << 48) + rank, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names),
-                 pa.array(table[at, 2] + rank - table[at, 1]), pa.array(table[at, 3])],
-                names=[*names, "sequence_id", "offset"])
-
-    schema = T.StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
-    return ranked.select(*pieces.columns, "_rank").mapInArrow(place, schema)
+            row, rank = batch.column("row"), batch.column("rank").to_numpy()
+            at = np.searchsorted(keys, (batch.column("length").to_numpy().astype(np.int64) << 48) + rank, "right") - 1
+            columns = dict(zip((field.name for field in row.type), row.flatten()))
+            for name in ("sequence_id", "offset"):
+                columns.pop(name, None)
+            columns |= {"sequence_id": pa.array(table[at, 2] + rank - table[at, 1]), "offset": pa.array(table[at, 3])}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    own = [f for f in pieces.schema.fields if f.name not in ("sequence_id", "offset")]
+    return ranked.mapInArrow(place, T.StructType(own).add("sequence_id", "long").add("offset", "long"))

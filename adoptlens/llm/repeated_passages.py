@@ -19,9 +19,10 @@ _ENDS = np.isin(np.arange(256), list(b".!?"))
 def units(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passages of a text: their hashes, and the bytes where each starts and ends.
 
-    A passage starts at each line, each sentence and each capitalised word, and takes
-    in as many of the parts between such places as make ``least_words`` words.  What
-    surrounds a copied text therefore does not change how it is cut.  Letter case of
+    Texts are cut at each line, each sentence and each capitalised word.  From every
+    such place a passage takes in as many parts as make ``least_words`` words, and so
+    does one up to every such place.  What surrounds a copied text therefore does not
+    change the passages within it, and they cover it from its first to its last place.  Letter case of
     A-Z and the kind of white space do not change a hash.
     """
     words, starts, ends = located_words(text)
@@ -33,12 +34,15 @@ def units(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     line = np.flatnonzero(codes == 10)
     opens = capital | (np.diff(np.searchsorted(line, starts), prepend=-1) > 0)
     opens[1:] |= _ENDS[codes[ends[:-1] - 1]]
-    begin = np.flatnonzero(opens)
-    bounds = np.append(begin, len(words))
-    until = bounds[np.minimum(np.searchsorted(bounds, begin + least_words), len(bounds) - 1)]
-    whole = until - begin >= least_words
-    begin, until = begin[whole], until[whole]
-    return run_hashes(words, begin, until), starts[begin], ends[until - 1]
+    bounds = np.append(np.flatnonzero(opens), len(words))
+    place = np.arange(len(bounds))
+    # The shortest passage from each place on, and the shortest one up to each place.
+    until = np.searchsorted(bounds, bounds + least_words)
+    since = np.searchsorted(bounds, bounds - least_words, "right") - 1
+    ahead, back = until < len(bounds), since >= 0
+    pairs = np.unique(np.concatenate([place[ahead] * len(bounds) + until[ahead], since[back] * len(bounds) + place[back]]))
+    begin, end = (bounds[x] for x in np.divmod(pairs, len(bounds)))
+    return run_hashes(words, begin, end), starts[begin], ends[end - 1]
 
 
 def _occurrences(least_words: int):
@@ -47,37 +51,39 @@ def _occurrences(least_words: int):
             for at in range(0, len(batch), 512):
                 rows, digests, places, again = [], [], [], []
                 for row, text in enumerate(batch.column("text").slice(at, 512), at):
-                    hashes, starts, _ = units(text.as_py() or b"", least_words)
+                    hashes, _, _ = units(text.as_py() or b"", least_words)
                     repeated = np.ones(len(hashes), bool)
                     repeated[np.unique(hashes, return_index=True)[1]] = False
                     rows.append(np.full(len(hashes), row))
                     digests.append(hashes.view(np.int64))
-                    places.append(starts)
+                    places.append(np.arange(len(hashes)))
                     again.append(repeated)
                 rows, digests, places, again = map(np.concatenate, (rows, digests, places, again))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(digests), batch.column("rank").take(pa.array(rows)),
                      batch.column("row_key").take(pa.array(rows)), pa.array(places), pa.array(again)],
-                    names=["digest", "rank", "row_key", "start", "again"])
+                    names=["digest", "rank", "row_key", "place", "again"])
 
     return run
 
 
-def cut(text: bytes, starts: list[int], least_words: int) -> tuple[bytes, list[tuple[int, int]]]:
-    """``text`` without the passages at ``starts``, and the spans cut out, in characters of ``text``."""
+def cut(text: bytes, places: set[int], least_words: int) -> tuple[bytes, list[tuple[int, int]]]:
+    """``text`` without those of its passages that ``places`` numbers, and the spans cut out, in characters of ``text``."""
     _, begins, ends = units(text, least_words)
     spans: list[list[int]] = []
-    for begin, end in zip(begins.tolist(), ends.tolist()):
-        if begin not in starts:
+    for place, (begin, end) in enumerate(zip(begins.tolist(), ends.tolist())):
+        if place not in places:
             continue
-        # White space up to the next word goes too, but a line that goes on keeps its end.
-        after = _SPACES.match(text, end).end()
-        if begin and text[begin - 1:begin] != b"\n" and (feed := text.find(b"\n", end, after)) >= 0:
-            after = feed
-        if spans and begin <= spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], after)
+        if spans and begin <= _SPACES.match(text, spans[-1][1]).end():
+            spans[-1][1] = max(spans[-1][1], end)
         else:
-            spans.append([begin, after])
+            spans.append([begin, end])
+    for span in spans:
+        # White space up to the next word goes too, but a line that began before keeps its end.
+        begin, end = span
+        span[1] = _SPACES.match(text, end).end()
+        if begin and text[begin - 1:begin] != b"\n" and (feed := text.find(b"\n", end, span[1])) >= 0:
+            span[1] = feed
     kept, out, at, characters = [], [], 0, 0
     for begin, end in spans:
         kept.append(text[at:begin])
@@ -88,20 +94,23 @@ def cut(text: bytes, starts: list[int], least_words: int) -> tuple[bytes, list[t
     return b"".join([*kept, text[at:]]), out
 
 
-def _remove(least_words: int, schema: pa.Schema, text_col: str):
+def _remove(least_words: int, text_col: str, spans_type: pa.DataType):
+    """Rows of ``row, places`` to the row's columns, with the passages cut out of the text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            row = batch.column("row")
+            columns = dict(zip((field.name for field in row.type), row.flatten()))
             texts, spans = [], []
-            for text, starts in zip(batch.column(text_col), batch.column("_starts")):
-                found = (text.as_py(), [])
-                if starts.is_valid and text.is_valid:
-                    cleaned, removed = cut(found[0].encode(), set(starts.as_py()), least_words)
-                    found = cleaned.decode(), [{"start": a, "end": b} for a, b in removed]
-                texts.append(found[0])
-                spans.append(found[1])
-            columns = {name: batch.column(name) for name in batch.schema.names if name != "_starts"}
-            columns[text_col] = pa.array(texts, pa.string())
-            columns["removed"] = pa.array(spans, schema.field("removed").type)
+            for text, places in zip(columns[text_col], batch.column("places")):
+                cleaned, removed = text.as_py(), []
+                if places.is_valid and text.is_valid:
+                    data, removed = cut(cleaned.encode(), set(places.as_py()), least_words)
+                    cleaned = data.decode()
+                texts.append(cleaned)
+                spans.append([{"start": a, "end": b} for a, b in removed])
+            columns.pop("removed", None)
+            columns |= {text_col: pa.array(texts, pa.string()), "removed": pa.array(spans, spans_type)}
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     return run
@@ -115,27 +124,27 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (:func:`units`).  They are hashed and grouped over all documents; the occurrence
     in the document with the lowest id, and there the first, stays, and all others
     are cut out of their texts.  All columns of ``docs`` are returned, with ``removed``
-    added: the spans cut out, as ``start`` and ``end`` characters of the original text.
+    added (or replaced): the spans cut out, as ``start`` and ``end`` characters of the
+    original text.
 
     Only the lowest id of each hash is aggregated, partly before the shuffle, so a
     passage in very many documents is never gathered.  Texts without repeats, NULL
     and empty ones included, stay as they are.  Rows that repeat an id do not count as
     repeats of each other.  A row without an id loses only what it repeats itself.
     """
-    names = docs.columns
-    keyed = docs.withColumn("_row_key", F.xxhash64(id_col, text_col))
-    rows = keyed.select(F.col(id_col).alias("rank"), F.col("_row_key").alias("row_key"),
-                        F.col(text_col).cast("binary").alias("text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(id_col, text_col).alias("row_key"))
+    rows = keyed.select(F.col("row")[id_col].alias("rank"), "row_key",
+                        F.col("row")[text_col].cast("binary").alias("text"))
     kind = rows.schema["rank"].dataType.simpleString()
     found = staged(rows.mapInArrow(
-        _occurrences(least_words), f"digest long, rank {kind}, row_key long, start long, again boolean"), "passages")
+        _occurrences(least_words), f"digest long, rank {kind}, row_key long, place long, again boolean"), "passages")
     firsts = (found.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
               .where("first < last").select("digest", "first"))
-    later = found.join(firsts, "digest").where(F.col("rank") > F.col("first")).select("row_key", "start")
-    starts = (later.unionByName(found.where("again").select("row_key", "start"))
-              .groupBy(F.col("row_key").alias("_row_key")).agg(F.collect_set("start").alias("_starts")))
-    joined = keyed.join(starts, "_row_key", "left").select(*names, "_starts")
+    later = found.join(firsts, "digest").where(F.col("rank") > F.col("first")).select("row_key", "place")
+    places = (later.unionByName(found.where("again").select("row_key", "place"))
+              .groupBy("row_key").agg(F.collect_set("place").alias("places")))
     spans = T.ArrayType(T.StructType().add("start", "long").add("end", "long"))
-    schema = T.StructType([*docs.schema.fields]).add("removed", spans)
-    arrow = pa.schema([("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
-    return joined.mapInArrow(_remove(least_words, arrow, text_col), schema)
+    schema = T.StructType([f for f in docs.schema.fields if f.name != "removed"]).add("removed", spans)
+    spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    return (keyed.join(places, "row_key", "left").select("row", "places")
+            .mapInArrow(_remove(least_words, text_col, spans_type), schema))
