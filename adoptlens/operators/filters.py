@@ -37,12 +37,6 @@ def after_instant(df: DataFrame, ts: str, epoch_seconds: int) -> DataFrame:
     return df.filter(F.col(ts) > epoch_instant(epoch_seconds))
 
 
-def newer_than(df: DataFrame, ts: str, mark) -> DataFrame:
-    """Rows strictly after ``mark`` (a Python datetime, a Column, or None).
-
-    A ``None`` mark keeps nothing, as a comparison with NULL does.
-    """
-    if mark is None:
-        return df.filter(F.lit(False))
-    m = mark if isinstance(mark, Column) else F.lit(mark)
-    return df.filter(F.col(ts) > m)
+def newer_than(df: DataFrame, ts: str, mark: Column) -> DataFrame:
+    """Rows strictly after the instant ``mark``; a NULL on either side keeps nothing."""
+    return df.filter(F.col(ts) > mark)

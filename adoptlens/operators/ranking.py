@@ -6,32 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
-
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                    k: int, rank_col: str = "rank", salt_col: str | None = None,
-                    buckets: int = 64) -> DataFrame:
+                    k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under a total ``order``.
 
-    A group can hold millions of candidates (all authors of the busiest
-    workspace).  Spark plans ``row_number() <= k`` as a window group limit:
-    every task keeps only its own top ``k`` per group *before* the shuffle,
-    so a group's final ranking sees at most ``k`` rows per input task.  That
-    holds up to ``spark.sql.optimizer.windowGroupLimitThreshold``; for a
-    larger ``k`` the rows are first split into ``buckets`` sub-groups by a
-    hash of ``salt_col``, each keeps its own top ``k``, and the final window
-    ranks at most ``k * buckets`` survivors per group.  Because ``order`` is
-    total, the result is exactly the global top ``k`` either way.
+    Spark plans ``row_number() <= k`` as a window group limit: every task keeps only
+    its own first ``k`` rows of a group before the shuffle, so the final ranking of a
+    very large group sees at most ``k`` rows from each task.
     """
-    keyed = df
-    part = list(group)
-    threshold = int(df.sparkSession.conf.get(_LIMIT_CONF, "1000"))
-    if salt_col is not None and buckets > 1 and k > threshold:
-        keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(salt_col), F.lit(buckets)))
-        w1 = Window.partitionBy(*part, "_bucket").orderBy(*order)
-        keyed = (keyed.withColumn("_r", F.row_number().over(w1))
-                      .filter(F.col("_r") <= k).drop("_r", "_bucket"))
-    w = Window.partitionBy(*part).orderBy(*order)
-    return (keyed.withColumn(rank_col, F.row_number().over(w))
-                 .filter(F.col(rank_col) <= k))
+    window = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(window)).filter(F.col(rank_col) <= k)

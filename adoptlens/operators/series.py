@@ -54,15 +54,21 @@ def fill_levels(daily: DataFrame, keys: Sequence[str], day: str, level: str) ->
     )
 
 
-def zero_filled(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
+def zero_filled(daily: DataFrame, keys: Sequence[str], day: str, value: str,
+                until: int | None = None) -> DataFrame:
     """A daily flow with explicit zeros on the days without rows.
 
     For every key, each calendar day from its first to its last day with a
-    row gets a row; days without one get ``value`` 0.  The generated calendar
-    is one row per key and day, bounded by the calendar.
+    row gets a row; days without one get ``value`` 0.  With ``until`` (days since
+    1970) every key runs up to that day, so that an outage still going on shows.
+    The generated calendar is one row per key and day, bounded by the calendar.
     """
     rows = daily.filter(F.col(day).isNotNull())
+    if until is not None:
+        rows = rows.filter(F.unix_date(day) <= until)
     span = rows.groupBy(*keys).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    if until is not None:
+        span = span.withColumn("_last", F.date_from_unix_date(F.lit(until).cast("int")))
     calendar = span.select(*keys, F.explode(F.sequence("_first", "_last")).alias(day))
     joined = join_keys(calendar, rows.select(*keys, day, value), [*keys, day], how="left")
     return joined.select(*keys, day, F.coalesce(F.col(value), F.lit(0)).alias(value))
@@ -77,3 +83,9 @@ def missing_days(reading_days: DataFrame, keys: Sequence[str], day: str) -> Data
                   .select(*keys, F.explode(F.sequence(F.date_add("_first", 1),
                                                       F.date_sub("_last", 1))).alias(day)))
     return join_keys(inside, rd, [*keys, day], how="left_anti")
+
+
+def last_complete_day(df: DataFrame, ts: str) -> int | None:
+    """The latest UTC day, in days since 1970, that rows reach the last hour of or go beyond."""
+    hours = df.agg(F.floor(F.max(F.unix_seconds(ts)) / 3600).alias("h")).first()["h"]
+    return None if hours is None else int(hours + 1) // 24 - 1

@@ -21,11 +21,11 @@ REPORT = T.StructType([
     T.StructField("run", T.IntegerType()),
     T.StructField("arrived_rows", T.LongType()),
     T.StructField("tracked_rows", T.LongType()),
-    T.StructField("mark_before", T.TimestampType()),
+    T.StructField("mark_before", T.LongType()),
     T.StructField("appended_rows", T.LongType()),
     T.StructField("stored_rows", T.LongType()),
     T.StructField("skipped_rows", T.LongType()),
-    T.StructField("high_water", T.TimestampType()),
+    T.StructField("high_water", T.LongType()),
 ])
 
 
@@ -76,7 +76,8 @@ def replay(spark: SparkSession, warehouse, log: DataFrame, arrivals: int, stagin
         n_tracked = extract.count()
         report.append((k, arrived.count(), n_tracked, mark, n_stored - before, n_stored,
                        n_tracked - n_stored, latest_instant(stored, "timestamp", "period")))
-    return spark.createDataFrame(report, REPORT)
+    return (spark.createDataFrame(report, REPORT)
+            .withColumns({c: F.timestamp_micros(c) for c in ("mark_before", "high_water")}))
 
 
 def _with_arrival_last(schema: T.StructType) -> T.StructType:

@@ -74,14 +74,34 @@ def weekly_active_authors(messages: DataFrame, tracking: Tracking = DEFAULT_TRAC
     return authors.groupBy("week", "domain").agg(F.count(F.lit(1)).alias("active_authors"))
 
 
-def approx_monthly_authors(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING,
-                           rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per UTC month and workspace (HyperLogLog++,
-    mergeable sketches, relative standard deviation ``rsd``)."""
+def monthly_authors(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
+    """Distinct authors per UTC month and workspace, counted exactly: a sketch can be
+    further off than a few percent where a workspace has few authors."""
     kept = community_messages(messages, tracking)
     return (kept.groupBy(utc_month("message_time").alias("month"), "domain")
-                .agg(F.approx_count_distinct("username", rsd).cast("double")
-                      .alias("authors_estimate")))
+                .agg(F.count_distinct("username").cast("double").alias("authors_estimate")))
+
+
+def weekday_profile(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
+    """Mean live messages of each workspace on each weekday, over its whole weeks.
+
+    A workspace's whole weeks run from the first Monday to the last Sunday of the
+    days between its first and its last message.  Partial weeks at either end would
+    favour the weekdays they hold.  Quiet weeks count; workspaces without a whole week
+    are left out.
+    """
+    daily = (daily_live(messages, tracking).filter(F.col("day").isNotNull())
+             .withColumn("first", F.min("day").over(Window.partitionBy("domain")))
+             .withColumn("last", F.max("day").over(Window.partitionBy("domain"))))
+    monday = F.date_add("first", F.pmod(7 - F.weekday("first"), F.lit(7)))
+    after = F.date_sub("last", F.weekday(F.date_add("last", 1)) - 1)
+    inside = (F.col("day") >= monday) & (F.col("day") < after)
+    totals = daily.groupBy("domain", (F.datediff(after, monday) / 7).cast("bigint").alias("weeks")).agg(
+        F.array(*(F.sum(F.when(inside & (F.weekday("day") == d), F.col("messages")).otherwise(0))
+                  for d in range(7))).alias("totals"))
+    return (totals.filter("weeks >= 1").select("domain", "weeks", F.posexplode("totals").alias("at", "messages"))
+            .select("domain", (F.col("at") + 1).alias("weekday"), "weeks", "messages",
+                    (F.col("messages") / F.col("weeks")).alias("mean_messages")))
 
 
 def first_days(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
@@ -98,8 +118,7 @@ def new_authors(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> D
             .agg(F.count(F.lit(1)).alias("new_authors")))
 
 
-def top_authors(messages: DataFrame, k: int = 10, tracking: Tracking = DEFAULT_TRACKING,
-                buckets: int = 64) -> DataFrame:
+def top_authors(messages: DataFrame, k: int = 10, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
     """The ``k`` most active authors per workspace, ties by username.
 
     Authors are counted with a grouped aggregate; the ranking keeps a
@@ -109,8 +128,7 @@ def top_authors(messages: DataFrame, k: int = 10, tracking: Tracking = DEFAULT_T
     kept = community_messages(messages, tracking).filter(F.col("domain").isNotNull())
     counts = kept.groupBy("domain", "username").agg(F.count(F.lit(1)).alias("messages"))
     ranked = top_k_per_group(counts, ["domain"],
-                             [F.col("messages").desc(), F.col("username").asc()],
-                             k, salt_col="username", buckets=buckets)
+                             [F.col("messages").desc(), F.col("username").asc()], k)
     return ranked.select("domain", F.col("rank").cast("int").alias("rank"), "username", "messages")
 
 

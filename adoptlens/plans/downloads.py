@@ -93,14 +93,10 @@ def high_water_report(downloads: DataFrame) -> DataFrame:
     exact instant that the Parquet reader answers mostly from row-group
     statistics.  Only the two scalars of the first pass reach the driver.
     """
-    first = downloads.agg(F.max("timestamp").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    mark, rows = first["m"], first["n"]
-    at_mark = downloads.filter(F.col("timestamp") == F.lit(mark)) if mark is not None \
-        else downloads.filter(F.lit(False))
-    return at_mark.agg(F.count(F.lit(1)).alias("at_mark")).select(
-        F.lit(mark).cast("timestamp").alias("high_water"),
-        F.lit(rows).cast("bigint").alias("rows"),
-        F.col("at_mark").cast("bigint").alias("at_mark"))
+    first = downloads.agg(F.unix_micros(F.max("timestamp")).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    mark = F.timestamp_micros(F.lit(first["m"]).cast("bigint"))
+    return (downloads.filter(F.col("timestamp") == mark).agg(F.count(F.lit(1)).alias("at_mark"))
+            .select(mark.alias("high_water"), F.lit(first["n"]).cast("bigint").alias("rows"), "at_mark"))
 
 
 def duplicate_rows(log: DataFrame) -> DataFrame:
@@ -185,3 +181,14 @@ def monthly_country_share(downloads: DataFrame) -> DataFrame:
     total = F.sum("downloads").over(Window.partitionBy("month", "project"))
     return counts.select("month", "project", "country_code", "downloads",
                          (F.col("downloads") / total).alias("share"))
+
+
+def daily_version_share(downloads: DataFrame) -> DataFrame:
+    """Each release's share of its package's downloads on a UTC day.
+
+    One row per (day, project, version), NULL version its own group.  The
+    day's total is a window over those counts, one row per release.
+    """
+    counts = daily_by_version(downloads).withColumnRenamed("num_downloads", "downloads")
+    total = F.sum("downloads").over(Window.partitionBy("day", "project"))
+    return counts.select("day", "project", "version", "downloads", (F.col("downloads") / total).alias("share"))

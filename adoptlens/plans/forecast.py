@@ -1,7 +1,8 @@
 """Short-term forecasts of daily downloads.
 
 Additive decomposition per package over the most recent ``weeks`` whole
-weeks of daily counts (days without downloads count as zero):
+weeks of daily counts (days without downloads count as zero, but not those
+before a package's first download):
 
 * trend: least-squares line through the weekly mean levels, placed at each
   week's middle day; whole weeks contain every weekday once, so the weekly
@@ -19,13 +20,23 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def forecast_daily(daily: DataFrame, key: str = "project", value: str = "downloads",
-                   weeks: int = 8, horizon: int = 28) -> DataFrame:
-    """Forecast ``value`` per ``key`` for the ``horizon`` days after its last day."""
-    fit_days = 7 * weeks
-    last = daily.groupBy(key).agg(F.max("day").alias("last_day"))
+                         weeks: int = 8, horizon: int = 28, until: int | None = None) -> DataFrame:
+    """Forecast ``value`` per ``key`` for the ``horizon`` days after the data's last day.
+
+    That day is ``until`` (days since 1970; later rows are ignored) or the latest day of
+    any key.  It is the same for all keys, so one that stopped long ago is forecast for
+    the coming days too, from the zeros since.
+    """
+    if until is None:
+        until = daily.agg(F.max(F.unix_date("day")).alias("d")).first()["d"]
+    end = F.date_from_unix_date(F.lit(until).cast("int"))
+    daily = daily.filter(F.col("day") <= end)
+    last = daily.groupBy(key).agg(F.min("day").alias("first_day")).withColumn("last_day", end)
+    known = F.least(F.datediff("last_day", "first_day") + 1, F.lit(7 * weeks))
+    # Whole weeks only, unless there is none yet.
+    days = F.when(known >= 7, known - known % 7).otherwise(known)
     calendar = last.select(
-        key, "last_day",
-        F.explode(F.sequence(F.date_sub("last_day", fit_days - 1), F.col("last_day"))).alias("day"))
+        key, "last_day", F.explode(F.sequence(F.date_sub("last_day", days - 1), F.col("last_day"))).alias("day"))
     window = (calendar.join(daily.select(key, "day", value), on=[key, "day"], how="left")
                       .withColumn("y", F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
                       .withColumn("x", F.unix_date("day").cast("double"))

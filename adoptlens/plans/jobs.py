@@ -9,20 +9,22 @@ they stored, read back through the catalog.
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from adoptlens import schemas
 from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.functions.time import utc_day
+from adoptlens.operators.series import last_complete_day, zero_filled
 from adoptlens.plans import chat, counters, downloads, forecast, summary
 from adoptlens.plans.refresh import build_summaries, extend_downloads, stage_validated
 from adoptlens.sinks.incremental import append_new, full_refresh, stored_rows
+from adoptlens.sinks.log import DayLog
 from adoptlens.sinks.warehouse import Warehouse
 from adoptlens.sources.payloads import readings_of_accepted, rejected_responses, verdicts
 from adoptlens.sources.tables import read_log, read_table, table_path
-from adoptlens.storage import fresh_dir, path_exists, unique_name, work_root
+from adoptlens.storage import fresh_dir, time_statistics, unique_name
 
 T = DEFAULT_TRACKING
 
@@ -34,40 +36,6 @@ def new_warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, fresh_dir(spark, name), unique_name(f"adoptlens_{name}"))
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(hpath)
-    size = fs.getContentSummary(hpath).getLength()
-    raw = f"{fs.makeQualified(hpath).toString()}|{size}|{st.getModificationTime()}"
-    return hashlib.sha1(raw.encode()).hexdigest()[:16]
-
-
-def log_store(spark: SparkSession, data_dir: str) -> str:
-    """The download log stored partitioned by UTC day, built once per source.
-
-    The raw log is rewritten once (see ``partition_log``) into a folder named
-    by a fingerprint of the source (path, size, modification time) under the
-    shared work folder; later jobs reuse it and prune whole days.  The copy
-    is written to a private folder and renamed into place, so concurrent
-    jobs never read a half-written store.
-    """
-    src = table_path(data_dir, "download_log")
-    final = f"{work_root(spark)}/adoptlens/download_log_by_day/{_fingerprint(spark, src)}"
-    if path_exists(spark, f"{final}/_SUCCESS"):
-        return final
-    tmp = fresh_dir(spark, "download_log_staging")
-    partition_log(spark, src, tmp)
-    jvm = spark.sparkContext._jvm
-    dst = jvm.org.apache.hadoop.fs.Path(final)
-    fs = dst.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), dst) and not fs.exists(dst):
-        return tmp
-    return final if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{final}/_SUCCESS")) else tmp
-
-
 def partition_log(spark: SparkSession, src: str, target: str, rebalance: bool = True) -> None:
     """Rewrite a raw log at ``src`` into ``target`` partitioned by UTC day.
 
@@ -82,7 +50,8 @@ def partition_log(spark: SparkSession, src: str, target: str, rebalance: bool =
     log = downloads.partition_by_day(spark.read.schema(schemas.DOWNLOAD_LOG).parquet(src))
     if rebalance:
         log = log.hint("rebalance", "day")
-    log.write.mode("errorifexists").partitionBy("day").parquet(target)
+    with time_statistics(spark):
+        log.write.mode("errorifexists").partitionBy("day").parquet(target)
 
 
 def _extract(spark: SparkSession, data_dir: str, tracking: Tracking = T) -> DataFrame:
@@ -115,18 +84,17 @@ def _summary_inputs(spark, data_dir):
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str, name: str,
-                        copy: tuple[str, ...] = ()) -> Warehouse:
+                        grown: tuple[str, ...] = ()) -> Warehouse:
     """A warehouse whose source tables point at ``data_dir``.
 
-    Tables that the job only reads are registered in place; tables named in
-    ``copy`` (those the job appends to) are copied into the warehouse so the
-    source folder is never written.
+    No table is copied and the source folder is never written: rows that the job adds
+    to the tables named in ``grown`` are stored apart from the given ones.
     """
     wh = new_warehouse(spark, name)
     for t in ("pull_snapshots", "star_snapshots", "star_history", "chat_messages",
               "chat_history"):
-        if t in copy:
-            wh.create(t, _t(spark, data_dir, t))
+        if t in grown:
+            wh.grow(t, table_path(data_dir, t))
         else:
             wh.register(t, table_path(data_dir, t))
     return wh
@@ -135,13 +103,8 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str, name: str,
 # ------------------------------------------------------ downloads: models
 
 def pypi_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracked downloads after the floor, file fields lifted to columns.
-
-    Reads the day-partitioned copy of the log, so day folders wholly before
-    the floor day are skipped without being opened.
-    """
-    log = read_log(spark, log_store(spark, data_dir), after_epoch=T.floor_epoch)
-    return downloads.tracked_downloads(log)
+    """Tracked downloads after the floor, file fields lifted to columns."""
+    return _extract(spark, data_dir)
 
 
 def pypi_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,12 +156,49 @@ def download_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.high_water_report(_extract(spark, data_dir))
 
 
+def extend_partitioned_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log stored by day, extended by the newest export alone.
+
+    The exports before it are stored first, as an earlier run would have left them.
+    """
+    arrivals = _t(spark, data_dir, "download_arrivals")
+    newest = arrivals.agg(F.unix_micros(F.max("arrived_at")).alias("m")).first()["m"]
+    latest = F.unix_micros("arrived_at").eqNullSafe(F.lit(newest))
+    log = DayLog(spark, fresh_dir(spark, "day_log"), schemas.DOWNLOAD_ARRIVALS)
+    log.add(arrivals.filter(~latest), "before")
+    log.add(arrivals.filter(latest), str(newest))
+    return log.read()
+
+
+def replace_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four summary tables stored and replaced, with the rows that each returns and
+    the rows in all files left for it on storage."""
+    wh = new_warehouse(spark, "summary_tables")
+    messages = _t(spark, data_dir, "chat_messages")
+    tables = {
+        "pypi_daily_summary": downloads.daily_by_version(_extract(spark, data_dir)),
+        "github_daily_summary": _daily_stars(spark, data_dir),
+        "slack_daily_summary_by_user": chat.daily_by_author(messages),
+        "slack_daily_summary": chat.daily_with_history(messages, _t(spark, data_dir, "chat_history")),
+    }
+    for _ in range(2):
+        for name, rows in tables.items():
+            wh.replace(name, rows)
+    return reduce(DataFrame.unionByName, (
+        wh.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"))
+        .join(wh.stored(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("stored_rows")), "table_name")
+        for name in tables))
+
+
 # --------------------------------------------------- downloads: analyses
 
+def version_share_daily(spark, data_dir):
+    """Each release's share of its package's downloads per UTC day."""
+    return downloads.daily_version_share(_extract(spark, data_dir))
+
+
 def downloads_daily_by_project(spark, data_dir):
     """Tracked downloads per UTC day and package, all versions together."""
-    """The latest tracked download instant, the tracked row count and the rows at
-    that instant."""
     return downloads.daily_by_project(_extract(spark, data_dir))
 
 
@@ -248,21 +248,21 @@ def tracked_name_variants(spark, data_dir):
     return downloads.name_variants(_raw_log(spark, data_dir))
 
 
+def _distinct_daily(spark, data_dir, column: str, name: str) -> DataFrame:
+    """Distinct values per UTC day and tracked package.  They are counted exactly: a day
+    has few of them, and there one collision in a sketch is a large error."""
+    return (_extract(spark, data_dir).groupBy(utc_day("timestamp").alias("day"), "project")
+            .agg(F.count_distinct(column).cast("double").alias(name)))
+
+
 def approx_distinct_countries_daily(spark, data_dir):
-    """Estimated distinct client countries per UTC day and tracked package
-    (HyperLogLog++, 1 % relative deviation)."""
-    ex = _extract(spark, data_dir)
-    return (ex.groupBy(utc_day("timestamp").alias("day"), "project")
-              .agg(F.approx_count_distinct("country_code", 0.01).cast("double")
-                    .alias("countries_estimate")))
+    """Distinct client countries per UTC day and tracked package."""
+    return _distinct_daily(spark, data_dir, "country_code", "countries_estimate")
 
 
 def approx_distinct_files_daily(spark, data_dir):
-    """Estimated distinct downloaded files (URLs) per UTC day and tracked package
-    (HyperLogLog++)."""
-    ex = _extract(spark, data_dir)
-    return (ex.groupBy(utc_day("timestamp").alias("day"), "project")
-              .agg(F.approx_count_distinct("url", 0.01).cast("double").alias("files_estimate")))
+    """Distinct downloaded files (URLs) per UTC day and tracked package."""
+    return _distinct_daily(spark, data_dir, "url", "files_estimate")
 
 
 def approx_daily_download_quantiles(spark, data_dir):
@@ -285,9 +285,10 @@ def sampled_monthly_downloads(spark, data_dir, fraction: float = 0.05, seed: int
 
 
 def forecast_daily_downloads(spark, data_dir):
-    """Each tracked package's daily downloads forecast for the next four weeks."""
-    daily = downloads.daily_by_project(_extract(spark, data_dir))
-    return forecast.forecast_daily(daily)
+    """Each tracked package's daily downloads forecast for the four weeks after the
+    log's last complete day."""
+    extract = _extract(spark, data_dir)
+    return forecast.forecast_daily(downloads.daily_by_project(extract), until=last_complete_day(extract, "timestamp"))
 
 
 def download_anomaly_days(spark, data_dir):
@@ -295,21 +296,21 @@ def download_anomaly_days(spark, data_dir):
 
     Series, one per (signal, entity): daily downloads of each tracked
     package and daily community messages of each workspace, with zeros on
-    quiet days inside the entity's active span (an outage is a zero day);
+    quiet days from the entity's first day to the signal's last complete one
+    (an outage is a zero day, also while it lasts);
     and each image's new pulls per day since its previous reading (days
     without a reading are unknown, not zero).  Each series is compared with
     its own robust recent level.
     """
-    from adoptlens.operators.series import zero_filled
-
     def tag(df, signal, entity):
         return df.select(F.lit(signal).alias("signal"), F.col(entity).cast("string").alias("entity"),
                          "day", F.col("value").cast("double").alias("value"))
 
-    dl = zero_filled(downloads.daily_by_project(_extract(spark, data_dir))
-                     .withColumnRenamed("downloads", "value"), ["project"], "day", "value")
-    msgs = zero_filled(chat.daily_live(_t(spark, data_dir, "chat_messages"))
-                       .withColumnRenamed("messages", "value"), ["domain"], "day", "value")
+    extract, messages = _extract(spark, data_dir), _t(spark, data_dir, "chat_messages")
+    dl = zero_filled(downloads.daily_by_project(extract).withColumnRenamed("downloads", "value"),
+                     ["project"], "day", "value", last_complete_day(extract, "timestamp"))
+    msgs = zero_filled(chat.daily_live(messages).withColumnRenamed("messages", "value"),
+                       ["domain"], "day", "value", last_complete_day(messages, "message_time"))
     change = counters.daily_change(counters.daily_pulls(_t(spark, data_dir, "pull_snapshots")),
                                    "image", "total_pulls", "increase")
     pulls = (change.filter(F.col("days_since") > 0)
@@ -459,14 +460,19 @@ def chat_daily_active_authors(spark, data_dir):
     return chat.daily_active_authors(_t(spark, data_dir, "chat_messages"))
 
 
+def workspace_weekday_profile(spark, data_dir):
+    """Mean live messages per weekday and workspace over whole weeks."""
+    return chat.weekday_profile(_t(spark, data_dir, "chat_messages"))
+
+
 def weekly_active_authors(spark, data_dir):
     """Distinct authors per workspace and ISO week."""
     return chat.weekly_active_authors(_t(spark, data_dir, "chat_messages"))
 
 
 def approx_monthly_active_authors(spark, data_dir):
-    """Estimated distinct community authors per UTC month and workspace."""
-    return chat.approx_monthly_authors(_t(spark, data_dir, "chat_messages"))
+    """Distinct community authors per UTC month and workspace."""
+    return chat.monthly_authors(_t(spark, data_dir, "chat_messages"))
 
 
 def author_retention_cohorts(spark, data_dir):
@@ -513,7 +519,7 @@ def _ingest(spark, data_dir, kind, payload_table, entity, field, out):
     """Validate every landed response, store the run verdicts (rejected runs
     are the refetch report), stage the accepted readings, and only then
     append them to the snapshot table."""
-    wh = bootstrap_warehouse(spark, data_dir, f"ingest_{kind}", copy=(f"{kind}_snapshots",))
+    wh = bootstrap_warehouse(spark, data_dir, f"ingest_{kind}", grown=(f"{kind}_snapshots",))
     validated = stage_validated(wh, kind, _t(spark, data_dir, payload_table), entity, field)
     wh.create(f"{kind}_runs", verdicts(validated))
     wh.create(f"{kind}_readings", readings_of_accepted(validated, entity, out))
@@ -522,7 +528,7 @@ def _ingest(spark, data_dir, kind, payload_table, entity, field, out):
 
 
 def ingest_pull_snapshots(spark, data_dir):
-    """Accepted pull readings, appended to a warehouse copy of the snapshots;
+    """Accepted pull readings, added to the snapshots;
     run verdicts are stored beside them in ``pull_runs``."""
     return _ingest(spark, data_dir, "pull", "pull_payloads", "image", T.pull_field, "pull_count")
 
@@ -614,10 +620,10 @@ def stream_daily_summary(spark, data_dir):
 
 def stream_pull_payload_ingest(spark, data_dir):
     """Landed image responses streamed into pull readings, run by run,
-    appended to a warehouse copy of the snapshots; returns the readings of
+    added to the snapshots; returns the readings of
     the accepted runs."""
     from adoptlens.streaming.payloads import PayloadIngest
-    wh = bootstrap_warehouse(spark, data_dir, "stream_pull_ingest", copy=("pull_snapshots",))
+    wh = bootstrap_warehouse(spark, data_dir, "stream_pull_ingest", grown=("pull_snapshots",))
     folder = fresh_dir(spark, "stream_pull_ingest")
     ingest = PayloadIngest(spark, wh, "pull_snapshots", folder, "image", T.pull_field,
                            "pull_count")

@@ -20,10 +20,11 @@ from adoptlens import schemas
 from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.functions.time import utc_day, utc_month
 from adoptlens.plans import chat, counters, downloads
-from adoptlens.sinks.incremental import append_new
+from adoptlens.sinks.incremental import append_new, full_refresh, latest_instant
 from adoptlens.sinks.warehouse import Warehouse
 from adoptlens.sources.payloads import readings_of_accepted, validate_payloads, verdicts
 from adoptlens.sources.seeds import load_seed
+from adoptlens.sources.tables import read_log
 
 # View text over the warehouse's catalog tables; ``{db}`` names the database.
 # Daily highest pull total per image: the view re-reads pull_snapshots on
@@ -37,29 +38,29 @@ FROM {db}.pull_snapshots
 GROUP BY 1, image
 """
 
-# The four signals side by side for every day with a star total.
+# The four signals side by side for every day with a star row: the stored daily
+# rows under each other, added up by day in one pass.  Rows without a day can be
+# told apart by signal only, so just their stars count.
 DAILY_SUMMARY_VIEW = """
-WITH downloads AS (
-  SELECT day, CAST(sum(num_downloads) AS BIGINT) AS pypi_downloads
-  FROM {db}.pypi_daily_summary GROUP BY day
-), pulls AS (
-  SELECT day, CAST(sum(total_pulls) AS BIGINT) AS dockerhub_pulls
-  FROM {db}.dockerhub_daily_summary GROUP BY day
-), stars AS (
-  SELECT day, CAST(sum(stars) AS BIGINT) AS github_stars
-  FROM {db}.github_daily_summary GROUP BY day
-), messages AS (
-  SELECT day, CAST(sum(messages) AS BIGINT) AS slack_messages
-  FROM {db}.slack_daily_summary GROUP BY day
+SELECT day,
+       sum(downloads) FILTER (WHERE day IS NOT NULL) AS pypi_downloads,
+       sum(pulls) FILTER (WHERE day IS NOT NULL) AS dockerhub_pulls,
+       sum(stars) AS github_stars,
+       sum(messages) FILTER (WHERE day IS NOT NULL) AS slack_messages
+FROM (
+  SELECT day, stars, 1 AS star_row, NULL AS downloads, NULL AS pulls, NULL AS messages
+  FROM {db}.github_daily_summary
+  UNION ALL SELECT day, NULL, 0, num_downloads, NULL, NULL FROM {db}.pypi_daily_summary
+  UNION ALL SELECT day, NULL, 0, NULL, total_pulls, NULL FROM {db}.dockerhub_daily_summary
+  UNION ALL SELECT day, NULL, 0, NULL, NULL, messages FROM {db}.slack_daily_summary
 )
-SELECT stars.day, downloads.pypi_downloads, pulls.dockerhub_pulls,
-       stars.github_stars, messages.slack_messages
-FROM stars
-LEFT JOIN downloads ON stars.day = downloads.day
-LEFT JOIN pulls ON stars.day = pulls.day
-LEFT JOIN messages ON stars.day = messages.day
+GROUP BY day
+HAVING max(star_row) = 1
 """
 
+# Up to which instant of the stored extract the stored download summary has counted.
+COUNTED = "pypi_daily_summary_counted"
+
 
 @dataclass
 class Inputs:
@@ -92,7 +93,7 @@ def stage_validated(warehouse: Warehouse, kind: str, payloads: DataFrame, entity
 
 
 def extend_downloads(spark: SparkSession, warehouse: Warehouse, log_path: str,
-                     tracking: Tracking = DEFAULT_TRACKING, table: str = "pypi_downloads"):
+                     tracking: Tracking = DEFAULT_TRACKING, table: str = "pypi_downloads") -> int | None:
     """Append to the stored extract the tracked rows newer than its mark.
 
     The mark is looked up first and passed to the log reader as a bound, so
@@ -100,46 +101,43 @@ def extend_downloads(spark: SparkSession, warehouse: Warehouse, log_path: str,
     groups before the mark are skipped), instead of scanning the whole log
     on every run.  Returns the mark (None on a first load).
     """
-    from adoptlens.sinks.incremental import latest_instant
-    from adoptlens.sources.tables import read_log
-
-    mark = None
-    if warehouse.exists(table):
-        mark = latest_instant(warehouse.read(table), "timestamp", "period")
-    log = read_log(spark, log_path, after_epoch=tracking.floor_epoch, after=mark)
+    mark = latest_instant(warehouse.read(table), "timestamp") if warehouse.exists(table) else None
+    log = read_log(spark, log_path, after_epoch=tracking.floor_epoch, after_micros=mark)
     append_new(warehouse, table, downloads.tracked_downloads(log, tracking))
     return mark
 
 
-def download_summary(warehouse: Warehouse, since=None) -> DataFrame:
-    """Daily downloads per package and version from the stored extract.
+def replace_download_summary(warehouse: Warehouse) -> None:
+    """Bring the stored daily downloads per package and version up to date.
 
-    ``since`` is the mark the latest incremental run appended after.  The
-    extract only ever grows by rows newer than the mark, so days before the
-    mark's day cannot have changed: their rows are taken from the stored
-    summary and only the mark's month partitions of the extract are read
-    and recounted from the mark's day on.  Without a mark (first load, or
-    after a full refresh) everything is recounted.
+    With the summary is stored up to which instant of the extract it has counted.
+    The extract only grows by newer rows, so earlier days stay as they are and the
+    count starts again at that instant's day, however many runs extended the extract
+    since.  The instant is stored after the summary: a run that ends in between
+    leaves an older one, and the next run counts a few days again.  Without it (first
+    load, or a rebuilt extract) everything is counted.
     """
     table = warehouse.read("pypi_downloads")
+    latest = latest_instant(table, "timestamp")
+    since = warehouse.read(COUNTED).first() if warehouse.exists(COUNTED) else None
     if since is None or not warehouse.exists("pypi_daily_summary"):
-        return downloads.daily_by_version(table.drop("period"))
-    mark = F.lit(since).cast("timestamp")
-    cut = utc_day(mark)
-    recent = (table.filter(F.col("period") >= utc_month(mark)).drop("period")
-                   .filter(utc_day("timestamp") >= cut))
-    kept = warehouse.read("pypi_daily_summary").filter(F.col("day") < cut)
-    return kept.unionByName(downloads.daily_by_version(recent))
+        summary = downloads.daily_by_version(table.drop("period"))
+    else:
+        instant = F.timestamp_micros(F.lit(since["micros"]))
+        recent = (table.filter(F.col("period") >= utc_month(instant)).drop("period")
+                       .filter(utc_day("timestamp") >= utc_day(instant)))
+        kept = warehouse.read("pypi_daily_summary").filter(F.col("day") < utc_day(instant))
+        summary = kept.unionByName(downloads.daily_by_version(recent))
+    warehouse.replace("pypi_daily_summary", summary)
+    warehouse.replace(COUNTED, warehouse.spark.range(1).select(F.lit(latest).cast("bigint").alias("micros"))
+                      .filter("micros is not null"))
 
 
-def build_summaries(warehouse: Warehouse, tracking: Tracking = DEFAULT_TRACKING,
-                    since=None) -> None:
+def build_summaries(warehouse: Warehouse, tracking: Tracking = DEFAULT_TRACKING) -> None:
     """Rebuild the summary tables from the warehouse's stored inputs and
-    publish the views (last, so they resolve against the new tables).
-    ``since`` is the mark of the incremental run just made (see
-    ``download_summary``)."""
+    publish the views (last, so they resolve against the new tables)."""
     wh = warehouse
-    wh.replace("pypi_daily_summary", download_summary(wh, since))
+    replace_download_summary(wh)
     wh.replace("github_daily_summary",
                counters.daily_stars(wh.read("star_snapshots"), wh.read("star_history")))
     # The per-workspace counts are derived from the stored per-author counts
@@ -177,12 +175,12 @@ def refresh(spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
     if inputs.chat_history_csv:
         load_seed(spark, inputs.chat_history_csv, schemas.CHAT_HISTORY, wh, "chat_history")
     if full:
-        from adoptlens.sinks.incremental import full_refresh
-        from adoptlens.sources.tables import read_log
+        # The summary forgets what it has counted before the extract changes.
+        if wh.exists(COUNTED):
+            wh.replace(COUNTED, wh.read(COUNTED).limit(0))
         log = read_log(spark, inputs.download_log, after_epoch=tracking.floor_epoch)
         full_refresh(wh, "pypi_downloads", downloads.tracked_downloads(log, tracking))
-        mark = None
     else:
-        mark = extend_downloads(spark, wh, inputs.download_log, tracking)
-    build_summaries(wh, tracking, since=mark)
+        extend_downloads(spark, wh, inputs.download_log, tracking)
+    build_summaries(wh, tracking)
     return wh.read("daily_summary")

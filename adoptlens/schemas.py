@@ -76,7 +76,11 @@ TRACKED_DOWNLOADS = T.StructType([
     T.StructField("type", T.StringType()),
 ])
 
+# Rows of the download log with the instant at which the export holding them landed.
+DOWNLOAD_ARRIVALS = T.StructType([T.StructField("arrived_at", T.TimestampType()), *DOWNLOAD_LOG.fields])
+
 TABLES = {
+    "download_arrivals": DOWNLOAD_ARRIVALS,
     "download_log": DOWNLOAD_LOG,
     "pull_snapshots": PULL_SNAPSHOTS,
     "star_snapshots": STAR_SNAPSHOTS,

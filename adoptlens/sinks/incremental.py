@@ -19,30 +19,32 @@ def _period(ts: str | Column, grain: str) -> Column:
     return utc_day(ts) if grain == "day" else utc_month(ts)
 
 
-def latest_instant(stored: DataFrame, ts: str, period: str | None = "period"):
-    """The largest ``ts`` of a stored table, or None when it is empty.
+def latest_instant(stored: DataFrame, ts: str, period: str | None = "period") -> int | None:
+    """The largest ``ts`` of a stored table in microseconds since 1970, or None when it is empty.
 
-    For a partitioned table the newest partition is found first from
-    partition values alone, and only that partition's files are read for the
-    exact instant.  The result is one value, so collecting it is bounded.
+    Whole microseconds name one instant whatever the time zone of the session or the
+    machine, which a date and time without a zone does not in the hour that clocks
+    repeat.  For a partitioned table the newest partition is found first from partition
+    values alone, and only that partition's files are read for the exact instant.
     """
     if period and period in stored.columns:
-        top = stored.agg(F.max(period).alias("p")).first()["p"]
+        top = stored.agg(F.max(F.unix_date(period)).alias("p")).first()["p"]
         if top is None:
             return None
-        return stored.filter(F.col(period) == F.lit(top)).agg(F.max(ts).alias("m")).first()["m"]
-    return stored.agg(F.max(ts).alias("m")).first()["m"]
+        stored = stored.filter(F.col(period) == F.date_from_unix_date(F.lit(top)))
+    return stored.agg(F.unix_micros(F.max(ts)).alias("m")).first()["m"]
 
 
 def append_new(warehouse, table: str, extract: DataFrame, ts: str = "timestamp",
-               grain: str = "month", period: str = "period"):
+               grain: str = "month", period: str = "period") -> int | None:
     """Create ``table`` from ``extract`` on the first run; later runs append
     only rows strictly newer than the table's latest ``ts``.
 
     The mark is one value shared by all rows, so rows at or before it (late
     or tied rows) are not loaded; ``full_refresh`` recovers them.  An empty
     existing table counts as a first load.  There is no key: identical rows
-    are all kept.  Returns the mark used (None on a first load).
+    are all kept.  Returns the mark used (see ``latest_instant``; None on a
+    first load).
     """
     staged = extract.withColumn(period, _period(ts, grain))
     if not warehouse.exists(table):
@@ -52,8 +54,8 @@ def append_new(warehouse, table: str, extract: DataFrame, ts: str = "timestamp",
     if mark is None:
         warehouse.replace(table, staged, partition_by=period)
         return None
-    m = F.lit(mark)
-    newer = newer_than(staged, ts, m).filter(F.col(period) >= _period(m, grain))
+    instant = F.timestamp_micros(F.lit(mark))
+    newer = newer_than(staged, ts, instant).filter(F.col(period) >= _period(instant, grain))
     warehouse.append(table, newer)
     return mark
 

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adoptlens.storage import remove_own, time_statistics
+
 
 class Warehouse:
     """Tables and views of one pipeline deployment.
@@ -24,6 +26,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = database
+        self._written: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     def name(self, table: str) -> str:
@@ -33,15 +36,24 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
+        """A table or view as its files are now, whoever added them."""
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.spark.table(self.name(table))
 
+    def stored(self, table: str) -> DataFrame:
+        """The rows of all files on storage for ``table``, whichever it points at."""
+        return (self.spark.read.schema(self.read(table).schema).option("recursiveFileLookup", True)
+                .parquet(f"{self.location}/{table}"))
+
     def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table's contents with ``df``.
 
         The rows are written to a new version folder first; only after the
         write has committed is the catalog entry pointed at it.  A failing
         query therefore leaves the previous version in place, and readers
-        never see a half-written table.
+        never see a half-written table.  A previous version that this object
+        wrote is removed then; ``df`` may be computed from it, but frames read
+        from the table before must not be used afterwards.
         """
         path = f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
         if partition_by:
@@ -52,8 +64,12 @@ class Warehouse:
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.save(path)
+        with time_statistics(self.spark):
+            writer.save(path)
         self._point(table, path, partition_by, df.schema)
+        if table in self._written:
+            remove_own(self.spark, self._written[table])
+        self._written[table] = path
 
     def register(self, table: str, path: str, partition_by: str | None = None) -> None:
         """Register existing Parquet files as ``table`` (files are not copied)."""
@@ -92,20 +108,34 @@ class Warehouse:
         """Create a table that later runs append to."""
         self.replace(table, df, partition_by)
 
+    def grow(self, table: str, path: str) -> None:
+        """Make ``table`` of the files at ``path`` and rows appended later.
+
+        The given files are neither copied nor written: appended rows go to a table of
+        their own, ``<table>_added``, and ``table`` is a view of both.
+        """
+        self.register(f"{table}_given", path)
+        self.create(f"{table}_added", self.read(f"{table}_given").limit(0))
+        self.publish_view(table, f"SELECT * FROM {{db}}.{table}_given "
+                                 f"UNION ALL SELECT * FROM {{db}}.{table}_added")
+
     def append(self, table: str, df: DataFrame) -> None:
-        """Append rows to an existing table, columns matched by name.
+        """Append rows to an existing table (see also ``grow``), columns matched by name.
 
         For a partitioned table the rows are rebalanced by the partition
         columns first, so an append writes files of a sensible size into the
         partitions it touches rather than one small file per task.
         """
+        if self.exists(f"{table}_added"):
+            table = f"{table}_added"
         cols = self.read(table).columns
         parts = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
                  if c.isPartition]
         out = df.select(*cols)
         if parts:
             out = out.hint("rebalance", *parts)
-        out.write.insertInto(self.name(table))
+        with time_statistics(self.spark):
+            out.write.insertInto(self.name(table))
 
     def publish_view(self, view: str, sql: str) -> None:
         """(Re)define ``view`` as ``sql``; ``{db}`` in the text names the

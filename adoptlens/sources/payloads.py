@@ -22,6 +22,20 @@ def stamp_run(responses: DataFrame, run_id: int, at_epoch: int | None = None) ->
                             run_instant(at_epoch).alias("fetched_at"), "*")
 
 
+def land_run(warehouse, table: str, responses: DataFrame, at_epoch: int | None = None) -> DataFrame:
+    """Append the responses of one loader run to ``table`` and return them as landed.
+
+    The run and its responses get ids above all those in the table, and the clock is
+    read once.  Bodies are stored unchecked: judging them is the ingestion's work.
+    """
+    used = warehouse.read(table).agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("run"),
+                                     F.coalesce(F.max("response_id"), F.lit(0)).alias("response")).first()
+    landed = stamp_run(responses, used["run"] + 1, at_epoch).withColumn(
+        "response_id", F.monotonically_increasing_id() + F.lit(used["response"] + 1))
+    warehouse.append(table, landed)
+    return warehouse.read(table).filter(F.col("run_id") == used["run"] + 1)
+
+
 def validate_payloads(payloads: DataFrame, field: str, value_col: str = "value") -> DataFrame:
     """Add the parsed counter ``value_col`` (NULL when invalid) and ``valid``."""
     return (payloads.withColumn(value_col, json_integer_field("body", field))

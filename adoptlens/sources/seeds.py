@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from adoptlens.storage import empty_files
+
 
 class SeedError(ValueError):
     """A seed file does not match its declared header or types."""
@@ -50,11 +52,13 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType, warehouse,
     """Load a seed into table ``name`` of ``warehouse``, replacing it.
 
     Every file's header must equal the declared column names exactly (case
-    included, in order).  The file is parsed into a new table version and
+    included, in order); an empty file has none.  The file is parsed into a new table version and
     the table is pointed at it only when parsing succeeded, so a malformed
     file replaces nothing.
     """
     expected = ",".join(schema.fieldNames())
+    for file in empty_files(spark, path):
+        raise SeedError(f"seed {file} is empty, expected header {expected!r}")
     bad = header_lines(spark, path).filter(F.col("header") != F.lit(expected)).first()
     if bad is not None:
         raise SeedError(f"seed {bad['file']} has header {bad['header']!r}, "

@@ -24,13 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, path: str, after_epoch: int | None = None,
-             day_col: str = "day", after=None) -> DataFrame:
+             day_col: str = "day", after_micros: int | None = None) -> DataFrame:
     """Read the download log, optionally keeping only rows after an instant.
 
-    The bound is ``after_epoch`` (epoch seconds) or ``after`` (a datetime as
-    Spark returns it, e.g. a stored high-water mark); with both, the later
-    one applies.  For a log stored partitioned by UTC day (see
-    ``plans.jobs.partition_log``), ``day >= day(bound)`` is added beside the
+    The bound is ``after_epoch`` (epoch seconds) or ``after_micros`` (epoch
+    microseconds, e.g. a stored high-water mark); with both, the later one
+    applies.  For a log stored partitioned by UTC day (see
+    ``plans.jobs.partition_log`` and ``sinks.log.DayLog``), ``day >= day(bound)`` is added beside the
     exact instant test, so whole day folders before the bound are never
     listed or opened; ``>=`` because the bound's own day can hold later
     rows.  For an unpartitioned log the instant test is pushed to the
@@ -45,8 +45,8 @@ def read_log(spark: SparkSession, path: str, after_epoch: int | None = None,
     bounds = []
     if after_epoch is not None:
         bounds.append(epoch_instant(after_epoch))
-    if after is not None:
-        bounds.append(F.lit(after).cast("timestamp"))
+    if after_micros is not None:
+        bounds.append(F.timestamp_micros(F.lit(after_micros)))
     if bounds:
         bound = bounds[0] if len(bounds) == 1 else F.greatest(*bounds)
         if partitioned:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,20 +52,47 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-supported store."""
-    try:
-        fs, hpath = _hadoop_fs(spark, path)
-        return bool(fs.exists(hpath))
-    except Exception:
-        return os.path.exists(path.removeprefix("file:"))
+    """Whether a file or folder exists; a store that cannot be reached raises."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files of zero bytes at ``path``, a file or a folder; readers skip them."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return [st.getPath().toString() for st in fs.listStatus(hpath)
+            if st.isFile() and st.getLen() == 0 and not st.getPath().getName().startswith(("_", "."))]
+
+
+def committed_writes(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders of ``path`` that hold a finished write, by name.
+
+    Spark marks a folder with ``_SUCCESS`` once all its files are in place, so a
+    write that was cut off does not count.
+    """
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    return sorted(st.getPath().getParent().getName() for st in fs.globStatus(done))
+
+
+@contextmanager
+def time_statistics(spark: SparkSession):
+    """Write timestamps as INT64 within this block, so files carry their smallest and
+    largest instant and time filters can skip parts of them."""
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
     try:
-        fs, hpath = _hadoop_fs(spark, path)
-        return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-    except Exception:
-        return os.path.isdir(path.removeprefix("file:"))
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -31,7 +31,7 @@ def _counts(spark, path, table_path, checkpoint, keys, schema, tracking, max_fil
     kept = drop_accounts(stream, "username", tracking.excluded_accounts)
     counts = (kept.groupBy(utc_day("message_time").alias("day"), *keys)
                   .agg(F.count(F.lit(1)).alias("messages")))
-    sink = UpsertSink(spark, table_path, ["day", *keys], "day", schema)
+    sink = UpsertSink(spark, table_path, ["day", *keys], schema)
     query = (counts.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)

@@ -28,7 +28,7 @@ def stream_daily_pull_max(spark: SparkSession, snapshots_path: str, table_path:
     stream = stream_table(spark, snapshots_path, schemas.PULL_SNAPSHOTS, max_files_per_trigger)
     daily = (stream.groupBy(utc_day("timestamp").alias("day"), "image")
                    .agg(F.max("pull_count").alias("total_pulls")))
-    sink = UpsertSink(spark, table_path, ["day", "image"], "day", DAILY_PULLS)
+    sink = UpsertSink(spark, table_path, ["day", "image"], DAILY_PULLS)
     query = (daily.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)

@@ -46,7 +46,7 @@ def stream_download_counts(spark: SparkSession, log_path: str, table_path: str,
 
     A streaming aggregation holds the counts in the fault-tolerant state
     store; each trigger emits the keys it changed (``update`` mode) and the
-    ``UpsertSink`` rewrites only the affected day partitions.  Late rows
+    ``UpsertSink`` stores just those.  Late rows
     update their own day; no day is closed early, so no watermark is used
     (the state is one row per day, package and version).
     """
@@ -54,7 +54,7 @@ def stream_download_counts(spark: SparkSession, log_path: str, table_path: str,
     counts = (tracked_downloads(stream, tracking)
               .groupBy(utc_day("timestamp").alias("day"), "project", "version")
               .agg(F.count(F.lit(1)).alias("num_downloads")))
-    sink = UpsertSink(spark, table_path, ["day", "project", "version"], "day", DAILY_COUNTS)
+    sink = UpsertSink(spark, table_path, ["day", "project", "version"], DAILY_COUNTS)
     query = (counts.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)

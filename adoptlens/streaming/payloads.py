@@ -1,25 +1,23 @@
 """Streaming landed loader responses into snapshot readings, run by run.
 
-Responses are validated as they arrive, in however many micro-batches, and
-kept in a landing table together with their verdict.  Runs are settled once
-the stream has caught up with every landed file: a loader lands all of a
-run's responses before the next start, so at that point every run seen is
-complete.  An accepted run's readings are appended to the snapshot table; a
-rejected run goes to the run table with its verdict, so nothing of it is
-ever emitted.  Settled run ids are remembered, so a run is settled once.
+Responses are validated as they arrive, in however many micro-batches, and kept
+with their verdict in a landing folder, without their bodies.  Nothing marks the end
+of a run, so each time the stream has caught up, every run is judged by all its
+responses landed so far: a late valid response adds its reading, a late invalid one
+withdraws those that the run gave.  The readings are therefore replaced as a whole,
+from the small validated rows, never appended; a settling that was cut off is simply
+done again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from adoptlens import schemas
-from adoptlens.sources.payloads import validate_payloads
+from adoptlens.sources.payloads import readings_of_accepted, validate_payloads, verdicts
 from adoptlens.sources.tables import stream_table
-from adoptlens.storage import path_exists, remove_own
+from adoptlens.storage import committed_writes
 from adoptlens.streaming.sinks import run_available
 
 LANDED = T.StructType([
@@ -31,15 +29,6 @@ LANDED = T.StructType([
     T.StructField("response_id", T.LongType()),
 ])
 
-RUNS = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("responses", T.LongType()),
-    T.StructField("invalid", T.LongType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("settled_batch", T.LongType()),
-])
-
 LANDED_BY_BATCH = T.StructType([*LANDED.fields, T.StructField("batch", T.LongType())])
 
 
@@ -49,8 +38,8 @@ class PayloadIngest:
     ``entity``/``field``/``out`` name the entity column, the JSON counter
     and the stored value column (``image``/``pull_count``/``pull_count`` for
     images, ``project``/``watchers``/``stars`` for repositories).  Readings
-    go to ``warehouse`` table ``snapshots``; the run verdicts to
-    ``<snapshots>_runs``.
+    are the rows that ``warehouse`` adds to its ``snapshots`` table, which must
+    have been made with ``grow``; the run verdicts go to ``<snapshots>_runs``.
     """
 
     def __init__(self, spark: SparkSession, warehouse, snapshots: str, folder: str,
@@ -68,53 +57,17 @@ class PayloadIngest:
           .write.mode("overwrite").parquet(f"{self.landed}/batch={batch_id}"))
 
     def _landed(self) -> DataFrame:
-        return self.spark.read.schema(LANDED_BY_BATCH).parquet(self.landed)
+        folders = [f"{self.landed}/{name}" for name in committed_writes(self.spark, self.landed)]
+        if not folders:
+            return self.spark.createDataFrame([], LANDED_BY_BATCH)
+        return self.spark.read.schema(LANDED_BY_BATCH).option("basePath", self.landed).parquet(*folders)
 
     def settle(self) -> None:
-        """Decide every landed run not decided yet.
-
-        Every settle happens once the stream has caught up, so all runs in
-        batches up to the last settled batch are decided; only batch folders
-        after it are read (partition pruning), which keeps each settle
-        proportional to what landed since the previous one.
-        """
-        if not path_exists(self.spark, self.landed):
-            return
+        """Judge every run by all its landed responses and publish the readings."""
         landed = self._landed()
-        done = None
-        if self.wh.exists(self.runs):
-            done = self.wh.read(self.runs).agg(F.max("settled_batch").alias("b")).first()["b"]
-        if done is not None:
-            landed = landed.filter(F.col("batch") > F.lit(done))
-        top = landed.agg(F.max("batch").alias("b")).first()["b"]
-        if top is None:
-            return
-        runs = landed.groupBy("run_id").agg(
-            F.max("fetched_at").alias("fetched_at"),
-            F.count(F.lit(1)).alias("responses"),
-            F.count(F.when(~F.col("valid"), 1)).alias("invalid"))
-        if self.wh.exists(self.runs):
-            runs = runs.join(self.wh.read(self.runs).select("run_id"), "run_id", "left_anti")
-        decided = (runs.withColumn("accepted", F.col("invalid") == 0)
-                       .withColumn("settled_batch", F.lit(top).cast("bigint"))
-                       .select(*RUNS.fieldNames()))
-        stage = f"{self.folder}/settling/{uuid.uuid4().hex}"
-        decided.write.mode("overwrite").parquet(stage)
-        decided = self.spark.read.schema(RUNS).parquet(stage)
-        accepted = decided.filter("accepted").select("run_id")
-        readings = (landed.join(accepted, "run_id", "left_semi")
-                          .select(F.col("fetched_at").alias("timestamp"),
-                                  F.col("entity").alias(self.entity),
-                                  F.col("value").alias(self.out)))
-        # Readings first, verdicts second: if a failure falls between the two,
-        # the run is settled again and its readings appended twice, which
-        # the daily maxima absorb; the reverse order could lose them.
-        self.wh.append(self.snapshots, readings)
-        if self.wh.exists(self.runs):
-            self.wh.append(self.runs, decided)
-        else:
-            self.wh.create(self.runs, decided)
-        remove_own(self.spark, stage)
+        self.wh.replace(self.runs, verdicts(landed))
+        readings = readings_of_accepted(landed.withColumnRenamed("entity", self.entity), self.entity, self.out)
+        self.wh.replace(f"{self.snapshots}_added", readings)
 
     def run(self, payloads_path: str, checkpoint: str,
             max_files_per_trigger: int | None = None) -> None:
@@ -127,13 +80,8 @@ class PayloadIngest:
         self.settle()
 
     def accepted_readings(self) -> DataFrame:
-        """Readings of every accepted run settled so far."""
-        landed = self._landed()
-        ok = self.wh.read(self.runs).filter("accepted").select("run_id")
-        return (landed.join(ok, "run_id", "left_semi")
-                      .select(F.col("fetched_at").alias("timestamp"),
-                              F.col("entity").alias(self.entity),
-                              F.col("value").alias(self.out)))
+        """Readings of the runs accepted so far."""
+        return self.wh.read(f"{self.snapshots}_added")
 
     def rejected_runs(self) -> DataFrame:
         return self.wh.read(self.runs).filter(~F.col("accepted"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from adoptlens.storage import path_exists, remove_own
+from adoptlens.storage import committed_writes
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -23,59 +24,46 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 class UpsertSink:
     """Keeps a keyed aggregate table current from an ``update``-mode stream.
 
-    Each micro-batch carries the new values of the keys it changed.  The
-    table is partitioned by the calendar month of ``day_col``; only the
-    months the batch touches are rewritten: their stored rows, minus the
-    changed keys, plus the changed rows, replace those partitions through
-    dynamic partition overwrite.  A late row costs one month's rewrite, not
-    the whole table, and month folders keep daily aggregates in few files.
-    The merged rows are staged under the batch id before the overwrite, so
-    a batch replayed after a failure yields the same partitions again.
+    Each micro-batch carries the new values of the keys it changed and is
+    written once, to a folder of its own; the table is the latest value of
+    every key.  Stored rows are never rewritten, so a batch that was cut off
+    changes nothing and a replayed batch replaces itself.  Every
+    ``merge_every`` batches the latest values are also written together, and
+    readers start from there.
     """
 
-    PERIOD = "period"
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 day_col: str, schema):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType,
+                 merge_every: int = 20):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.day_col = day_col
         self.schema = schema
-        self.stored_schema = T.StructType([*schema.fields,
-                                           T.StructField(self.PERIOD, T.DateType())])
-        self.table_path = f"{self.path}/table"
+        self.merge_every = merge_every
 
-    def _stored(self) -> DataFrame:
-        # Only a table that was never written reads as empty; any other read
-        # failure propagates, so stored counts are never silently replaced.
-        if not path_exists(self.spark, self.table_path):
-            return self.spark.createDataFrame([], self.stored_schema)
-        return self.spark.read.schema(self.stored_schema).parquet(self.table_path)
+    def _folders(self, kind: str) -> dict[int, str]:
+        """Finished writes of a kind by the batch they belong to."""
+        names = committed_writes(self.spark, f"{self.path}/{kind}")
+        return {int(name.split("=")[1]): f"{self.path}/{kind}/{name}" for name in names}
 
     def read(self) -> DataFrame:
         """The current table, in the aggregate's own columns."""
-        return self._stored().select(*self.schema.fieldNames())
+        merged, changes = self._folders("merged"), self._folders("changes")
+        start = max(merged, default=-1)
+        parts = [self.spark.read.schema(self.schema).parquet(merged[start]).withColumn("batch", F.lit(start))] if merged else []
+        later = [folder for batch, folder in changes.items() if batch > start]
+        if later:
+            schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+            parts.append(self.spark.read.schema(schema).option("basePath", f"{self.path}/changes").parquet(*later))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        columns = self.schema.fieldNames()
+        values = [c for c in columns if c not in self.keys]
+        return (reduce(DataFrame.unionByName, parts).groupBy(*self.keys)
+                .agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+                .select(*self.keys, "latest.*").select(*columns))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from adoptlens.operators.joins import join_keys
-        changed = (batch.select(*self.schema.fieldNames())
-                        .withColumn(self.PERIOD, F.trunc(self.day_col, "month")))
-        # The touched months: at most one value per calendar month.
-        months = [r[0] for r in changed.select(self.PERIOD).distinct().collect()]
-        if not months:
-            return
-        period = F.col(self.PERIOD)
-        touched = period.isin([m for m in months if m is not None])
-        if any(m is None for m in months):
-            touched = touched | period.isNull()
-        existing = self._stored().filter(touched)
-        merged = join_keys(existing, changed, self.keys, how="left_anti").unionByName(changed)
-        stage = f"{self.path}/staging/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(self.stored_schema).parquet(stage)
-        (staged.hint("rebalance", self.PERIOD)
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(self.PERIOD).parquet(self.table_path))
-        # The staged rows are in the table now; the folder was made above.
-        remove_own(self.spark, stage)
+        columns = self.schema.fieldNames()
+        batch.select(*columns).write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
+        if batch_id % self.merge_every == self.merge_every - 1 and batch_id not in self._folders("merged"):
+            self.read().write.mode("overwrite").parquet(f"{self.path}/merged/batch={batch_id}")

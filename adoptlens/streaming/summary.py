@@ -69,7 +69,9 @@ def stream_daily_summary(spark: SparkSession, paths: dict, star_history: DataFra
               .agg(F.count(F.lit(1)).alias("rows"), F.max("value").alias("top")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # each signal is read from it
         warehouse.replace("daily_summary", summary_from_levels(batch, star_history, chat_history))
+        batch.unpersist()
 
     query = (levels.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

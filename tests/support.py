@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = ("download_log", "pull_snapshots", "star_snapshots", "star_history",
-                 "chat_messages", "chat_history", "pull_payloads", "star_payloads")
+                 "chat_messages", "chat_history", "pull_payloads", "star_payloads", "download_arrivals")
 
 
 @functools.lru_cache(maxsize=None)

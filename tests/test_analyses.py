@@ -82,23 +82,14 @@ def test_anomaly_days_match_brute_force(spark):
     assert ("downloads", START + dt.timedelta(days=40)) in got
 
 
-@pytest.mark.parametrize("threshold", ["1000", "5"])
-def test_top_k_equals_a_full_ranking(spark, threshold):
-    """Both plans (window group limit, and salted buckets when k is above
-    the limit threshold) give the exact top k."""
+def test_top_k_equals_a_full_ranking(spark):
     rng = random.Random(5)
     rows = [(f"d{rng.randint(0, 2)}", f"user{rng.randint(0, 300)}", rng.randint(1, 20))
             for _ in range(2000)]
     df = spark.createDataFrame(rows, "domain string, username string, messages bigint")
     counts = df.groupBy("domain", "username").agg(F.sum("messages").alias("messages"))
-    before = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")
-    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
-    try:
-        got = sorted((r["domain"], r["rank"], r["username"], r["messages"]) for r in top_k_per_group(
-            counts, ["domain"], [F.col("messages").desc(), F.col("username")], 10,
-            salt_col="username", buckets=16).collect())
-    finally:
-        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", before)
+    got = sorted((r["domain"], r["rank"], r["username"], r["messages"]) for r in top_k_per_group(
+        counts, ["domain"], [F.col("messages").desc(), F.col("username")], 10).collect())
     pdf = counts.toPandas().sort_values(["domain", "messages", "username"],
                                         ascending=[True, False, True])
     want = []
@@ -140,3 +131,48 @@ def test_forecast_beats_recent_mean_on_held_out_weeks(spark, sf01):
         F.count(F.lit(1)).alias("n")).first()
     assert err["n"] == 56
     assert err["model"] < err["naive"]
+
+
+def test_forecast_of_young_and_stopped_packages(spark):
+    import datetime as dt
+    start = dt.date(2021, 1, 1)
+    rows = [(start + dt.timedelta(days=d), "old", 50) for d in range(100)]
+    rows += [(start + dt.timedelta(days=d), "young", 100) for d in range(86, 100)]
+    rows += [(start + dt.timedelta(days=d), "stopped", 80) for d in range(30)]
+    out = forecast_daily(spark.createDataFrame(rows, "day date, project string, downloads long"), horizon=14).collect()
+    assert {r.day for r in out} == {start + dt.timedelta(days=d) for d in range(100, 114)}
+    level = {"old": 50, "young": 100, "stopped": 0}
+    assert all(abs(r.forecast_downloads - level[r.project]) < 1e-6 for r in out)
+
+
+def test_an_outage_that_goes_on_has_zero_days(spark):
+    import datetime as dt
+    from adoptlens.operators.series import last_complete_day, zero_filled
+    day = dt.date(1970, 1, 5)
+    daily = spark.createDataFrame([(day, "a", 3), (dt.date(1970, 1, 9), "b", 1)], "day date, entity string, value long")
+    got = zero_filled(daily, ["entity"], "day", "value", until=7)
+    assert sorted((r.entity, r.day.day, r.value) for r in got.collect()) == [
+        ("a", 5, 3), ("a", 6, 0), ("a", 7, 0), ("a", 8, 0)]
+    for hour, last in ((22, 0), (23, 1)):
+        times = spark.createDataFrame([(86400 + hour * 3600,)], "s long").selectExpr("timestamp_seconds(s) t")
+        assert last_complete_day(times, "t") == last
+
+
+def test_weekday_profile_matches_a_plain_count(spark, odd):
+    import datetime as dt
+    from collections import Counter, defaultdict
+    from adoptlens.plans import jobs
+    from adoptlens.sources.tables import read_table
+    days = defaultdict(Counter)
+    for r in read_table(spark, odd, "chat_messages").selectExpr(
+            "domain", "username", "date_from_unix_date(cast(floor(unix_seconds(message_time) / 86400) as int)) day").collect():
+        if r.day and r.username is not None and r.username not in ("github", "github2"):
+            days[r.domain][r.day] += 1
+    want = set()
+    for domain, counts in days.items():
+        monday = min(counts) + dt.timedelta(days=-min(counts).weekday() % 7)
+        weeks = (max(counts) + dt.timedelta(days=1) - monday).days // 7
+        for weekday in range(7 * (weeks > 0)):
+            n = sum(counts[monday + dt.timedelta(days=7 * w + weekday)] for w in range(weeks))
+            want.add((domain, weekday + 1, weeks, n, n / weeks))
+    assert {tuple(r) for r in jobs.workspace_weekday_profile(spark, odd).collect()} == want

@@ -10,7 +10,7 @@ def test_lists_jobs(capsys):
     listed = capsys.readouterr().out.split()
     assert listed == job_names()
     assert "daily_summary" in listed and "stream_downloads" in listed
-    assert "new_warehouse" not in listed and "log_store" not in listed
+    assert "new_warehouse" not in listed
     assert "bootstrap_warehouse" not in listed
 
 

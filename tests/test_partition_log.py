@@ -35,7 +35,7 @@ def test_day_ranges_read_back_exactly(spark, odd, rebalance):
 def test_bounded_read_of_the_partitioned_log_equals_the_raw_filter(spark, odd):
     target = fresh_dir(spark, "by_day")
     jobs.partition_log(spark, table_path(odd, "download_log"), target)
-    bound = dt.datetime(2021, 6, 1, 12, 30, 0)
-    got = read_log(spark, target, after_epoch=1549497600, after=bound)
-    want = read_log(spark, table_path(odd, "download_log"), after_epoch=1549497600, after=bound)
+    bound = 1622550600_000000  # 2021-06-01 12:30 UTC
+    got = read_log(spark, target, after_epoch=1549497600, after_micros=bound)
+    want = read_log(spark, table_path(odd, "download_log"), after_epoch=1549497600, after_micros=bound)
     assert bag(got) == bag(want) and len(bag(want)) > 0

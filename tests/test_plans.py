@@ -1,5 +1,5 @@
 """Physical plans: filters reach the scan, unused columns are not read,
-day folders before the floor are skipped, and no Python runs per row."""
+day folders before a bound are skipped, and no Python runs per row."""
 
 import contextlib
 import io
@@ -17,10 +17,8 @@ def plan(df, mode: str = "formatted") -> str:
     return buf.getvalue()
 
 
-def test_tracked_extract_pushes_filters_and_prunes_day_folders(spark, tiny):
-    text = plan(jobs.pypi_downloads(spark, tiny))
-    assert ">= 2019-02-07)]" in text.split("PartitionFilters:")[1].splitlines()[0]
-    pushed = text.split("PushedFilters:")[1].splitlines()[0]
+def test_tracked_extract_pushes_its_filters_into_the_scan(spark, tiny):
+    pushed = plan(jobs.pypi_downloads(spark, tiny)).split("PushedFilters:")[1].splitlines()[0]
     assert "In(file.project, [vellumtrace-airflow,vellumtrace-python])" in pushed
     assert "GreaterThan(timestamp,2019-02-07 00:00:00.0)" in pushed
 
@@ -68,10 +66,11 @@ def test_no_python_evaluation_in_plan(spark, tiny, name):
 
 
 def test_incremental_bound_prunes_day_folders_before_the_mark(spark, tiny):
-    import datetime as dt
-    from adoptlens.sources.tables import read_log
-    store = jobs.log_store(spark, tiny)
-    mark = dt.datetime(2021, 12, 30, 10, 0, 0)
-    text = plan(read_log(spark, store, after_epoch=1549497600, after=mark))
+    from adoptlens.sources.tables import read_log, table_path
+    from adoptlens.storage import fresh_dir
+    store = fresh_dir(spark, "log_by_day")
+    jobs.partition_log(spark, table_path(tiny, "download_log"), store)
+    mark = 1640858400_000000  # 2021-12-30 10:00 UTC
+    text = plan(read_log(spark, store, after_epoch=1549497600, after_micros=mark))
     assert ">= 2021-12-30)]" in text.split("PartitionFilters:")[1].splitlines()[0]
     assert "GreaterThan(timestamp,2021-12-30 10:00:00.0)" in text

@@ -41,6 +41,7 @@ def test_empty_fields_load_as_null(spark, wh):
 
 
 @pytest.mark.parametrize("text", [
+    "",                                                   # no header at all
     "day,messages,domain\n2021-04-02,0,vellumtrace",      # reordered header
     "day,workspace,messages\n2021-04-02,vellumtrace,0",   # renamed column
     "Day,domain,messages\n2021-04-02,vellumtrace,0",      # other case

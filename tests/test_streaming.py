@@ -73,7 +73,8 @@ def test_payload_runs_split_across_batches(spark, tiny):
     tagged = payloads.join(group.select("run_id", "_g"), "run_id")
     os.makedirs(f"{base}/landing")
     wh = Warehouse(spark, f"{base}/wh", unique_name("pay"))
-    wh.create("pull_snapshots", read_table(spark, tiny, "pull_snapshots").limit(0))
+    read_table(spark, tiny, "pull_snapshots").limit(0).write.parquet(f"{base}/given")
+    wh.grow("pull_snapshots", f"{base}/given")
     ingest = PayloadIngest(spark, wh, "pull_snapshots", f"{base}/state")
     for g in (1, 2, 3):
         for half in (0, 1):
