@@ -287,8 +287,8 @@ def sampled_monthly_downloads(spark, data_dir, fraction: float = 0.05, seed: int
 def forecast_daily_downloads(spark, data_dir):
     """Each tracked package's daily downloads forecast for the four weeks after the
     log's last complete day."""
-    extract = _extract(spark, data_dir)
-    return forecast.forecast_daily(downloads.daily_by_project(extract), until=last_complete_day(extract, "timestamp"))
+    return forecast.forecast_daily(downloads.daily_by_project(_extract(spark, data_dir)),
+                                   until=last_complete_day(_raw_log(spark, data_dir), "timestamp"))
 
 
 def download_anomaly_days(spark, data_dir):
@@ -306,9 +306,9 @@ def download_anomaly_days(spark, data_dir):
         return df.select(F.lit(signal).alias("signal"), F.col(entity).cast("string").alias("entity"),
                          "day", F.col("value").cast("double").alias("value"))
 
-    extract, messages = _extract(spark, data_dir), _t(spark, data_dir, "chat_messages")
-    dl = zero_filled(downloads.daily_by_project(extract).withColumnRenamed("downloads", "value"),
-                     ["project"], "day", "value", last_complete_day(extract, "timestamp"))
+    messages = _t(spark, data_dir, "chat_messages")
+    dl = zero_filled(downloads.daily_by_project(_extract(spark, data_dir)).withColumnRenamed("downloads", "value"),
+                     ["project"], "day", "value", last_complete_day(_raw_log(spark, data_dir), "timestamp"))
     msgs = zero_filled(chat.daily_live(messages).withColumnRenamed("messages", "value"),
                        ["domain"], "day", "value", last_complete_day(messages, "message_time"))
     change = counters.daily_change(counters.daily_pulls(_t(spark, data_dir, "pull_snapshots")),
