@@ -83,7 +83,6 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
             return
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         columns = ""
         if schema is not None:
             # Declared columns, so an empty version still has its schema.
@@ -92,10 +91,15 @@ class Warehouse:
                 cols.append(schema[partition_by])
             columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols) + ")"
         parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by and schema is not None else ""
-        self.spark.sql(f"CREATE TABLE {self.name(table)} {columns} USING parquet{parts} "
-                       f"LOCATION '{path}'")
+        # The new entry is made ready under another name, so that the table is away
+        # only between two catalog updates and not while its partitions are listed.
+        ready = self.name(f"{table}_next")
+        self.spark.sql(f"DROP TABLE IF EXISTS {ready}")
+        self.spark.sql(f"CREATE TABLE {ready} {columns} USING parquet{parts} LOCATION '{path}'")
         if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {ready} RECOVER PARTITIONS")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"ALTER TABLE {ready} RENAME TO {self.name(table)}")
 
     def _unpartitioned_with(self, table: str, schema) -> bool:
         cols = self.spark.catalog.listColumns(f"{self.database}.{table}")
