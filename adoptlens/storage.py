@@ -9,7 +9,6 @@ session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from contextlib import contextmanager
