@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,35 +25,39 @@ FILLINGS, NODES = 400, 3000
 RANKED = 20_000
 
 
+def _completions(counts: np.ndarray, stock: np.ndarray, room: int, top: int,
+                 chosen: tuple[int, ...] = ()) -> Iterator[tuple[int, tuple[int, ...]]]:
+    """Ways to fill ``room`` from lengths up to ``top`` until none fits, as ``(waste, lengths)``.
+
+    Long documents come first, and as many of a length as fit are taken at once.
+    """
+    fits = stock[:np.searchsorted(stock, min(room, top), "right")][::-1][:12].tolist()
+    if not fits or fits[0] == room:
+        yield (0, (*chosen, room)) if fits else (room, chosen)
+        return
+    for length in fits:
+        most = min(int(counts[length]), room // length)
+        # Fewer than fit leave room for shorter ones only.
+        for times in range(most, 0 if length > stock[0] else most - 1, -1):
+            yield from _completions(counts, stock, room - times * length, length - 1, chosen + (length,) * times)
+
+
 def fillings(counts: np.ndarray, room: int, most: int = FILLINGS) -> list[tuple[int, tuple[int, ...]]]:
     """Undominated ways to fill ``room`` from the lengths in stock, as ``(waste, lengths)``.
 
     A filling is dominated when another length in stock still fits beside it or in
     the place of a shorter one; whatever can be done after it can be done after the
     larger one.  The search takes long documents first and ends at a filling
-    without waste, or after ``most`` steps, then with the best ones found.
+    without waste, or after ``most`` complete fillings, then with the best ones found.
     """
     found: dict[tuple[int, ...], int] = {}
     stock = np.flatnonzero(counts[:room + 1])
-    stack: list[tuple[int, tuple[int, ...], int]] = [(room, (), room)]
-    steps = 0
-    while stack and steps < most:
-        steps += 1
-        left, chosen, top = stack.pop()
-        fits = stock[:np.searchsorted(stock, min(left, top), "right")]
-        used = Counter(chosen)
-        fits = [int(x) for x in fits[::-1][:12] if counts[x] > used[int(x)]]
-        if left <= top and left and counts[left] > used[left]:
-            return [(0, (*chosen, left))]
-        if not fits:
-            larger = any(((stock > x) & (stock <= x + left)).any() for x in used)
-            if not larger or not found:
-                found[chosen] = left
-            if left == 0:
-                break
-            continue
-        stack += [(left - x, (*chosen, x), x) for x in reversed(fits)]
-    return sorted((waste, chosen) for chosen, waste in found.items())[:3] or [(room, ())]
+    for waste, chosen in islice(_completions(counts, stock, room, room), most):
+        if waste == 0:
+            return [(0, chosen)]
+        if not found or not any(((stock > x) & (stock <= x + waste)).any() for x in set(chosen)):
+            found[chosen] = waste
+    return sorted((waste, chosen) for chosen, waste in found.items())[:3]
 
 
 def bin_completion(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:

@@ -80,6 +80,17 @@ def test_search_finds_the_optimum_that_best_fit_misses():
     assert sum(times for times, _ in bin_completion(dict(Counter(lengths)), 10)) == 3
 
 
+@pytest.mark.parametrize("counts", [{1: 1_000_000}, {1: 3_000, 2: 3_000}, {2: 5_000, 1: 1}, {600: 10, 1: 9_000, 2: 40}])
+def test_very_short_documents_fill_whole_sequences(counts):
+    plan = bin_completion(counts, 1024)
+    placed = Counter()
+    for times, filling in plan:
+        assert sum(filling) <= 1024
+        placed.update({length: times * n for length, n in Counter(filling).items()})
+    assert placed == counts
+    assert sum(times for times, _ in plan) == -(-sum(n * k for n, k in counts.items()) // 1024)
+
+
 def test_pieces_and_sequences_give_back_the_documents(spark, definition):
     rng = random.Random(1)
     texts = [None, "", *(" ".join(rng.choices(["some", "words", "here"], k=rng.choice([1, 50, 700, 3_000])))
