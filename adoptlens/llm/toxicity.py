@@ -36,7 +36,9 @@ REMEMBERED = 400_000
 
 _PREFIXES = (3, 4, 5, 6)
 _EDGES = "\"'`.,;:?!*%&#$|()[]{}<>«»„“”…-_~=/\\"
-_STRETCHED = re.compile(r"(.)\1\1|aa|ii|uu")
+#: Marks around a word that stand for no letter.
+_MARKS = "".join(x for x in _EDGES if x not in LOOKALIKES)
+_DOUBLED = re.compile(r"(.)\1")
 _SPACED = re.compile(r"(?<!\S)[^\s.,;:](?:[ _.\-*]{1,2}[^\s.,;:]){2,}(?![^\s.,;:!?])")
 
 
@@ -113,12 +115,18 @@ def restore(written: str, model: np.ndarray) -> str:
 
 
 def forms(word: str, model: np.ndarray) -> list[str]:
-    """What a lower-case word may say: itself without marks around it, and restored if it looks disguised."""
-    core = word.strip(_EDGES)
-    if core.isalpha() and not _STRETCHED.search(core):
-        return [core]
-    plain = [part for part in re.split(r"[\W\d_]+", core) if part]
-    return plain + restore(word.strip(".,;:?\"'"), model).split() if plain else plain
+    """What a lower-case word may say: itself without marks around it, and restored if it may be disguised.
+
+    Look-alikes, at its ends too, and doubled letters may disguise a word; numbers stay numbers.
+    """
+    shown = word.strip(_MARKS)
+    if shown.isalpha() and not _DOUBLED.search(shown):
+        return [shown]
+    plain = [part for part in re.split(r"[\W\d_]+", shown) if part]
+    if plain:
+        return plain + restore(shown, model).split()
+    # Marks alone may each stand for a letter.
+    return ["".join(LOOKALIKES[x][0] for x in shown)] if LOOKALIKES.keys() >= set(shown) and not shown.isdigit() else []
 
 
 def features(word: str) -> Iterable[int]:

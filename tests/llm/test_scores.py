@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoptlens.llm.quality import FEATURES, fit_additive, measures, quality_scores
-from adoptlens.llm.toxicity import character_model, restore, toxicity_scores
+from adoptlens.llm.toxicity import character_model, forms, restore, toxicity_scores
 
 
 @pytest.mark.parametrize("scores, label, least", [(quality_scores, "quality", 0.98), (toxicity_scores, "toxic", 0.95)])
@@ -64,3 +64,13 @@ def test_disguised_words_are_restored(spark):
     for written, meant in {"1d1ot": "idiot", "s t u p i d": "stupid", "l00ser": "loser", "st.up.id": "stupid",
                            "stuuuupid": "stupid", "w0rld": "world"}.items():
         assert restore(written, model) == meant
+
+
+def test_words_disguised_at_an_end_or_by_a_doubled_letter_are_restored(spark):
+    model = character_model(spark.createDataFrame(
+        [("you stupid loser, what an ass and idiot you are in the world",)] * 50, "text string"))
+    for written, meant in {"$tupid": "stupid", "a$$": "ass", "@$$": "ass", "!diot": "idiot", "iddiot": "idiot",
+                           "stuppid,": "stupid", "(idiot)": "idiot", "idiot!": "idiot"}.items():
+        assert meant in forms(written, model), written
+    assert forms("world.", model) == ["world"] and forms("1998", model) == []
+    assert "letter" in forms("letter", model)
