@@ -48,14 +48,27 @@ def _majorities(sums: np.ndarray, size: int, stride: int) -> np.ndarray:
     return np.packbits(counts > size // 2, axis=1).view(np.uint64).ravel()
 
 
-def window_size(item_words: int) -> int:
-    """The window for an item: the longest of a fixed row of lengths within four fifths of it."""
+def _longest_window(most: float) -> int:
+    """The longest of a fixed row of window lengths within ``most`` words."""
     size = 4
-    while (longer := size + size // 4) <= min(item_words * 4 // 5, 50_000):
+    while (longer := size + size // 4) <= min(most, 50_000):
         size = longer
     return size
 
 
+def window_sizes(item_words: int, words: int, least: float) -> set[int]:
+    """The windows for an item: one of up to four fifths of it, and one that changes leave whole.
+
+    Each changed place takes at least ``words - 1`` shingles from the item and adds as
+    many, so a similarity of ``least`` limits the number of places.  The longest run of
+    words between them then holds a whole window, wherever the windows begin.
+    """
+    shingles = item_words - words + 1
+    changes = int(shingles * (1 - least) / (1 + least) / max(words - 1, 1))
+    unchanged = -int(-least * shingles // (changes + 1)) + words - 1
+    return {_longest_window(item_words * 4 // 5), _longest_window(unchanged * 4 // 5)}
+
+
 class _Windows:
     """The fingerprints of all items that share a window size, with a table for each block."""
 
@@ -108,7 +121,8 @@ class ItemIndex:
         groups = defaultdict(list)
         for number, h in enumerate(hashes):
             if len(h) >= words:
-                groups[window_size(len(h))].append((number, h))
+                for size in window_sizes(len(h), words, least):
+                    groups[size].append((number, h))
         self.groups = [_Windows(size, items) for size, items in groups.items()]
         self.longest = int(self.lengths.max(initial=0))
 

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adoptlens.llm.contamination import benchmark_leaks, without_leaks
+from adoptlens.llm.contamination import ItemIndex, benchmark_leaks, without_leaks
+from adoptlens.llm.shingles import word_hashes
 from adoptlens.llm.repeated_passages import without_repeats
 
 RNG = random.Random(7)
@@ -54,6 +57,20 @@ def test_leak_in_a_very_long_document(spark, items):
     assert [(r.item_id, r.first_word, r.n_words) for r in got] == [(3, 90_000, 40)]
 
 
+@pytest.mark.parametrize("size", [55, 100, 200, 500, 1000])
+def test_items_with_a_replaced_phrase_are_found(size):
+    rng = random.Random(size)
+    texts = [[f"w{rng.randrange(10**9)}" for _ in range(size)] for _ in range(40)]
+    index = ItemIndex(pa.array(range(40)), [" ".join(t) for t in texts], 5, 0.8)
+    replaced = (size - 4) // 9 - 4  # the most that leaves a similarity of 0.8
+    for number, words in enumerate(texts):
+        at = size // 2 - replaced // 2 + rng.randint(-size // 20, size // 20)
+        words = [*words[:at], *(f"new{i}" for i in range(replaced)), *words[at + replaced:]]
+        before = [f"b{i}" for i in range(rng.randrange(200))]
+        found = word_hashes(" ".join([*before, *words, "after", "it"]).encode())
+        assert list(index.hits(found, np.array([len(found)]))) == [(0, number)]
+
+
 def test_empty_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     assert benchmark_leaks(docs, spark.createDataFrame([], "item_id int, text string")).count() == 0
