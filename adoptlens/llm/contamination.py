@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from adoptlens.llm.shingles import shingle_hashes, word_hashes
+from adoptlens.llm.staging import staged
 
 #: Bits that two fingerprints may differ in.  Fingerprints are cut into four blocks of
 #: 16 bits; of two within this radius, one block differs in at most one bit.
@@ -107,8 +109,9 @@ def _block(prints: np.ndarray, block: int) -> np.ndarray:
 class ItemIndex:
     """Benchmark items, ready to be looked for in runs of words.
 
-    A shingle weighs 1 divided by the number of items it occurs in, so wording that
-    many items share says little about any of them.
+    A shingle weighs 1 divided by the number of different items it occurs in, so wording
+    that many items share says little about any of them.  What a passage has besides an
+    item's shingles weighs as much as these do on average.
     """
 
     def __init__(self, ids: pa.Array, texts: Iterable[str | None], words: int, least: float):
@@ -116,8 +119,7 @@ class ItemIndex:
         hashes = [word_hashes((text or "").encode()) for text in texts]
         self.lengths = np.array([len(h) for h in hashes], np.int64)
         self.shingles = [np.unique(shingle_hashes(h, words)) for h in hashes]
-        self.known, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]), return_counts=True)
-        self.weights = 1 / counts
+        self.weights = [np.ones(len(s)) for s in self.shingles]
         groups = defaultdict(list)
         for number, h in enumerate(hashes):
             if len(h) >= words:
@@ -126,13 +128,20 @@ class ItemIndex:
         self.groups = [_Windows(size, items) for size, items in groups.items()]
         self.longest = int(self.lengths.max(initial=0))
 
-    def _weight(self, shingles: np.ndarray) -> float:
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return float(np.where(self.known[at] == shingles, self.weights[at], 1.0).sum())
+    def weigh(self, shared: np.ndarray, counts: np.ndarray) -> None:
+        """Take in how many items hold each of the ``shared`` shingles (ascending); others are in one only."""
+        for own, weights in zip(self.shingles, self.weights):
+            at = np.searchsorted(shared, own)
+            found = at < len(shared)
+            found[found] = shared[at[found]] == own[found]
+            weights[found] = 1 / counts[at[found]]
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
-        own, other = self.shingles[item], np.unique(shingle_hashes(window, self.words))
-        return self._weight(np.intersect1d(own, other)) / self._weight(np.union1d(own, other))
+        own, weights = self.shingles[item], self.weights[item]
+        other = np.unique(shingle_hashes(window, self.words))
+        common = np.isin(own, other, assume_unique=True)
+        total = weights.sum()
+        return float(weights[common].sum() / (total + (len(other) - common.sum()) * total / len(own)))
 
     def hits(self, words: np.ndarray, ends: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """The best match of each document and item: similarity and first word.
@@ -185,6 +194,42 @@ def _search(index):
     return run
 
 
+def _item_shingles(words: int):
+    """The shingles of each item, beside a hash of all its words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text"):
+                hashes = word_hashes((text.as_py() or "").encode())
+                shingles = np.unique(shingle_hashes(hashes, words)).view(np.int64)
+                digest = int.from_bytes(blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), digest)), pa.array(shingles)],
+                                                 names=["item", "shingle"])
+
+    return run
+
+
+def _among(known):
+    """Rows whose shingle is one of ``known`` (ascending)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(np.isin(batch.column("shingle").to_numpy(), known.value)))
+
+    return run
+
+
+def _index(ids: pa.Array, texts: list[str], words: int, least: float, shared: DataFrame) -> ItemIndex:
+    """The index of a block of items, weighted by the ``shared`` shingles of the whole benchmark."""
+    index = ItemIndex(ids, texts, words, least)
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *index.shingles])).view(np.int64)
+    counts = shared.mapInArrow(_among(shared.sparkSession.sparkContext.broadcast(known)), shared.schema).toArrow()
+    shingles = counts.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    index.weigh(shingles[order], counts.column("count").to_numpy()[order])
+    return index
+
+
 def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
     ids, texts, words = [], [], 0
     for item, text in benchmark.toLocalIterator():
@@ -208,6 +253,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     that of all shingles in either; at least ``similarity``), ``first_word`` (words of
     the document before the passage) and ``n_words``.
 
+    Shingles are counted over all different items of the benchmark, so a similarity does
+    not depend on items listed twice nor on the blocks below.
+
     Every document is cut into overlapping windows sized after the items, and each
     window's SimHash is looked up among the items' fingerprints.  Tables over four
     blocks of bits find every fingerprint within ``RADIUS`` bits; what they find is
@@ -224,8 +272,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     schema = (T.StructType().add("id", rows.schema["id"].dataType).add("item", items.schema["item"].dataType)
               .add("similarity", "double").add("first_word", "long").add("n_words", "long"))
     kind = items.select("item").limit(0).toArrow().schema.field("item").type
+    shared = staged(items.select("text").mapInArrow(_item_shingles(words), "item long, shingle long").distinct()
+                    .groupBy("shingle").count().where("count > 1"), "shared-shingles")
     found = [rows.mapInArrow(_search(spark.sparkContext.broadcast(
-                 ItemIndex(pa.array(ids, kind), texts, words, similarity))), schema)
+                 _index(pa.array(ids, kind), texts, words, similarity, shared))), schema)
              for ids, texts in _item_blocks(items)]
     leaks = reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
     return leaks.withColumnsRenamed({"id": id_col, "item": item_col})

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from adoptlens.llm import contamination
 from adoptlens.llm.contamination import ItemIndex, benchmark_leaks, without_leaks
 from adoptlens.llm.shingles import word_hashes
 from adoptlens.llm.repeated_passages import without_repeats
@@ -71,6 +72,25 @@ def test_items_with_a_replaced_phrase_are_found(size):
         assert list(index.hits(found, np.array([len(found)]))) == [(0, number)]
 
 
+def test_similarity_depends_on_neither_repeated_items_nor_blocks(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [f"w{rng.randrange(10**9)}" for _ in range(55)]
+    changed = [*words[:27], "changed", *words[28:]]
+    shared = " ".join([*words[:12], *(f"other{i}" for i in range(30))])
+    docs = spark.createDataFrame([(1, " ".join(changed))], "doc_id long, text string")
+    once, twice = ([(k, " ".join(words)) for k in range(n)] for n in (1, 2))
+
+    def similarities(items):
+        return {r.item_id: r.similarity for r in
+                benchmark_leaks(docs, spark.createDataFrame(items, "item_id int, text string").coalesce(1)).collect()}
+
+    assert similarities(once) == {0: pytest.approx(46 / 56)}
+    assert similarities(twice) == {0: pytest.approx(46 / 56), 1: pytest.approx(46 / 56)}
+    whole = similarities([*once, (5, shared)])
+    monkeypatch.setattr(contamination, "ITEM_WORDS", 10)
+    assert similarities([*once, (5, shared)]) == whole != {}
+
+
 def test_empty_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     assert benchmark_leaks(docs, spark.createDataFrame([], "item_id int, text string")).count() == 0
