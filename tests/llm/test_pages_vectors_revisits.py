@@ -32,6 +32,18 @@ def test_best_container_and_its_siblings_without_article():
     assert Page(html).text() == "\n".join(f"Text {i}, with some words, and commas, to count.\nShort." for i in (1, 2))
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar">{}</div>', '<div class="sidebar">{}<div class="related"><p>More, to, read.</p></div></div>',
+    "<form action=x>{}</form>", '<div id="page-content" class="widget">{}<div id="comments"><p>Nice, thanks.</p></div></div>'])
+@pytest.mark.parametrize("tag, name", [("article", "legal"), ("div", "legal-history")])
+def test_names_do_not_lose_the_article(page, tag, name):
+    article = (f'<{tag}><h2 id="search">Search</h2><p>Text of the article, with words, and commas, to count.</p>'
+               f'<section id="related-work"><p class="{name}">Others, too, wrote about this, long ago.</p></section>'
+               f'<div class="ad"><p>Buy, now.</p></div></{tag}>')
+    assert Page(page.format(article)).text() == ("Search\nText of the article, with words, and commas, to count.\n"
+                                                 "Others, too, wrote about this, long ago.")
+
+
 @pytest.mark.parametrize("html, text", [("", ""), ("only text", "only text"), ("<p>cut off <b", "cut off"),
                                         ("<div>" * 3000 + "deep", "deep"), ("<script>x</script>", "")])
 def test_odd_pages(html, text):
