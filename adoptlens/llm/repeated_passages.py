@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from adoptlens.llm.shingles import located_words, run_hashes
+from adoptlens.llm.shingles import located_words, mix, run_hashes
 from adoptlens.llm.staging import staged
 
 _SPACES = re.compile(rb"\s*")
@@ -19,7 +19,9 @@ _ENDS = np.isin(np.arange(256), list(b".!?"))
 def units(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passages of a text: their hashes, and the bytes where each starts and ends.
 
-    Texts are cut at each line, each sentence and each capitalised word.  From every
+    Texts are cut at each line, each sentence and each capitalised word, and between
+    them where the words themselves tell (:func:`_fill`), so that every run of twice
+    ``least_words`` words holds a passage whatever surrounds it.  From every
     such place a passage takes in as many parts as make ``least_words`` words, and so
     does one up to every such place.  What surrounds a copied text therefore does not
     change the passages within it, and they cover it from its first to its last place.  Letter case of
@@ -34,6 +36,7 @@ def units(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     line = np.flatnonzero(codes == 10)
     opens = capital | (np.diff(np.searchsorted(line, starts), prepend=-1) > 0)
     opens[1:] |= _ENDS[codes[ends[:-1] - 1]]
+    _fill(opens, words, max(1, (least_words + 2) // 3 - 1))
     bounds = np.append(np.flatnonzero(opens), len(words))
     place = np.arange(len(bounds))
     # The shortest passage from each place on, and the shortest one up to each place.
@@ -45,6 +48,16 @@ def units(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return run_hashes(words, begin, end), starts[begin], ends[end - 1]
 
 
+def _fill(opens: np.ndarray, words: np.ndarray, width: int) -> None:
+    """Open a place in each run of ``width`` words without any: at its pair of words with the lowest hash."""
+    pairs = mix(words[:-1] * np.uint64(3) + words[1:])
+    if len(pairs) < width:
+        return
+    lowest = np.lib.stride_tricks.sliding_window_view(pairs, width).argmin(axis=1) + np.arange(len(pairs) - width + 1)
+    before = np.concatenate([[0], np.cumsum(opens)])
+    opens[lowest[before[width:-1] == before[:-width - 1]]] = True
+
+
 def _occurrences(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +133,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     least_words: int = 25) -> DataFrame:
     """``docs`` with each repeated passage left only where it occurs first.
 
-    Passages are whole lines and sentences of at least ``least_words`` words together
+    Passages are lines, sentences or parts of them, of at least ``least_words`` words together
     (:func:`units`).  They are hashed and grouped over all documents; the occurrence
     in the document with the lowest id, and there the first, stays, and all others
     are cut out of their texts.  All columns of ``docs`` are returned, with ``removed``

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adoptlens.llm import contamination
 from adoptlens.llm.contamination import ItemIndex, benchmark_leaks, without_leaks
 from adoptlens.llm.shingles import word_hashes
-from adoptlens.llm.repeated_passages import without_repeats
+from adoptlens.llm.repeated_passages import units, without_repeats
 
 RNG = random.Random(7)
 VOCABULARY = [f"{a}{b}{c}" for a in "bdfgklmn" for b in "aeiou" for c in ("", "ra", "ti", "sol", "n")]
@@ -113,6 +113,18 @@ def test_repeated_passages_stay_once(spark):
             assert r.text == "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+def test_runs_without_marks_or_capitals_hold_a_passage():
+    rng = random.Random(11)
+
+    def plain(words):
+        return " ".join(rng.choice(VOCABULARY) for _ in range(words))
+
+    for _ in range(300):
+        run = plain(50)
+        first, second = (units(f"{plain(40)} {run} {plain(40)}".encode(), 25)[0] for _ in range(2))
+        assert np.intersect1d(first, second).size
+
+
 def test_repeats_within_one_document(spark):
     line = "É" + prose(40)
     got = without_repeats(spark.createDataFrame([(1, "\n".join(["é ü", line, line, line, "end"]))], "doc_id long, text string"))
