@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from adoptlens.llm.byte_tokens import decoded, encoded
 from adoptlens.llm.contamination import benchmark_leaks
 from adoptlens.llm.main_text import main_text
 from adoptlens.llm.near_duplicates import near_duplicates
@@ -70,3 +71,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of embeddings with the same label."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the bytes they decode to."""
+    tokens = decoded(encoded(_table(spark, data_dir, "documents")))
+    return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2("bytes", 256).alias("decoded_sha256"))
