@@ -176,8 +176,11 @@ def _met(anchors: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
                 .drop("asking_blocks", "stored_blocks"))
 
-    return spread(anchors, "asking", "stored").unionByName(
+    met = spread(anchors, "asking", "stored").unionByName(
         spread(candidates.withColumn("vector", F.lit(None).cast("binary")), "stored", "asking"), allowMissingColumns=True)
+    # Blocks are small but take long, so they are not to be merged into few tasks by their size.
+    tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return met.repartition(tasks, *key, "asking", "stored")
 
 
 def hard_negatives(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
