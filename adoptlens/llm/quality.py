@@ -167,7 +167,8 @@ def fit_additive(rows: np.ndarray, labels: np.ndarray, rounds: int = 150, rate:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality", *, threshold: float = 0.7, folds: int = 4, held_out: int = 2) -> DataFrame:
+                   label_col: str = "quality", *, threshold: float = 0.7, folds: int = 4, held_out: int = 2,
+                   unlearned: float = 0.5) -> DataFrame:
     """The quality of every text, learned from labelled ones.
 
     Returns per row of ``docs``: the id column, ``held_out`` (whether crc32 of the id
@@ -178,7 +179,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     The whole text of every document is measured once (:data:`FEATURES`).  The model
     is fitted on at most ``SAMPLE`` labelled rows, those of the smallest hash of the
     id, and scores all rows by adding up looked-up values.  Without any usable label
-    every score is 0.5; with a single class it is near that class for all.  NULL and
+    every score is ``unlearned``; with a single class it is near that class for all.  NULL and
     empty texts have zero features and are scored like others.  Labels other than 0
     and 1 and labels without a document are ignored.
     """
@@ -197,7 +198,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("features").flatten().to_numpy().reshape(-1, len(FEATURES))
-            scores = model.scores(values) if model else np.full(len(batch), 0.5)
+            scores = model.scores(values) if model else np.full(len(batch), unlearned)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())],
                                              names=["id", "score"])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from math import log
 from zlib import crc32
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 #: Characters that stand for letters.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "¡": "i", "£": "l"}
+#: Letters of another script that look like Latin ones, within a word of Latin letters.
+SAME_SHAPE = str.maketrans("авекмнорстухіјѕαεικνορτυχ", "abekmhopctyxijsaeikvoptux")
 #: Natural logarithms of the channel's probabilities: a swapped letter, an inserted
 #: mark, a repeated letter, and a space that does separate words.
 SWAP, INSERT, REPEAT, SPACE = log(0.05), log(0.05), log(0.1), log(0.05)
@@ -33,13 +35,16 @@ SAMPLE, KEPT = 8_000, 2_000
 SURE = 2.5
 #: Words that a worker remembers.
 REMEMBERED = 400_000
+#: Characters that are restored at a time in very long strings.
+LONGEST = 10_000
 
 _PREFIXES = (3, 4, 5, 6)
 _EDGES = "\"'`.,;:?!*%&#$|()[]{}<>«»„“”…-_~=/\\"
 #: Marks around a word that stand for no letter.
 _MARKS = "".join(x for x in _EDGES if x not in LOOKALIKES)
 _DOUBLED = re.compile(r"(.)\1")
-_SPACED = re.compile(r"(?<!\S)[^\s.,;:](?:[ _.\-*]{1,2}[^\s.,;:]){2,}(?![^\s.,;:!?])")
+#: Single letters with marks or spaces between them.  No character is both, so that a row of marks is read once.
+_SPACED = re.compile(r"(?<!\S)[^\s.,;:_\-*](?:[ _.\-*]{1,2}[^\s.,;:_\-*]){2,}(?![^\s.,;:!?])")
 
 
 @lru_cache(maxsize=4096)
@@ -86,39 +91,61 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(chance).astype(np.float32).ravel()
 
 
-def restore(written: str, model: np.ndarray) -> str:
-    """The likeliest original of a lower-case word or of spaced-out letters."""
+def restore(written: str, model: Sequence[float]) -> str:
+    """The likeliest original of a lower-case word or of spaced-out letters.
+
+    Strings without white space can be very long, as encoded data are; they are restored
+    in pieces of ``LONGEST`` characters.
+    """
+    if len(written) > LONGEST:
+        return "".join(restore(written[i:i + LONGEST], model) for i in range(0, len(written), LONGEST))
     contexts = LETTERS ** (ORDER - 1)
-    paths = {0: (0.0, "")}
+    # By context: the value of the best way there, and its letters as a chain from the last one back.
+    paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     for character in written:
         number = letter(character)
-        ways = [(character, 0.0)] if number else [(x, SWAP) for x in LOOKALIKES.get(character, "")]
-        after: dict[int, tuple[float, str]] = {}
-
-        def reach(context: int, value: float, text: str) -> None:
-            if context not in after or after[context][0] < value:
-                after[context] = value, text
-
+        ways = [(character, number, 0.0)] if number else [
+            (x, letter(x), SWAP) for x in LOOKALIKES.get(character, "")]
+        if character == " ":
+            ways.append((" ", 0, SPACE))
+        after: dict[int, tuple[float, tuple | None]] = {}
         for context, (value, text) in paths.items():
-            for original, cost in ways:
-                at = context * LETTERS + letter(original)
-                reach(at % contexts, value + cost + float(model[at]), text + original)
-            if not number:
-                reach(context, value + INSERT, text)
-                if character == " ":
-                    at = context * LETTERS
-                    reach(at % contexts, value + SPACE + float(model[at]), text + " ")
-            elif text[-1:] == character:
-                reach(context, value + REPEAT, text)
+            for original, its, cost in ways:
+                at = context * LETTERS + its
+                reached, total = at % contexts, value + cost + model[at]
+                if reached not in after or after[reached][0] < total:
+                    after[reached] = total, (original, text)
+            if not number or text and text[0] == character:
+                total = value + (REPEAT if number else INSERT)
+                if context not in after or after[context][0] < total:
+                    after[context] = total, text
         paths = after
-    return max(((value + float(model[context * LETTERS]), text) for context, (value, text) in paths.items()))[1]
+    _, text = max(((value + model[context * LETTERS], text) for context, (value, text) in paths.items()),
+                  key=lambda path: path[0])
+    found = []
+    while text:
+        original, text = text
+        found.append(original)
+    return "".join(reversed(found))
 
 
-def forms(word: str, model: np.ndarray) -> list[str]:
+def plain_letters(word: str) -> str:
+    """A lower-case word without accents, in letters of usual width and, if it has Latin letters, only such."""
+    parts = "".join(x for x in unicodedata.normalize("NFKD", word) if not unicodedata.combining(x))
+    return parts.translate(SAME_SHAPE) if any("a" <= x <= "z" for x in parts) else parts
+
+
+def forms(word: str, model: Sequence[float]) -> list[str]:
     """What a lower-case word may say: itself without marks around it, and restored if it may be disguised.
 
-    Look-alikes, at its ends too, and doubled letters may disguise a word; numbers stay numbers.
+    Look-alikes, at its ends too, and doubled letters may disguise a word; numbers stay
+    numbers.  Accents, wide letters and letters of other scripts may disguise it too.
     """
+    plain = word if word.isascii() else plain_letters(word)
+    return _forms(word, model) + (_forms(plain, model) if plain != word else [])
+
+
+def _forms(word: str, model: Sequence[float]) -> list[str]:
     shown = word.strip(_MARKS)
     if shown.isalpha() and not _DOUBLED.search(shown):
         return [shown]
@@ -141,7 +168,7 @@ class Reader:
     """The features of texts; ``known`` limits them to those of a fitted model."""
 
     def __init__(self, model: np.ndarray, known: dict[int, int] | None = None):
-        self.model, self.known = model, known
+        self.model, self.known = model.tolist(), known  # single numbers are read faster from a list
         self.words: dict[str, tuple[int, ...]] = {}
 
     def _of(self, word: str) -> tuple[int, ...]:

@@ -22,3 +22,9 @@ def test_no_documents(spark, odd):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, odd)
         assert docs.count() == 0
+
+
+def test_without_labels_no_document_is_rejected(spark, odd, tmp_path):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    spark.read.parquet(f"{odd}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.good_quality(spark, docs, str(tmp_path)).count() == docs.count()

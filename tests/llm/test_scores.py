@@ -3,12 +3,14 @@
 The insults and the garbled texts are made up for the tests.
 """
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from adoptlens.llm.quality import FEATURES, fit_additive, measures, quality_scores
-from adoptlens.llm.toxicity import character_model, forms, restore, toxicity_scores
+from adoptlens.llm.toxicity import Reader, character_model, forms, restore, toxicity_scores
 
 
 @pytest.mark.parametrize("scores, label, least", [(quality_scores, "quality", 0.98), (toxicity_scores, "toxic", 0.95)])
@@ -72,5 +74,16 @@ def test_words_disguised_at_an_end_or_by_a_doubled_letter_are_restored(spark):
     for written, meant in {"$tupid": "stupid", "a$$": "ass", "@$$": "ass", "!diot": "idiot", "iddiot": "idiot",
                            "stuppid,": "stupid", "(idiot)": "idiot", "idiot!": "idiot"}.items():
         assert meant in forms(written, model), written
+    for written in ("ídiot", "іdiot", "ｉｄｉｏｔ", "1dïot"):
+        assert "idiot" in forms(written, model), written
     assert forms("world.", model) == ["world"] and forms("1998", model) == []
     assert "letter" in forms("letter", model)
+
+
+@pytest.mark.parametrize("text", ["-" * 100_000 + "word", "*" * 100_000 + " a", "_ " * 100_000 + "word", "a." * 100_000 + "word",
+                                  "A1b2C3d4e5+/" * 100_000])
+def test_rows_of_marks_and_encoded_data_are_read_in_time(text):
+    reader = Reader(np.zeros(27 ** 4, np.float32))
+    begun = time.perf_counter()
+    assert reader.read(text + " plain") >= reader.read("plain")
+    assert time.perf_counter() - begun < 60
