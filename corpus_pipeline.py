@@ -18,9 +18,12 @@ from adoptlens.llm.staging import staged
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality model accepts; those without an id stay."""
+    """Documents that the quality model accepts; those without an id stay.
+
+    Without usable labels there is no model, and nothing is rejected.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    rejected = quality_scores(docs, labels).where("predicted = 0").select("doc_id").distinct()
+    rejected = quality_scores(docs, labels, unlearned=1.0).where("predicted = 0").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
