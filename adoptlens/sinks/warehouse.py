@@ -1,6 +1,6 @@
 """A catalog database of stored tables and views.
 
-Tables are Parquet folders registered in the session catalog under one
+Tables are Parquet tables in the session catalog under one
 database whose files live in a shared folder.  Views are SQL text over those
 catalog tables, so a reader always sees the tables' current files (a view
 built from a DataFrame would keep the file list it was built with).
@@ -8,11 +8,12 @@ built from a DataFrame would keep the file list it was built with).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from adoptlens.storage import remove_own, time_statistics
+from adoptlens.storage import time_statistics, unique_name
+
+#: What follows a table's name in those of its versions, and where its view says which is current.
+_VERSION, _PROPERTY = "_version", "current_version"
 
 
 class Warehouse:
@@ -26,7 +27,6 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = database
-        self._written: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     def name(self, table: str) -> str:
@@ -41,21 +41,21 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def stored(self, table: str) -> DataFrame:
-        """The rows of all files on storage for ``table``, whichever it points at."""
+        """The rows of all files on storage for a replaced table, whichever version holds them."""
         return (self.spark.read.schema(self.read(table).schema).option("recursiveFileLookup", True)
-                .parquet(f"{self.location}/{table}"))
+                .parquet(f"{self.location}/{table}{_VERSION}*"))
 
     def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table's contents with ``df``.
 
-        The rows are written to a new version folder first; only after the
-        write has committed is the catalog entry pointed at it.  A failing
-        query therefore leaves the previous version in place, and readers
-        never see a half-written table.  A previous version that this object
-        wrote is removed then; ``df`` may be computed from it, but frames read
-        from the table before must not be used afterwards.
+        Each version is a catalog table of its own, and ``table`` is a view of the current
+        one.  The view is pointed at a version in one catalog update, after its write has
+        committed: a failing query leaves the previous version in place, and readers never
+        see a half-written table or none.  The catalog owns the versions' files, so the
+        version before is dropped with them, whichever session wrote it.  ``df`` may be
+        computed from it, but frames read from the table before must not be used afterwards.
         """
-        path = f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
+        version = unique_name(f"{table}{_VERSION}")
         if partition_by:
             # Rebalance by the partition column: AQE sizes the write tasks,
             # splitting a large partition value over several files and
@@ -65,48 +65,33 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         with time_statistics(self.spark):
-            writer.save(path)
-        self._point(table, path, partition_by, df.schema)
-        if table in self._written:
-            remove_own(self.spark, self._written[table])
-        self._written[table] = path
-
-    def register(self, table: str, path: str, partition_by: str | None = None) -> None:
-        """Register existing Parquet files as ``table`` (files are not copied)."""
-        self._point(table, path, partition_by)
-
-    def _point(self, table: str, path: str, partition_by: str | None, schema=None) -> None:
-        if (schema is not None and not partition_by and self.exists(table)
-                and self._unpartitioned_with(table, schema)):
-            # Same columns: one catalog update moves the table to the new
-            # version, so readers see the old or the new files, never none.
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-            return
-        columns = ""
-        if schema is not None:
-            # Declared columns, so an empty version still has its schema.
-            cols = [f for f in schema.fields if f.name != partition_by]
-            if partition_by:
-                cols.append(schema[partition_by])
-            columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols) + ")"
-        parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by and schema is not None else ""
-        # The new entry is made ready under another name, so that the table is away
-        # only between two catalog updates and not while its partitions are listed.
-        ready = self.name(f"{table}_next")
-        self.spark.sql(f"DROP TABLE IF EXISTS {ready}")
-        self.spark.sql(f"CREATE TABLE {ready} {columns} USING parquet{parts} LOCATION '{path}'")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {ready} RECOVER PARTITIONS")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"ALTER TABLE {ready} RENAME TO {self.name(table)}")
-
-    def _unpartitioned_with(self, table: str, schema) -> bool:
-        cols = self.spark.catalog.listColumns(f"{self.database}.{table}")
-        if any(c.isPartition for c in cols):
-            return False
-        current = [(c.name, c.dataType) for c in cols]
-        return current == [(f.name, f.dataType.simpleString()) for f in schema.fields]
+            writer.saveAsTable(self.name(version))
+        before = self._version(table)
+        if before is None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} TBLPROPERTIES ('{_PROPERTY}' = '{version}') "
+                       f"AS SELECT * FROM {self.name(version)}")
+        if before:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(before)}")
+
+    def _version(self, table: str) -> str | None:
+        """The catalog table that holds the rows of a replaced table; "" for other views,
+        None for other tables and where there is nothing."""
+        if not self.exists(table):
+            return None
+        if self.spark.catalog.getTable(f"{self.database}.{table}").tableType != "VIEW":
+            return None
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
+        return next((row["value"] for row in properties if row["key"] == _PROPERTY), "")
+
+    def register(self, table: str, path: str) -> None:
+        """Register existing Parquet files as ``table``.  They are not copied, and stay when
+        the table is replaced."""
+        before = self._version(table)
+        self.spark.sql(f"DROP {'TABLE' if before is None else 'VIEW'} IF EXISTS {self.name(table)}")
+        if before:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(before)}")
+        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
 
     def create(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Create a table that later runs append to."""
@@ -132,6 +117,7 @@ class Warehouse:
         """
         if self.exists(f"{table}_added"):
             table = f"{table}_added"
+        table = self._version(table) or table
         cols = self.read(table).columns
         parts = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
                  if c.isPartition]

@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 from adoptlens.storage import empty_files
 
 
+#: Stands for NULL while a seed is parsed, so that quoted empty text is told apart from it.
+_NO_VALUE = "\u0001"
+
+
 class SeedError(ValueError):
     """A seed file does not match its declared header or types."""
 
@@ -19,13 +23,18 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     declared names (so a renamed or reordered column fails) and ``FAILFAST``
     turns any value that does not parse (bad date, non-integer or
     out-of-range count) into an error.  Empty fields load as NULL; values are
-    neither trimmed nor re-cased.
+    neither trimmed nor re-cased.  Text in double quotes may hold commas, line
+    breaks and doubled quotes, and is empty text, not NULL, where nothing stands
+    between them.
     """
     return (spark.read.schema(schema)
                  .option("header", True)
                  .option("enforceSchema", False)
                  .option("mode", "FAILFAST")
                  .option("dateFormat", "yyyy-MM-dd")
+                 .option("multiLine", True)
+                 .option("escape", '"')
+                 .option("nullValue", _NO_VALUE)
                  .option("ignoreLeadingWhiteSpace", False)
                  .option("ignoreTrailingWhiteSpace", False)
                  .csv(path))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -27,43 +26,27 @@ class UpsertSink:
     Each micro-batch carries the new values of the keys it changed and is
     written once, to a folder of its own; the table is the latest value of
     every key.  Stored rows are never rewritten, so a batch that was cut off
-    changes nothing and a replayed batch replaces itself.  Every
-    ``merge_every`` batches the latest values are also written together, and
-    readers start from there.
+    changes nothing and a replayed batch replaces itself.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType,
-                 merge_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.merge_every = merge_every
-
-    def _folders(self, kind: str) -> dict[int, str]:
-        """Finished writes of a kind by the batch they belong to."""
-        names = committed_writes(self.spark, f"{self.path}/{kind}")
-        return {int(name.split("=")[1]): f"{self.path}/{kind}/{name}" for name in names}
 
     def read(self) -> DataFrame:
         """The current table, in the aggregate's own columns."""
-        merged, changes = self._folders("merged"), self._folders("changes")
-        start = max(merged, default=-1)
-        parts = [self.spark.read.schema(self.schema).parquet(merged[start]).withColumn("batch", F.lit(start))] if merged else []
-        later = [folder for batch, folder in changes.items() if batch > start]
-        if later:
-            schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
-            parts.append(self.spark.read.schema(schema).option("basePath", f"{self.path}/changes").parquet(*later))
-        if not parts:
+        folders = [f"{self.path}/{name}" for name in committed_writes(self.spark, self.path)]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
+        schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        changes = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         columns = self.schema.fieldNames()
         values = [c for c in columns if c not in self.keys]
-        return (reduce(DataFrame.unionByName, parts).groupBy(*self.keys)
-                .agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+        return (changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
                 .select(*self.keys, "latest.*").select(*columns))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         columns = self.schema.fieldNames()
-        batch.select(*columns).write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
-        if batch_id % self.merge_every == self.merge_every - 1 and batch_id not in self._folders("merged"):
-            self.read().write.mode("overwrite").parquet(f"{self.path}/merged/batch={batch_id}")
+        batch.select(*columns).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")

@@ -92,7 +92,7 @@ def test_late_responses_reopen_a_run(spark, wh):
 
 def test_replayed_and_cut_off_batches_of_the_upsert_sink(spark):
     schema = T.StructType().add("day", "date").add("name", "string").add("n", "long")
-    sink = UpsertSink(spark, fresh_dir(spark, "upsert"), ["day", "name"], schema, merge_every=3)
+    sink = UpsertSink(spark, fresh_dir(spark, "upsert"), ["day", "name"], schema)
     day, state = dt.date(2021, 1, 1), {}
     for batch in range(7):
         rows = [(day, "steady" if batch == 0 else None, 1), (day, f"k{batch % 2}", batch)]
@@ -101,7 +101,7 @@ def test_replayed_and_cut_off_batches_of_the_upsert_sink(spark):
             sink(spark.createDataFrame(rows, schema), batch)
         assert {(r.day, r.name): r.n for r in sink.read().collect()} == state
     spark.createDataFrame([(day, "half", 1)], schema).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{sink.path}/changes/batch=7")
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{sink.path}/batch=7")
     assert {(r.day, r.name): r.n for r in sink.read().collect()} == state
 
 
@@ -148,10 +148,24 @@ def test_replaced_tables_keep_one_copy_and_survive_a_failure(spark, wh):
     assert wh.read("t").count() == 5
 
 
+def test_sessions_leave_one_copy(spark, wh):
+    path = fresh_dir(spark, "given")
+    spark.range(4).write.parquet(path)
+    wh.register("t", path)
+    for n in (10, 11, 12):
+        session = Warehouse(spark.newSession(), wh.location, wh.database)
+        session.replace("t", session.spark.range(n).withColumn("period", F.lit(1)), "period")
+        session.append("t", session.read("t").limit(2))
+        assert session.read("t").count() == session.stored("t").count() == n + 2
+    assert spark.read.parquet(path).count() == 4
+    wh.register("t", path)
+    assert wh.read("t").count() == 4
+
+
 def test_stored_times_have_statistics(spark, wh):
     import pyarrow.parquet as pq
     wh.replace("t", log_rows(spark, range(3)))
-    meta = pq.ParquetFile(_files(f"{wh.location}/t")[0]).metadata.row_group(0).column(0)
+    meta = pq.ParquetFile(_files(wh.location)[0]).metadata.row_group(0).column(0)
     assert meta.statistics is not None and meta.statistics.has_min_max
 
 

@@ -40,6 +40,19 @@ def test_empty_fields_load_as_null(spark, wh):
     assert [tuple(r) for r in rows] == [(None, "Owner/Repo", 3), (dt.date(2021, 4, 2), None, None)]
 
 
+#: Field texts as they stand in a file, and the values they mean; made up for the test.
+QUOTED = {'""': "", '"a,b"': "a,b", '"say ""hi"""': 'say "hi"', '"two\nlines"': "two\nlines", '"a"",b"': 'a",b',
+          '" x "': " x ", "back\\slash": "back\\slash", '"back\\"': "back\\", "": None}
+
+
+@pytest.mark.parametrize("final", ["", "\n"])
+def test_quoted_text(spark, wh, final):
+    lines = [f"2021-04-02,{text},{i}" for i, text in enumerate(QUOTED)]
+    path = write("\n".join(["day,domain,messages", *lines]) + final)
+    got = load_seed(spark, path, schemas.CHAT_HISTORY, wh, "chat_history")
+    assert [r.domain for r in got.orderBy("messages").collect()] == list(QUOTED.values())
+
+
 @pytest.mark.parametrize("text", [
     "",                                                   # no header at all
     "day,messages,domain\n2021-04-02,0,vellumtrace",      # reordered header
