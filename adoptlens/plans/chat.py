@@ -173,3 +173,47 @@ def history_overlap(messages: DataFrame, history: DataFrame,
                    .agg(F.sum("messages").cast("bigint").alias("history_messages")))
     return (join_keys(live, hist, ["day", "domain"])
                 .select("day", "domain", "live_messages", "history_messages"))
+
+
+def author_overlap(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
+    """The authors that each pair of workspaces has in common.
+
+    One row per pair with any, ``domain_a`` first by code point, with the distinct authors
+    of both (``shared_authors``) and of each.  Pairs come from the set of workspaces that
+    an author posts in; authors with the same set are counted before it is paired up, so
+    the work follows the number of different sets.
+    """
+    posts = community_messages(messages, tracking).filter(F.col("domain").isNotNull())
+    active = posts.select("domain", "username").distinct()
+    sets = (active.groupBy("username").agg(F.sort_array(F.collect_set("domain")).alias("domains"))
+                  .groupBy("domains").agg(F.count("*").alias("authors")))
+    firsts = sets.filter(F.size("domains") > 1).select("domains", "authors", F.posexplode("domains").alias("at", "domain_a"))
+    shared = (firsts.select("domain_a", "authors", F.explode(F.expr("slice(domains, at + 2, size(domains))")).alias("domain_b"))
+                    .groupBy("domain_a", "domain_b").agg(F.sum("authors").alias("shared_authors")))
+    sizes = active.groupBy("domain").agg(F.count("*").alias("authors"))
+    return (shared.join(sizes.toDF("domain_a", "authors_a"), "domain_a").join(sizes.toDF("domain_b", "authors_b"), "domain_b")
+                  .select("domain_a", "domain_b", "shared_authors", "authors_a", "authors_b"))
+
+
+def conversations(messages: DataFrame, tracking: Tracking = DEFAULT_TRACKING, silence: int = 3600) -> DataFrame:
+    """Each workspace's messages in conversations, which more than ``silence`` seconds separate.
+
+    Messages in one stretch of the clock as long as the silence always belong together, so
+    they are first reduced to one row per stretch.  Only those rows are put in order, a few
+    thousand a year and workspace however many messages there are.  A NULL workspace is a
+    group of its own.
+    """
+    posts = community_messages(messages, tracking).filter(F.col("message_time").isNotNull())
+    at = F.unix_micros("message_time")
+    posts = posts.withColumn("stretch", at - F.pmod(at, F.lit(silence * 1_000_000)))
+    by_author = posts.groupBy("domain", "stretch", "username").agg(
+        F.min("message_time").alias("first"), F.max("message_time").alias("last"), F.count("*").alias("messages"))
+    spans = by_author.groupBy("domain", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_time = Window.partitionBy("domain").orderBy("stretch")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    begins = spans.withColumn("begun", F.when(pause.isNull() | (pause > silence * 1_000_000), F.col("first")))
+    placed = begins.select("domain", "stretch", F.last("begun", ignorenulls=True).over(in_time).alias("started_at"))
+    per_author = (join_keys(by_author, placed, ["domain", "stretch"])
+                  .groupBy("domain", "started_at", "username").agg(F.max("last").alias("last"), F.sum("messages").alias("messages")))
+    return per_author.groupBy("domain", "started_at").agg(
+        F.max("last").alias("ended_at"), F.sum("messages").alias("messages"), F.count("*").alias("authors"))

@@ -192,3 +192,20 @@ def daily_version_share(downloads: DataFrame) -> DataFrame:
     counts = daily_by_version(downloads).withColumnRenamed("num_downloads", "downloads")
     total = F.sum("downloads").over(Window.partitionBy("day", "project"))
     return counts.select("day", "project", "version", "downloads", (F.col("downloads") / total).alias("share"))
+
+
+def monthly_rank(log: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
+    """Each tracked package's place among all packages of the log by monthly downloads.
+
+    ``rank`` is 1 plus the number of packages with more downloads that month, so equals
+    share one; ``packages`` counts those with any.  The month's packages are counted
+    against the tracked ones' totals, a few rows, and never sorted or gathered.
+    """
+    rows = after_instant(log, "timestamp", tracking.floor_epoch).filter(F.col("file.project").isNotNull())
+    totals = (rows.groupBy(utc_month("timestamp").alias("month"), F.col("file.project").alias("project"))
+                  .agg(F.count(F.lit(1)).alias("downloads")))
+    tracked = keep_values(totals, "project", tracking.packages)
+    others = totals.select("month", F.col("downloads").alias("theirs"))
+    return (tracked.join(others, "month").groupBy("month", "project", "downloads")
+                   .agg((1 + F.count_if(F.col("theirs") > F.col("downloads"))).alias("rank"),
+                        F.count(F.lit(1)).alias("packages")))

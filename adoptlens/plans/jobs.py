@@ -9,16 +9,20 @@ they stored, read back through the catalog.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from adoptlens import schemas
 from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.functions.time import utc_day
 from adoptlens.operators.series import last_complete_day, zero_filled
 from adoptlens.plans import chat, counters, downloads, forecast, summary
+from adoptlens.plans.exports import count_revisions, late_share, load_export
+from adoptlens.plans.profile import column_profile
 from adoptlens.plans.refresh import build_summaries, extend_downloads, stage_validated
+from adoptlens.plans.repair import track_package
 from adoptlens.sinks.incremental import append_new, full_refresh, stored_rows
 from adoptlens.sinks.log import DayLog
 from adoptlens.sinks.warehouse import Warehouse
@@ -190,8 +194,51 @@ def replace_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in tables))
 
 
+def backfill_tracked_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored extract after the busiest package that is not tracked yet was added to
+    it with its whole history; unchanged where the log has no other package."""
+    path = table_path(data_dir, "download_log")
+    wh = new_warehouse(spark, "backfill")
+    extend_downloads(spark, wh, path)
+    project = F.col("file.project")
+    busiest = (read_log(spark, path, after_epoch=T.floor_epoch).filter(project.isNotNull() & ~project.isin(*T.packages))
+               .groupBy(project.alias("project")).count().orderBy(F.desc("count"), "project").first())
+    if busiest:
+        track_package(spark, wh, path, busiest["project"])
+    return stored_rows(wh, "pypi_downloads")
+
+
+def load_from_growing_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored extract after a nightly run for each export, in order of arrival."""
+    arrivals = _t(spark, data_dir, "download_arrivals")
+    log = DayLog(spark, fresh_dir(spark, "growing_log"), schemas.DOWNLOAD_ARRIVALS)
+    wh = new_warehouse(spark, "growing_log")
+    # One value per night.
+    exports = [r["at"] for r in arrivals.select(F.unix_micros("arrived_at").alias("at")).distinct().orderBy("at").collect()]
+    for at in exports:
+        load_export(spark, wh, log, arrivals.filter(F.col("arrived_at") == F.timestamp_micros(F.lit(at))), str(at))
+    if not exports:
+        extend_downloads(spark, wh, table_path(data_dir, "download_log"), replace(T, packages=()))
+    return stored_rows(wh, "pypi_downloads")
+
+
 # --------------------------------------------------- downloads: analyses
 
+def daily_count_revisions(spark, data_dir):
+    """How each export changed the published download counts of a day and package."""
+    return count_revisions(_t(spark, data_dir, "download_arrivals"))
+
+
+def late_download_share(spark, data_dir):
+    """The share of each day's tracked downloads that arrived over a day late."""
+    return late_share(_t(spark, data_dir, "download_arrivals"))
+
+
+def tracked_package_rank_monthly(spark, data_dir):
+    """Each tracked package's rank among all packages of the log by monthly downloads."""
+    return downloads.monthly_rank(_raw_log(spark, data_dir))
+
+
 def version_share_daily(spark, data_dir):
     """Each release's share of its package's downloads per UTC day."""
     return downloads.daily_version_share(_extract(spark, data_dir))
@@ -480,6 +527,16 @@ def author_retention_cohorts(spark, data_dir):
     return chat.retention_cohorts(_t(spark, data_dir, "chat_messages"))
 
 
+def workspace_author_overlap(spark, data_dir):
+    """How many authors each pair of workspaces has in common."""
+    return chat.author_overlap(_t(spark, data_dir, "chat_messages"))
+
+
+def chat_conversations(spark, data_dir):
+    """Each workspace's messages as conversations, separated by an hour of silence."""
+    return chat.conversations(_t(spark, data_dir, "chat_messages"))
+
+
 def chat_history_overlap(spark, data_dir):
     """Workspace days counted both by recorded history and by live messages."""
     return chat.history_overlap(_t(spark, data_dir, "chat_messages"),
@@ -508,6 +565,26 @@ def monthly_adoption_summary(spark, data_dir):
     return summary.monthly_summary(*_summary_inputs(spark, data_dir))
 
 
+def adoption_milestones(spark, data_dir):
+    """The day on which each package, image and repository first reached 1,000, 10,000
+    and so on downloads, pulls or stars."""
+    def tag(daily, signal, entity, level):
+        return daily.select(F.lit(signal).alias("signal"), F.col(entity).alias("entity"), "day",
+                            F.col(level).alias("level"))
+
+    total = F.sum("downloads").over(Window.partitionBy("project").orderBy("day"))
+    counted = downloads.daily_by_project(_extract(spark, data_dir)).withColumn("total", total)
+    levels = (tag(counters.daily_pulls(_t(spark, data_dir, "pull_snapshots")), "pulls", "image", "total_pulls")
+              .unionByName(tag(_daily_stars(spark, data_dir), "stars", "project", "stars")))
+    return summary.milestones(levels, since_start=tag(counted, "downloads", "project", "total"))
+
+
+def source_column_profile(spark, data_dir):
+    """Rows, missing and distinct values of every column of the six source tables."""
+    tables = ("download_log", "pull_snapshots", "star_snapshots", "star_history", "chat_messages", "chat_history")
+    return reduce(DataFrame.unionAll, (column_profile(_t(spark, data_dir, name), name) for name in tables))
+
+
 def signal_correlation(spark, data_dir):
     """Pearson correlation of each pair of the four daily signals."""
     return summary.signal_correlation(summary.daily_summary(*_summary_inputs(spark, data_dir)))

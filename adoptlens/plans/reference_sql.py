@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_FRAGMENTS = {"tracked": "_tracked"}
+_FRAGMENTS = {"tracked": "_tracked", "tracked_arrivals": "_tracked_arrivals"}
 _TOKEN = re.compile(r"\{([a-z_]+)\}")
 
 

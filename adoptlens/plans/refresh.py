@@ -12,7 +12,7 @@ tables, so readers of a view see the current tables without a rebuild.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -60,12 +60,14 @@ HAVING max(star_row) = 1
 
 # Up to which instant of the stored extract the stored download summary has counted.
 COUNTED = "pypi_daily_summary_counted"
+# Packages tracked beside the configured ones, once their history is stored.
+ADDED_PACKAGES = "added_packages"
 
 
 @dataclass
 class Inputs:
-    """Where the refresh reads from.  ``download_log`` is a log path (plain
-    or day-partitioned); seeds are CSV paths (None keeps the stored seed
+    """Where the refresh reads from.  ``download_log`` is a log path (plain,
+    stored by day, or by export and day); seeds are CSV paths (None keeps the stored seed
     table); payloads are DataFrames of landed responses (None when no loader
     ran)."""
 
@@ -92,6 +94,14 @@ def stage_validated(warehouse: Warehouse, kind: str, payloads: DataFrame, entity
     return warehouse.read(f"{kind}_validated")
 
 
+def with_added_packages(warehouse: Warehouse, tracking: Tracking) -> Tracking:
+    """``tracking`` with the packages that were added to this warehouse later."""
+    if not warehouse.exists(ADDED_PACKAGES):
+        return tracking
+    added = sorted(row["project"] for row in warehouse.read(ADDED_PACKAGES).collect())
+    return replace(tracking, packages=tuple(dict.fromkeys((*tracking.packages, *added))))
+
+
 def extend_downloads(spark: SparkSession, warehouse: Warehouse, log_path: str,
                      tracking: Tracking = DEFAULT_TRACKING, table: str = "pypi_downloads") -> int | None:
     """Append to the stored extract the tracked rows newer than its mark.
@@ -160,8 +170,10 @@ def refresh(spark: SparkSession, warehouse: Warehouse, inputs: Inputs,
     the repeats, so the returned rows do not change.  With ``full`` the
     stored extract is rebuilt from the whole log (recovering late and tied
     rows the high-water mark skipped) and every summary day is recounted.
+    Packages added to the warehouse later are loaded with those of ``tracking``.
     """
     wh = warehouse
+    tracking = with_added_packages(wh, tracking)
     for payloads, kind, entity, field, out in (
             (inputs.pull_payloads, "pull", "image", tracking.pull_field, "pull_count"),
             (inputs.star_payloads, "star", "project", tracking.star_field, "stars")):

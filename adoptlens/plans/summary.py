@@ -105,3 +105,23 @@ def anomaly_days(series: DataFrame, window_days: int = 28, min_history: int = 14
         F.when(F.col("value") > expected, F.lit("spike")).otherwise(F.lit("drop"))
          .alias("direction"),
     )
+
+
+#: Levels whose first day is reported: the powers of ten that fit a BIGINT, from a thousand up.
+MILESTONES = tuple(10 ** power for power in range(3, 19))
+
+
+def milestones(levels: DataFrame, since_start: DataFrame) -> DataFrame:
+    """The first day on which each entity's level reached each of ``MILESTONES``.
+
+    Both inputs have ``signal, entity, day, level``, one row per day; rows with a NULL are
+    ignored.  ``since_start`` holds levels known from zero on.  Of those in ``levels`` the
+    beginning is unknown, and so is when they passed what their first day already shows:
+    such milestones are left out.  A day reports those between the highest level before it
+    and its own, so later drops change nothing.
+    """
+    known = levels.withColumn("from_zero", F.lit(False)).unionByName(since_start.withColumn("from_zero", F.lit(True)))
+    before = Window.partitionBy("signal", "entity").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = known.dropna().withColumn("peak", F.coalesce(F.max("level").over(before), F.when(F.col("from_zero"), 0)))
+    passed = F.filter(F.array(*map(F.lit, MILESTONES)), lambda m: (m > F.col("peak")) & (m <= F.col("level")))
+    return peaks.select("signal", "entity", F.explode(passed).alias("milestone"), "day")

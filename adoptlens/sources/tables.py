@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from adoptlens import schemas
 from adoptlens.functions.time import epoch_instant, utc_day
-from adoptlens.storage import is_directory
+from adoptlens.storage import committed_writes, is_directory, subfolders
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,18 +29,17 @@ def read_log(spark: SparkSession, path: str, after_epoch: int | None = None,
 
     The bound is ``after_epoch`` (epoch seconds) or ``after_micros`` (epoch
     microseconds, e.g. a stored high-water mark); with both, the later one
-    applies.  For a log stored partitioned by UTC day (see
-    ``plans.jobs.partition_log`` and ``sinks.log.DayLog``), ``day >= day(bound)`` is added beside the
+    applies.  For a log stored by UTC day (see ``plans.jobs.partition_log`` and,
+    by export and day, ``sinks.log.DayLog``), ``day >= day(bound)`` is added beside the
     exact instant test, so whole day folders before the bound are never
-    listed or opened; ``>=`` because the bound's own day can hold later
-    rows.  For an unpartitioned log the instant test is pushed to the
-    Parquet reader, which skips row groups by their timestamp statistics.
+    opened; ``>=`` because the bound's own day can hold later
+    rows.  Exports that are only partly stored are left out.  For an unpartitioned log the
+    instant test is pushed to the Parquet reader, which skips row groups by their
+    timestamp statistics.
     """
-    partitioned = is_directory(spark, path) and _has_partitions(spark, path, day_col)
-    if partitioned:
-        schema = T.StructType([*schemas.DOWNLOAD_LOG.fields, T.StructField(day_col, T.DateType())])
-        df = spark.read.schema(schema).parquet(path)
-    else:
+    df = _by_day(spark, path, day_col)
+    partitioned = df is not None
+    if not partitioned:
         df = spark.read.schema(schemas.DOWNLOAD_LOG).parquet(path)
     bounds = []
     if after_epoch is not None:
@@ -52,19 +51,21 @@ def read_log(spark: SparkSession, path: str, after_epoch: int | None = None,
         if partitioned:
             df = df.filter(F.col(day_col) >= utc_day(bound))
         df = df.filter(F.col("timestamp") > bound)
-    if partitioned:
-        df = df.drop(day_col)
-    return df
-
-
-def _has_partitions(spark: SparkSession, path: str, day_col: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for st in fs.listStatus(hpath):
-        if st.isDirectory() and st.getPath().getName().startswith(f"{day_col}="):
-            return True
-    return False
+    return df.select(*schemas.DOWNLOAD_LOG.fieldNames())
+
+
+def _by_day(spark: SparkSession, path: str, day_col: str) -> DataFrame | None:
+    """The log at ``path`` with its day, if it is stored by day; else None."""
+    folders = subfolders(spark, path)
+    schema = T.StructType([*schemas.DOWNLOAD_LOG.fields, T.StructField(day_col, T.DateType())])
+    if any(name.startswith("export=") for name in folders):
+        exports = [f"{path}/{name}" for name in committed_writes(spark, path) if name.startswith("export=")]
+        if not exports:
+            return spark.createDataFrame([], schema)
+        return (spark.read.schema(schema.add("export", "string")).option("basePath", path).parquet(*exports))
+    if any(name.startswith(f"{day_col}=") for name in folders):
+        return spark.read.schema(schema).parquet(path)
+    return None
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None

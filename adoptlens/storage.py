@@ -61,6 +61,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if that is a file or does not exist."""
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def empty_files(spark: SparkSession, path: str) -> list[str]:
     """The data files of zero bytes at ``path``, a file or a folder; readers skip them."""
     fs, hpath = _hadoop_fs(spark, path)
