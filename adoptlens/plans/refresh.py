@@ -106,15 +106,16 @@ def extend_downloads(spark: SparkSession, warehouse: Warehouse, log_path: str,
                      tracking: Tracking = DEFAULT_TRACKING, table: str = "pypi_downloads") -> int | None:
     """Append to the stored extract the tracked rows newer than its mark.
 
-    The mark is looked up first and passed to the log reader as a bound, so
-    a day-partitioned log is read only from the mark's day on (and row
-    groups before the mark are skipped), instead of scanning the whole log
-    on every run.  Returns the mark (None on a first load).
+    The mark is passed to the log reader as a bound, so a log stored by day is
+    read only from the mark's day on (and row groups before the mark are
+    skipped), instead of scanning the whole log on every run.  Returns the mark
+    (None on a first load).
     """
-    mark = latest_instant(warehouse.read(table), "timestamp") if warehouse.exists(table) else None
-    log = read_log(spark, log_path, after_epoch=tracking.floor_epoch, after_micros=mark)
-    append_new(warehouse, table, downloads.tracked_downloads(log, tracking))
-    return mark
+    def newer(mark: int | None) -> DataFrame:
+        return downloads.tracked_downloads(
+            read_log(spark, log_path, after_epoch=tracking.floor_epoch, after_micros=mark), tracking)
+
+    return append_new(warehouse, table, newer)
 
 
 def replace_download_summary(warehouse: Warehouse) -> None:

@@ -9,6 +9,8 @@ for extracts large enough to fill a day folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from adoptlens.functions.time import utc_day, utc_month
@@ -35,7 +37,7 @@ def latest_instant(stored: DataFrame, ts: str, period: str | None = "period") ->
     return stored.agg(F.unix_micros(F.max(ts)).alias("m")).first()["m"]
 
 
-def append_new(warehouse, table: str, extract: DataFrame, ts: str = "timestamp",
+def append_new(warehouse, table: str, extract: DataFrame | Callable[[int | None], DataFrame], ts: str = "timestamp",
                grain: str = "month", period: str = "period") -> int | None:
     """Create ``table`` from ``extract`` on the first run; later runs append
     only rows strictly newer than the table's latest ``ts``.
@@ -43,14 +45,13 @@ def append_new(warehouse, table: str, extract: DataFrame, ts: str = "timestamp",
     The mark is one value shared by all rows, so rows at or before it (late
     or tied rows) are not loaded; ``full_refresh`` recovers them.  An empty
     existing table counts as a first load.  There is no key: identical rows
-    are all kept.  Returns the mark used (see ``latest_instant``; None on a
+    are all kept.  ``extract`` may be a function of the mark, to read no more
+    than it needs.  Returns the mark used (see ``latest_instant``; None on a
     first load).
     """
-    staged = extract.withColumn(period, _period(ts, grain))
-    if not warehouse.exists(table):
-        warehouse.create(table, staged, partition_by=period)
-        return None
-    mark = latest_instant(warehouse.read(table), ts, period)
+    mark = latest_instant(warehouse.read(table), ts, period) if warehouse.exists(table) else None
+    rows = extract(mark) if callable(extract) else extract
+    staged = rows.withColumn(period, _period(ts, grain))
     if mark is None:
         warehouse.replace(table, staged, partition_by=period)
         return None

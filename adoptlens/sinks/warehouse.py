@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adoptlens.storage import time_statistics, unique_name
 
-#: What follows a table's name in those of its versions, and where its view says which is current.
-_VERSION, _PROPERTY = "_version", "current_version"
+#: What follows a table's name in those of its versions.
+_VERSION = "_version"
+#: View properties: the version that holds the rows, and the column that partitions it.
+_CURRENT, _PARTITION = "current_version", "partitioned_by"
 
 
 class Warehouse:
@@ -66,31 +68,28 @@ class Warehouse:
             writer = writer.partitionBy(partition_by)
         with time_statistics(self.spark):
             writer.saveAsTable(self.name(version))
-        before = self._version(table)
+        before = self._properties(table)
         if before is None:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} TBLPROPERTIES ('{_PROPERTY}' = '{version}') "
-                       f"AS SELECT * FROM {self.name(version)}")
-        if before:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(before)}")
-
-    def _version(self, table: str) -> str | None:
-        """The catalog table that holds the rows of a replaced table; "" for other views,
-        None for other tables and where there is nothing."""
-        if not self.exists(table):
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} TBLPROPERTIES ('{_CURRENT}' = '{version}', "
+                       f"'{_PARTITION}' = '{partition_by or ''}') AS SELECT * FROM {self.name(version)}")
+        if before and _CURRENT in before:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(before[_CURRENT])}")
+
+    def _properties(self, table: str) -> dict[str, str] | None:
+        """The properties of a view, which say where a replaced table is stored; None for
+        other tables and where there is nothing."""
+        if not self.exists(table) or self.spark.catalog.getTable(f"{self.database}.{table}").tableType != "VIEW":
             return None
-        if self.spark.catalog.getTable(f"{self.database}.{table}").tableType != "VIEW":
-            return None
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()
-        return next((row["value"] for row in properties if row["key"] == _PROPERTY), "")
+        return {row["key"]: row["value"] for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
 
     def register(self, table: str, path: str) -> None:
         """Register existing Parquet files as ``table``.  They are not copied, and stay when
         the table is replaced."""
-        before = self._version(table)
+        before = self._properties(table)
         self.spark.sql(f"DROP {'TABLE' if before is None else 'VIEW'} IF EXISTS {self.name(table)}")
-        if before:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(before)}")
+        if before and _CURRENT in before:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(before[_CURRENT])}")
         self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
 
     def create(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
@@ -112,20 +111,17 @@ class Warehouse:
         """Append rows to an existing table (see also ``grow``), columns matched by name.
 
         For a partitioned table the rows are rebalanced by the partition
-        columns first, so an append writes files of a sensible size into the
+        column first, so an append writes files of a sensible size into the
         partitions it touches rather than one small file per task.
         """
         if self.exists(f"{table}_added"):
             table = f"{table}_added"
-        table = self._version(table) or table
-        cols = self.read(table).columns
-        parts = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
-                 if c.isPartition]
-        out = df.select(*cols)
-        if parts:
-            out = out.hint("rebalance", *parts)
+        stored = self._properties(table) or {}
+        out = df.select(*self.read(table).columns)
+        if stored.get(_PARTITION):
+            out = out.hint("rebalance", stored[_PARTITION])
         with time_statistics(self.spark):
-            out.write.insertInto(self.name(table))
+            out.write.insertInto(self.name(stored.get(_CURRENT, table)))
 
     def publish_view(self, view: str, sql: str) -> None:
         """(Re)define ``view`` as ``sql``; ``{db}`` in the text names the
