@@ -17,6 +17,9 @@ from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.plans.downloads import tracked_downloads
 from adoptlens.sinks.incremental import append_new, latest_instant, stored_rows
 
+#: Rows of a file that are counted together.
+STRETCH = 1_000_000
+
 REPORT = T.StructType([
     T.StructField("run", T.IntegerType()),
     T.StructField("arrived_rows", T.LongType()),
@@ -33,24 +36,23 @@ def with_arrival(log_with_meta: DataFrame, arrivals: int) -> DataFrame:
     """Number each row's arrival slice (1..``arrivals``) from file order.
 
     ``log_with_meta`` carries ``_metadata`` (select it before any other
-    transformation).  Per-file row counts are turned into file offsets with
-    a window over the per-file table, one row per file (its size grows with
-    the number of files, not of rows); every row's position is its file
-    offset plus its row index within the file, and the per-file offsets are
-    joined back on the file path.
+    transformation).  Rows are counted by stretches of ``STRETCH`` rows of a
+    file; a window over those counts, far fewer than the rows, says how many
+    rows precede each stretch.  That is joined back on file and stretch, so a
+    very large file is no single join key.
     """
     rows = log_with_meta.select(
         "*", F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.col("_metadata.row_index").alias("_row"))
-    files = rows.groupBy("_file", "_mtime").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_mtime", "_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"),
+        F.col("_metadata.row_index").alias("_row")).withColumn("_stretch", F.floor(F.col("_row") / STRETCH))
+    counts = rows.groupBy("_file", "_mtime", "_stretch").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_mtime", "_file", "_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("_file", "_stretch", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
                            F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    pos = rows.join(offsets, "_file")
-    arrival = (F.floor((F.col("_off") + F.col("_row")) * arrivals / F.col("_total")) + 1)
-    return pos.withColumn("arrival", arrival.cast("int")).drop(
-        "_file", "_mtime", "_row", "_off", "_total")
+    position = F.col("_before") + F.col("_row") % STRETCH
+    return (rows.join(before, ["_file", "_stretch"])
+                .withColumn("arrival", (F.floor(position * arrivals / F.col("_total")) + 1).cast("int"))
+                .drop("_file", "_mtime", "_row", "_stretch", "_before", "_total"))
 
 
 def replay(spark: SparkSession, warehouse, log: DataFrame, arrivals: int, staging: str,
@@ -61,20 +63,21 @@ def replay(spark: SparkSession, warehouse, log: DataFrame, arrivals: int, stagin
     partitioned by arrival (a narrow write, no shuffle), so each run reads
     only the slices that have arrived and the slicing is not recomputed.
     Each run is a real incremental load into ``warehouse``; the report has
-    one row per run, built from a few aggregates per run.
+    one row per run.
     """
     log.write.mode("errorifexists").partitionBy("arrival").parquet(staging)
     staged = spark.read.schema(_with_arrival_last(log.schema)).parquet(staging)
-    report = []
+    # What each slice brings, counted once; a run has received the sum of those so far.
+    tracked = tracked_downloads(staged, tracking, keep=["arrival"]).groupBy("arrival").count()
+    slices = [{r["arrival"]: r["count"] for r in counts.collect()} for counts in (staged.groupBy("arrival").count(), tracked)]
+    report, n_stored = [], stored_rows(warehouse, table).count() if warehouse.exists(table) else 0
     for k in range(1, arrivals + 1):
-        arrived = staged.filter(F.col("arrival") <= k).drop("arrival")
-        extract = tracked_downloads(arrived, tracking)
-        before = stored_rows(warehouse, table).count() if warehouse.exists(table) else 0
-        mark = append_new(warehouse, table, extract)
+        before = n_stored
+        mark = append_new(warehouse, table, tracked_downloads(staged.filter(F.col("arrival") <= k), tracking))
         stored = warehouse.read(table)
         n_stored = stored.count()
-        n_tracked = extract.count()
-        report.append((k, arrived.count(), n_tracked, mark, n_stored - before, n_stored,
+        n_arrived, n_tracked = (sum(n for arrival, n in counts.items() if arrival <= k) for counts in slices)
+        report.append((k, n_arrived, n_tracked, mark, n_stored - before, n_stored,
                        n_tracked - n_stored, latest_instant(stored, "timestamp", "period")))
     return (spark.createDataFrame(report, REPORT)
             .withColumns({c: F.timestamp_micros(c) for c in ("mark_before", "high_water")}))

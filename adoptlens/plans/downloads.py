@@ -11,6 +11,8 @@ partial row per task and day, not a hot partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from adoptlens.config import DEFAULT_TRACKING, Tracking
@@ -22,12 +24,12 @@ from adoptlens.operators.filters import after_instant, keep_values
 EXTRACT_COLUMNS = ("timestamp", "country_code", "url", "project", "version", "type")
 
 
-def tracked_downloads(log: DataFrame, tracking: Tracking = DEFAULT_TRACKING) -> DataFrame:
+def tracked_downloads(log: DataFrame, tracking: Tracking = DEFAULT_TRACKING, keep: Sequence[str] = ()) -> DataFrame:
     """Downloads of the tracked packages strictly after the floor instant,
     with the ``file`` struct lifted to ``project``, ``version``, ``type``.
 
     Names match exactly; a NULL file, project or timestamp never matches.
-    Identical rows all stay.
+    Identical rows all stay.  ``keep`` names further columns to return.
     """
     rows = after_instant(keep_values(log, "file.project", tracking.packages),
                          "timestamp", tracking.floor_epoch)
@@ -35,7 +37,7 @@ def tracked_downloads(log: DataFrame, tracking: Tracking = DEFAULT_TRACKING) ->
         "timestamp", "country_code", "url",
         F.col("file.project").alias("project"),
         F.col("file.version").alias("version"),
-        F.col("file.type").alias("type"),
+        F.col("file.type").alias("type"), *keep,
     )
 
 
