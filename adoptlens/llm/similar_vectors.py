@@ -7,15 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from adoptlens.llm.components import connected_components
 from adoptlens.llm.staging import staged
 
 #: Vectors that the codebooks are fitted on, at most.
 SAMPLE = 20_000
-#: Vectors to a pair of codebook entries, about, and entries of a codebook at most.
-PER_CELL, ENTRIES = 200, 256
+#: Vectors to a pair of codebook entries, about, and sampled vectors to an entry at least.
+PER_CELL, PER_ENTRY = 200, 8
 #: Vectors that one task compares with as many others, about.
 BLOCK = 2_000
 
@@ -67,16 +68,15 @@ def _codebook(points: np.ndarray, entries: int, rng: np.random.Generator) -> np.
     return book
 
 
-def fit_index(sample: np.ndarray, total: int, cosine: float, recall: float) -> MultiIndex:
-    """Codebooks for unit vectors, with enough visits for the target recall.
+def fit_index(sample: np.ndarray, middle: int, total: int, cosine: float, recall: float) -> MultiIndex:
+    """Codebooks for unit vectors cut at ``middle``, with enough visits for the target recall.
 
     The visits are measured: from vectors of the sample, neighbours are made at
     exactly the cosine ``cosine`` in random directions, which are harder to find
     than any nearer ones; the fewest visits that reach ``recall`` of them count.
     """
     rng = np.random.default_rng(11)
-    entries = int(np.clip(np.sqrt(total / PER_CELL), 1, min(ENTRIES, len(sample))))
-    middle = sample.shape[1] // 2
+    entries = int(np.clip(np.sqrt(total / PER_CELL), 1, max(1, len(sample) // PER_ENTRY)))
     index = MultiIndex(tuple(_codebook(half.copy(), entries, rng)
                              for half in (sample[:, :middle], sample[:, middle:])))
     probes = sample[rng.choice(len(sample), min(len(sample), 2_000), replace=False)]
@@ -94,75 +94,65 @@ def fit_index(sample: np.ndarray, total: int, cosine: float, recall: float) -> M
     return index
 
 
-def _unit(column: pa.Array) -> np.ndarray:
-    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+def _unit(column: pa.Array, width: int) -> np.ndarray:
+    """Vectors scaled to length 1, with zeros up to ``width`` components, which change no cosine."""
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(float)
+    vectors = np.zeros((len(column), width))
+    vectors[np.arange(width) < pc.list_value_length(column).to_numpy()[:, None]] = values
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
-def _place(index: MultiIndex, searching: bool) -> Callable:
-    """Each vector with its own cell, or with the cells it searches, by their first entry."""
+def _place(index: MultiIndex, width: int) -> Callable:
+    """Each vector with the number of its own cell and of those that it searches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = len(index.halves[1])
         for batch in batches:
             for part in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
-                vectors = _unit(part.column("embedding"))
-                if searching:
-                    a, b = index.nearest(vectors)
-                    places = [(row, first, b[row][a[row] == first]) for row in range(len(part)) for first in np.unique(a[row])]
-                else:
-                    places = [(row, first, [second]) for row, (first, second) in enumerate(zip(*index.cells(vectors)))]
-                rows = pa.array([row for row, _, _ in places], pa.int64())
+                vectors = _unit(part.column("embedding"), width)
+                own, visited = (a.astype(np.int64) * entries + b for a, b in (index.cells(vectors), index.nearest(vectors)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c).take(rows) for c in ("class_id", "label", "copies", "embedding")),
-                     pa.array([int(first) for _, first, _ in places], pa.int32()),
-                     pa.array([np.asarray(s, np.int32) for _, _, s in places], pa.list_(pa.int32()))],
-                    names=["class_id", "label", "copies", "embedding", "first", "second"])
+                    [*part.columns, pa.array(own), pa.array(list(visited), pa.list_(pa.int64()))],
+                    names=[*part.schema.names, "own", "visited"])
 
     return run
 
 
-def _compare(cosine: float):
-    """Links between the searching and the indexed vectors of one block pair.
+def _compare(cosine: float, width: int) -> Callable:
+    """Links between the vectors of one cell and those that search it, a block of each.
 
-    Returns ``a, b, links``: for each searching vector the number of vectors it is
-    linked to (``a`` is ``b``), and links that hold each linked group together.
+    Returns ``a, b, links``: for each vector the number of vectors it is found to be
+    linked to (``a`` is ``b``), and links that hold each linked group together.  A link
+    found from one side counts for the vector in the cell too, unless that one
+    searches the other's cell and so counts it there.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
+    most = np.iinfo(np.int64).max
 
     def run(table: pa.Table) -> pa.Table:
-        searching = table.column("searching").to_numpy()
-        ids, copies = (table.column(c).to_numpy() for c in ("class_id", "copies"))
-        vectors = _unit(table.column("embedding").combine_chunks())
-        second = table.column("second").to_pylist()
-        out = []
-        stored = np.flatnonzero(~searching)
-        cell = np.array([second[i][0] for i in stored], np.int64)
-        visited = {c: [] for c in np.unique(cell)}
-        for i in np.flatnonzero(searching):
-            for c in second[i]:
-                if c in visited:
-                    visited[c].append(i)
-        for c, askers in visited.items():
-            if not askers:
-                continue
-            asker, other = np.array(askers), stored[cell == c]
-            near = (vectors[asker] @ vectors[other].T >= cosine) & (ids[asker][:, None] != ids[other])
-            linked = near.any(1)
-            asker, near = asker[linked], near[linked]
-            if not len(asker):
-                continue
-            out += zip(ids[asker], ids[asker], near @ copies[other])
-            roots = np.minimum(ids[asker], np.where(near, ids[other], np.iinfo(np.int64).max).min(1))
-            while True:
-                across = np.where(near, roots[:, None], np.iinfo(np.int64).max).min(0)
-                spread = np.minimum(roots, np.where(near, across, np.iinfo(np.int64).max).min(1))
-                if (spread == roots).all():
-                    break
-                roots = spread
-            out += zip(ids[asker], roots, np.zeros(len(asker), int))
-            found = near.any(0)
-            out += zip(ids[other][found], across[found], np.zeros(int(found.sum()), int))
-        return pa.table([pa.array([int(row[i]) for row in out], pa.int64()) for i in range(3)], schema=schema)
+        stored = table.column("visited").is_valid().to_numpy()
+        ids, copies, own = (table.column(c).to_numpy() for c in ("class_id", "copies", "own"))
+        vectors = _unit(table.column("embedding").combine_chunks(), width)
+        asker, other = np.flatnonzero(~stored), np.flatnonzero(stored)
+        near = (vectors[asker] @ vectors[other].T >= cosine) & (ids[asker][:, None] != ids[other])
+        linked, found = near.any(1), near.any(0)
+        near, asker, other = near[linked][:, found], asker[linked], other[found]
+        if not len(asker):
+            return schema.empty_table()
+        cells, cell = np.unique(own[asker], return_inverse=True)
+        visited = np.array(table.column("visited").take(pa.array(other)).to_pylist())
+        mutual = np.array([(visited == c).any(1) for c in cells])
+        roots = np.minimum(ids[asker], np.where(near, ids[other], most).min(1))
+        while True:
+            across = np.where(near, roots[:, None], most).min(0)
+            spread = np.minimum(roots, np.where(near, across, most).min(1))
+            if (spread == roots).all():
+                break
+            roots = spread
+        none = np.zeros(len(asker) + len(other), np.int64)
+        return pa.table([np.concatenate(parts) for parts in (
+            (ids[asker], ids[other], ids[asker], ids[other]), (ids[asker], ids[other], roots, across),
+            (near @ copies[other], copies[asker] @ (near & ~mutual[cell]), none))], schema=schema)
 
     return run
 
@@ -180,20 +170,18 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     most ``SAMPLE`` vectors.  A vector is compared, in double precision, with those in
     the cells nearest to it; the number of cells is fitted to find the share ``recall``
     of neighbours at the threshold.  Large cells are split into blocks of about
-    ``BLOCK``, and only counts and the links that connect a group leave a task.
+    ``BLOCK``, and only counts and the links that connect a group leave a task.  A link
+    counts for both its vectors.
 
-    NULL and zero vectors, those with NULL or non-finite components, those of another
-    length than most, and those without a label link with nothing and keep their own
-    id.  Repeated rows count as vectors of their own.
+    Vectors link with those of their own length only.  NULL and zero vectors, those with
+    NULL or non-finite components and those without a label link with nothing and keep
+    their own id.  Repeated rows count as vectors of their own.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("embedding"),
                           F.col(label_col).alias("label"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = (F.col("label").isNotNull() & F.col("embedding").isNotNull() & ~odd
               & F.exists("embedding", lambda x: x != 0))
-    length = (rows.where(usable).groupBy(F.size("embedding").alias("n")).count()
-              .orderBy(F.desc("count"), "n").first())
-    usable &= F.size("embedding") == (length["n"] if length else 0)
     # -0.0 and 0.0 are the same component.
     keyed = rows.withColumn("class_id", F.when(usable, F.xxhash64(
         "label", F.transform("embedding", lambda x: x + F.lit(0.0)))))
@@ -202,11 +190,12 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("label").alias("label"),
         F.first("embedding").alias("embedding")), "classes")
 
-    total = classes.count()
-    sample = classes.orderBy("class_id").select("embedding").limit(SAMPLE).toArrow().column("embedding")
-    if total:
-        index = fit_index(_unit(sample.combine_chunks()), total, cosine, recall)
-        found = _links(classes, index, cosine)
+    sizes = classes.agg(F.count("*").alias("total"), F.max(F.size("embedding")).alias("width"),
+                        F.mode(F.size("embedding"), True).alias("usual")).first()
+    if sizes["total"]:
+        sample = classes.orderBy("class_id").select("embedding").limit(SAMPLE).toArrow().column("embedding")
+        index = fit_index(_unit(sample.combine_chunks(), sizes["width"]), sizes["usual"] // 2, sizes["total"], cosine, recall)
+        found = _links(classes, index, sizes["width"], cosine)
     else:
         found = classes.select(F.col("class_id").alias("a"), F.col("class_id").alias("b"), F.col("copies").alias("links"))
     found = staged(found, "links")
@@ -226,24 +215,23 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(False))))
 
 
-def _links(classes: DataFrame, index: MultiIndex, cosine: float) -> DataFrame:
+def _links(classes: DataFrame, index: MultiIndex, width: int, cosine: float) -> DataFrame:
     """Every class looked up in the index of all classes."""
-    kind = classes.schema["label"].dataType.simpleString()
-    schema = f"class_id long, label {kind}, copies long, embedding array<double>, first int, second array<int>"
-    columns = classes.select("class_id", "label", "copies", "embedding")
-    stored = columns.mapInArrow(_place(index, False), schema)
-    askers = columns.mapInArrow(_place(index, True), schema)
-    key = ["label", "first"]
+    rows = classes.select("class_id", "label", F.size("embedding").alias("length"), "copies", "embedding")
+    schema = T.StructType([*rows.schema.fields]).add("own", "long").add("visited", T.ArrayType(T.LongType()))
+    placed = staged(rows.mapInArrow(_place(index, width), schema), "placed-vectors")
+    stored = placed.withColumn("cell", F.col("own"))
+    askers = placed.withColumn("cell", F.explode("visited")).withColumn("visited", F.lit(None).cast("array<long>"))
+    key = ["label", "length", "cell"]
     sizes = (stored.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("stored_blocks"))
              .join(askers.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asking_blocks")), key))
 
-    def spread(rows: DataFrame, own: str, other: str, asking: bool) -> DataFrame:
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one block of its side, once for every block of the other side."""
         return (rows.join(sizes, key)
                 .withColumn(own, F.pmod(F.xxhash64("class_id"), F.col(f"{own}_blocks")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-                .select(*key, "stored", "asking", "class_id", "copies", "embedding", "second",
-                        F.lit(asking).alias("searching")))
+                .drop("stored_blocks", "asking_blocks"))
 
-    met = spread(stored, "stored", "asking", False).unionByName(spread(askers, "asking", "stored", True))
-    return met.groupBy(*key, "stored", "asking").applyInArrow(_compare(cosine), "a long, b long, links long")
+    met = spread(stored, "stored", "asking").unionByName(spread(askers, "asking", "stored"))
+    return met.groupBy(*key, "stored", "asking").applyInArrow(_compare(cosine, width), "a long, b long, links long")

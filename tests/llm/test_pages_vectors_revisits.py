@@ -83,6 +83,26 @@ def test_vectors_match_brute_force(spark):
             assert (row.n_links, row.component_id, row.kept) == (0, key, True)
 
 
+def test_links_count_at_both_ends_and_for_every_length(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for pair in range(3000):  # each vector has one neighbour at most
+        first = rng.normal(size=32 if pair % 3 else 24)
+        second = first + rng.normal(size=len(first)) * np.linalg.norm(first) * 0.36 / len(first) ** 0.5
+        rows += [(2 * pair, first.tolist(), 0), (2 * pair + 1, second.tolist(), 0)]
+    near = {i // 2 for (i, a, _), (_, b, _) in zip(rows[::2], rows[1::2])
+            if np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b) >= 0.93}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    # So few cells are searched that many links are found from one side only, or not at all.
+    links = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table, cosine=0.93, recall=0.3).collect()}
+    found = {pair for pair in range(3000) if links[2 * pair][0]}
+    assert found <= near and 0.3 * len(near) < len(found) < len(near)
+    assert {pair % 3 == 0 for pair in found} == {True, False}
+    for pair in range(3000):
+        expected = [(1, 2 * pair)] * 2 if pair in found else [(0, 2 * pair), (0, 2 * pair + 1)]
+        assert [links[2 * pair], links[2 * pair + 1]] == expected
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(empty).count() == 0
