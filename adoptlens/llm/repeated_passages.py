@@ -19,7 +19,8 @@ _ENDS = np.isin(np.arange(256), list(b".!?"))
 def units(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passages of a text: their hashes, and the bytes where each starts and ends.
 
-    Texts are cut at each line, each sentence and each capitalised word, and between
+    Every line is one, however short, and with it every paragraph.  Longer passages need
+    not follow lines.  For them texts are cut at each line, each sentence and each capitalised word, and between
     them where the words themselves tell (:func:`_fill`), so that every run of twice
     ``least_words`` words holds a passage whatever surrounds it.  From every
     such place a passage takes in as many parts as make ``least_words`` words, and so
@@ -28,13 +29,14 @@ def units(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     A-Z and the kind of white space do not change a hash.
     """
     words, starts, ends = located_words(text)
-    if len(words) < least_words:
-        return words[:0], starts[:0], ends[:0]
+    if not len(words):
+        return words, starts, ends
     codes = np.frombuffer(text, np.uint8)
     first, second = codes[starts], codes[np.minimum(starts + 1, len(codes) - 1)]
     capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     line = np.flatnonzero(codes == 10)
-    opens = capital | (np.diff(np.searchsorted(line, starts), prepend=-1) > 0)
+    begins_line = np.diff(np.searchsorted(line, starts), prepend=-1) > 0
+    opens = capital | begins_line
     opens[1:] |= _ENDS[codes[ends[:-1] - 1]]
     _fill(opens, words, max(1, (least_words + 2) // 3 - 1))
     bounds = np.append(np.flatnonzero(opens), len(words))
@@ -43,7 +45,9 @@ def units(text: bytes, least_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     until = np.searchsorted(bounds, bounds + least_words)
     since = np.searchsorted(bounds, bounds - least_words, "right") - 1
     ahead, back = until < len(bounds), since >= 0
-    pairs = np.unique(np.concatenate([place[ahead] * len(bounds) + until[ahead], since[back] * len(bounds) + place[back]]))
+    lines = np.searchsorted(bounds, np.append(np.flatnonzero(begins_line), len(words)))
+    pairs = np.unique(np.concatenate([place[ahead] * len(bounds) + until[ahead], since[back] * len(bounds) + place[back],
+                                      lines[:-1] * len(bounds) + lines[1:]]))
     begin, end = (bounds[x] for x in np.divmod(pairs, len(bounds)))
     return run_hashes(words, begin, end), starts[begin], ends[end - 1]
 
@@ -131,10 +135,10 @@ def _remove(least_words: int, text_col: str, spans_type: pa.DataType):
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                     least_words: int = 25) -> DataFrame:
-    """``docs`` with each repeated passage left only where it occurs first.
+    """``docs`` with each repeated line or passage left only where it occurs first.
 
-    Passages are lines, sentences or parts of them, of at least ``least_words`` words together
-    (:func:`units`).  They are hashed and grouped over all documents; the occurrence
+    Lines count whatever their length, and so do passages of ``least_words`` words or more
+    that are made of sentences or parts of them (:func:`units`).  They are hashed and grouped over all documents; the occurrence
     in the document with the lowest id, and there the first, stays, and all others
     are cut out of their texts.  All columns of ``docs`` are returned, with ``removed``
     added (or replaced): the spans cut out, as ``start`` and ``end`` characters of the
@@ -151,8 +155,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = rows.schema["rank"].dataType.simpleString()
     found = staged(rows.mapInArrow(
         _occurrences(least_words), f"digest long, rank {kind}, row_key long, place long, again boolean"), "passages")
-    firsts = (found.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-              .where("first < last").select("digest", "first"))
+    # Stored by itself, so that Spark can split the join of a digest that very many texts share.
+    firsts = staged(found.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+                    .where("first < last").select("digest", "first"), "first-occurrences")
     later = found.join(firsts, "digest").where(F.col("rank") > F.col("first")).select("row_key", "place")
     places = (later.unionByName(found.where("again").select("row_key", "place"))
               .groupBy("row_key").agg(F.collect_set("place").alias("places")))

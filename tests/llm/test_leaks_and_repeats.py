@@ -107,12 +107,34 @@ def test_repeated_passages_stay_once(spark):
     assert [r.doc_id for r in got if r.text and passage in r.text] == [1]
     for r in got:
         text, spans = original[r.doc_id], r.removed
-        assert bool(spans) == (r.doc_id % 2 == 1 and 1 < r.doc_id < 30)
+        assert bool(spans) == (r.doc_id % 2 == 1 and 1 < r.doc_id < 30 or r.doc_id == 103)
         if text is not None:
             edges = [0, *(x for s in spans for x in (s.start, s.end)), len(text)]
             assert r.text == "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+def test_each_line_stays_once_however_short(spark):
+    rng = random.Random(17)
+    shared = [" ".join(rng.choice(VOCABULARY) for _ in range(rng.randint(1, 30))) for _ in range(60)] + ["}", "* * *"]
+    texts = []
+    for _ in range(80):
+        lines = [rng.choice(shared) if rng.random() < 0.5 else f"own {rng.randrange(10**9)} {rng.randrange(10**9)}"
+                 for _ in range(rng.randint(1, 12))]
+        texts.append("\n".join(rng.choice([line, line.upper(), f"  {line} "]) for line in lines))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in without_repeats(docs).collect()}
+    seen = set()
+    for number, text in enumerate(texts):
+        left = []
+        for line in (" ".join(line.split()).lower() for line in text.split("\n")):
+            if line not in seen:
+                left.append(line)
+            seen.add(line)
+        assert [" ".join(line.split()).lower() for line in got[number].text.split("\n") if line.strip()] == left
+        edges = [0, *(x for s in got[number].removed for x in (s.start, s.end)), len(text)]
+        assert got[number].text == "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
 def test_runs_without_marks_or_capitals_hold_a_passage():
     rng = random.Random(11)
 
