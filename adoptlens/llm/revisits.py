@@ -107,13 +107,17 @@ def resolve_revisits(records: DataFrame, *, slice_minutes: int = 60) -> DataFram
         F.when(source.isNull(), "missing").when(same.isNull(), "unchecked").when(same, "resolved")
         .otherwise("changed").alias("outcome"))
 
-    wanted = F.when(F.col("outcome") == "resolved", F.col("source_id")).alias("_wanted")
+    # Those without a source look for themselves, in vain: so many equal keys would meet in one task.
+    resolved = F.col("outcome") == "resolved"
+    wanted = F.when(resolved, F.col("source_id")).otherwise(F.col("record_id"))
     bodies = (records.where(full).select(
-        F.col("record_id").alias("_wanted"), F.col("status").alias("_status"), "payload",
-        F.coalesce(lower_names("headers"), F.expr("map('', '')")).alias("_stored")).dropDuplicates(["_wanted"]))
-    return (judged.withColumn("_wanted", wanted).join(bodies, "_wanted", "left")
-            .select("record_id", "url", "captured_at", "source_id", "outcome",
-                    F.coalesce("_status", "status").alias("status"),
-                    F.map_filter(F.when(F.col("_stored").isNull(), F.col("_headers"))
-                                 .otherwise(merged_headers(F.col("_stored"), F.col("_headers"))),
-                                 lambda name, _: name != "").alias("headers"), "payload"))
+        F.col("record_id").alias("_wanted"), F.struct("status", "payload", F.coalesce(
+            lower_names("headers"), F.expr("map('', '')")).alias("headers")).alias("_body")).dropDuplicates(["_wanted"]))
+    joined = judged.withColumn("_wanted", wanted).join(bodies, "_wanted", "left").withColumn(
+        "_body", F.when(resolved, F.col("_body")))
+    return joined.select(
+        "record_id", "url", "captured_at", "source_id", "outcome",
+        F.coalesce("_body.status", "status").alias("status"),
+        F.map_filter(F.when(F.col("_body").isNull(), F.col("_headers"))
+                     .otherwise(merged_headers(F.col("_body.headers"), F.col("_headers"))),
+                     lambda name, _: name != "").alias("headers"), "_body.payload")
