@@ -96,6 +96,14 @@ def filled_levels(daily: DataFrame, entity: str, level: str, signal: str) -> Dat
         F.lit(signal).alias("signal"), "entity", "day", "level", "carried")
 
 
+def daily_gain(levels: DataFrame) -> DataFrame:
+    """What all entities of a signal gained together on each day, from ``filled_levels``.
+    An entity counts from its second day on."""
+    changes = previous_value(levels, ["signal", "entity"], "day", "level", "_day", "_level")
+    return (changes.filter(F.col("_level").isNotNull()).groupBy("signal", "day")
+                   .agg(F.sum(F.col("level") - F.col("_level")).alias("value")))
+
+
 def history_overlap(star_snapshots: DataFrame, star_history: DataFrame) -> DataFrame:
     """(day, project) keys given by both history and live readings, with
     each side's largest value and which one the daily maximum keeps."""

@@ -18,7 +18,7 @@ from adoptlens import schemas
 from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.functions.time import utc_day
 from adoptlens.operators.series import last_complete_day, zero_filled
-from adoptlens.plans import chat, counters, downloads, forecast, summary
+from adoptlens.plans import chat, counters, downloads, forecast, impact, summary
 from adoptlens.plans.exports import count_revisions, late_share, load_export
 from adoptlens.plans.profile import column_profile
 from adoptlens.plans.refresh import build_summaries, extend_downloads, stage_validated
@@ -579,6 +579,22 @@ def adoption_milestones(spark, data_dir):
     return summary.milestones(levels, since_start=tag(counted, "downloads", "project", "total"))
 
 
+def release_impact(spark, data_dir):
+    """What each tracked release added to downloads, pulls, stars and messages in its
+    first two weeks, compared with the same weekdays of the four weeks before."""
+    extract, messages = _extract(spark, data_dir), _t(spark, data_dir, "chat_messages")
+    own = zero_filled(downloads.daily_by_project(extract), ["project"], "day", "downloads",
+                      last_complete_day(_raw_log(spark, data_dir), "timestamp"))
+    posts = chat.daily_live(messages).groupBy("day").agg(F.sum("messages").alias("value"))
+    posts = zero_filled(posts, [], "day", "value", last_complete_day(messages, "message_time"))
+    levels = counters.filled_levels(counters.daily_pulls(_t(spark, data_dir, "pull_snapshots")), "image", "total_pulls", "pulls")
+    levels = levels.unionByName(counters.filled_levels(_daily_stars(spark, data_dir), "project", "stars", "stars"))
+    return impact.release_impact(
+        impact.releases(downloads.by_version(extract)),
+        own.select(F.lit("downloads").alias("signal"), "project", "day", F.col("downloads").alias("value")),
+        counters.daily_gain(levels).unionByName(posts.select(F.lit("messages").alias("signal"), "day", "value")))
+
+
 def source_column_profile(spark, data_dir):
     """Rows, missing and distinct values of every column of the six source tables."""
     tables = ("download_log", "pull_snapshots", "star_snapshots", "star_history", "chat_messages", "chat_history")

@@ -51,10 +51,10 @@ def test_top_authors_keep_a_partial_top_k_before_the_shuffle(spark, tiny):
     assert final < by_domain < partial < by_author
 
 
-# Every batch job (stream jobs run queries of their own; the arrival replay
-# returns a small report built from per-run counts).
+# Every batch job (stream jobs run queries of their own; the replays of arrivals
+# return what a long row of runs stored or reported).
 NAMES = [n for n in job_names()
-         if not n.startswith("stream_") and n != "incremental_runs_over_arrivals"]
+         if not n.startswith("stream_") and n not in ("incremental_runs_over_arrivals", "load_from_growing_log")]
 
 
 @pytest.mark.parametrize("name", NAMES)
