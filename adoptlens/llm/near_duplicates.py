@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from adoptlens.llm.components import connected_components
-from adoptlens.llm.shingles import shingle_set
+from adoptlens.llm.shingles import mix, shingle_set
 from adoptlens.llm.staging import staged
 
 #: Hashes in a band and number of bands: two texts of similarity 0.8 share no band
@@ -18,8 +18,9 @@ from adoptlens.llm.staging import staged
 BAND_SIZE, BANDS = 5, 28
 #: One-byte hashes compared in verification, in batches.
 SKETCH, BATCH = 128, 32
-#: Text bytes in one block of a candidate group.
+#: Text bytes in one block of a candidate group, and signatures in one part of it.
 BLOCK_BYTES = 2 << 20
+PART_ROWS = 1 << 13
 
 
 @lru_cache(maxsize=4)
@@ -40,13 +41,19 @@ def min_hashes(shingles: np.ndarray, count: int, seed: int) -> np.ndarray:
     return least
 
 
+def band_keys(shingles: np.ndarray) -> np.ndarray:
+    """One key for each band of min-hashes; two sets share it where the whole band agrees."""
+    high, low = (half.astype(np.uint64) for half in _seeds(BAND_SIZE, 3))
+    rows = min_hashes(shingles, BANDS * BAND_SIZE, 1).reshape(BANDS, BAND_SIZE)
+    keys = mix((rows * (high << np.uint64(32) | low)).sum(axis=1, dtype=np.uint64))
+    return (keys * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
+
+
 def _describe(words: int):
     """Rows of ``id, text`` to their shingle count, set digest and band keys."""
     schema = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), ("n_bytes", pa.int64()),
                         ("n_shingles", pa.int64()), ("class_id", pa.int64()),
                         ("bands", pa.list_(pa.int64()))])
-    weights = np.random.default_rng(3).integers(0, 1 << 62, BAND_SIZE, dtype=np.uint64)
-    weights = weights * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,10 +69,7 @@ def _describe(words: int):
                     continue
                 powers = np.uint64(2) * np.arange(1, len(shingles) + 1, dtype=np.uint64) + np.uint64(1)
                 classes.append(int((shingles * powers).sum(dtype=np.uint64).astype(np.int64)))
-                rows = min_hashes(shingles, BANDS * BAND_SIZE, 1).reshape(BANDS, BAND_SIZE)
-                keys = (rows * weights).sum(axis=1, dtype=np.uint64) ^ (rows[:, 0].astype(np.uint64) << np.uint64(7))
-                keys = keys * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
-                bands.append(keys.astype(np.int64))
+                bands.append(band_keys(shingles))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_key"), pa.array(lengths, pa.int64()),
                  pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
@@ -94,51 +98,44 @@ def matches_needed(threshold: float, miss: float) -> list[int]:
     return out
 
 
-class _Forest:
-    """Union-find over the rows of one block pair."""
+def _possible(bands: np.ndarray, sketches: np.ndarray, needed: list[int], row: int, rest: np.ndarray) -> np.ndarray:
+    """Those of ``rest`` that share a band with ``row`` and may be similar enough by all batches."""
+    rest = rest[(bands[rest] == bands[row]).any(axis=1)]
+    equal = np.zeros(len(rest), np.int64)
+    for k, least in enumerate(needed):
+        part = slice(k * BATCH, (k + 1) * BATCH)
+        equal += (sketches[rest, part] == sketches[row, part]).sum(axis=1)
+        rest, equal = rest[equal >= least], equal[equal >= least]
+    return rest
+
 
-    def __init__(self, count: int):
-        self.root = np.arange(count)
+_MEMBER = "group_id long, block int, blocks int, class_id long, root long, bands array<long>, sketch binary"
 
-    def join(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Link ``row`` to those of ``others`` that it was not yet connected to, one of each tree."""
-        roots, first = np.unique(self.root[others], return_index=True)
-        new = roots != self.root[row]
-        self.root[np.isin(self.root, roots)] = self.root[row]
-        return others[first[new]]
 
+def _verify(words: int, percent: int, miss: float, across: bool = False):
+    """Texts that meet in a task, each with the ``root`` it is then known to be connected to.
 
-def _verify(words: int, percent: int, miss: float):
-    """Links of one pair of blocks of a candidate group, as a spanning forest."""
+    Texts of one root on arrival count as connected; with ``across``, so do those of one
+    block as compared.  Texts of groups with several blocks keep their signatures.
+    """
     needed = matches_needed(percent / 100, miss)
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
-        ids, at = np.unique(table.column("class_id").to_numpy(), return_index=True)
-        block = table.column("block").to_numpy()[at]
-        texts = table.column("text")
-        sets = [shingle_set(texts[int(i)].as_py(), words) for i in at]
-        bands = np.stack([min_hashes(s, BANDS * BAND_SIZE, 1) for s in sets]).reshape(-1, BANDS, BAND_SIZE)
-        bands = np.ascontiguousarray(bands).view(f"V{4 * BAND_SIZE}")[..., 0]
-        bands = np.unique(bands.ravel(), return_inverse=True)[1].reshape(-1, BANDS)
+        table = table.combine_chunks()
+        root, block = table.column("root").to_numpy().copy(), table.column("block").to_numpy()
+        sets = [shingle_set(text.as_py(), words) for text in table.column("text")]
+        bands = np.stack([band_keys(s) for s in sets])
         sketches = np.stack([min_hashes(s, SKETCH, 2) for s in sets]).astype(np.uint8)
         sizes = np.array([len(s) for s in sets])
         codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
         ends = np.cumsum(sizes)
         present = np.zeros(int(codes.max()) + 1, bool)
-        forest, links = _Forest(len(ids)), []
-        across = table.column("left")[0].as_py() != table.column("right")[0].as_py()
-        for i in range(len(ids) - 1):
-            rest = np.arange(i + 1, len(ids))
-            rest = rest[forest.root[rest] != forest.root[i]]
+        for i in range(len(sets) - 1):
+            rest = np.arange(i + 1, len(sets))
+            rest = rest[root[rest] != root[i]]
             if across:
                 rest = rest[block[rest] != block[i]]
-            rest = rest[(bands[rest] == bands[i]).any(axis=1)]
-            equal = np.zeros(len(rest), np.int64)
-            for k, least in enumerate(needed):
-                part = slice(k * BATCH, (k + 1) * BATCH)
-                equal += (sketches[rest, part] == sketches[i, part]).sum(axis=1)
-                rest, equal = rest[equal >= least], equal[equal >= least]
+            rest = _possible(bands, sketches, needed, i, rest)
             if not len(rest):
                 continue
             own = codes[ends[i] - sizes[i]:ends[i]]
@@ -146,13 +143,94 @@ def _verify(words: int, percent: int, miss: float):
             shared = np.array([np.count_nonzero(present[codes[ends[j] - sizes[j]:ends[j]]]) for j in rest])
             present[own] = False
             linked = rest[100 * shared >= percent * (sizes[rest] + sizes[i] - shared)]
-            links += [(ids[i], ids[j]) for j in forest.join(i, linked)]
-        return pa.table([pa.array([int(a) for a, _ in links], pa.int64()),
-                         pa.array([int(b) for _, b in links], pa.int64())], schema=schema)
+            root[np.isin(root, root[linked])] = root[i]
+        signed = not across and table.column("blocks")[0].as_py() > 1
+        return pa.table({
+            **{name: table.column(name) for name in ("group_id", "block", "blocks", "class_id")},
+            "root": pa.array(root),
+            "bands": pa.array(list(bands) if signed else [None] * len(sets), pa.list_(pa.int64())),
+            "sketch": pa.array([s.tobytes() if signed else None for s in sketches], pa.binary())})
+
+    return run
+
+
+def _still_possible(percent: int, miss: float):
+    """For the signatures of two parts of a group: each text with the blocks that may hold a link for it."""
+    needed = matches_needed(percent / 100, miss)
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        root, block = table.column("root").to_numpy(), table.column("block").to_numpy()
+        part = table.column("part").to_numpy()
+        bands = np.stack(table.column("bands").to_numpy())
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+        across = table.column("left")[0].as_py() != table.column("right")[0].as_py()
+        blocks, place = np.unique(block, return_inverse=True)
+        found = np.zeros((len(root), len(blocks)), bool)
+        for i in range(len(root) - 1):
+            rest = np.arange(i + 1, len(root))
+            rest = rest[(root[rest] != root[i]) & (block[rest] != block[i])]
+            if across:
+                rest = rest[part[rest] != part[i]]
+            rest = _possible(bands, sketches, needed, i, rest)
+            found[i, place[rest]] = True
+            found[rest, place[i]] = True
+        at, other = np.nonzero(found)
+        return table.select(["group_id", "block", "blocks", "class_id", "root"]).take(pa.array(at)).append_column(
+            "other", pa.array(blocks[other]))
 
     return run
 
 
+def _pairs_of(count: str, own: str):
+    """Rows copied to every pair of parts that their own one, ``own`` of ``count``, is in."""
+    return F.explode(F.transform(F.sequence(F.lit(0), F.col(count) - 1), lambda other: F.struct(
+        F.least(F.col(own), other).alias("left"), F.greatest(F.col(own), other).alias("right")))).alias("pair")
+
+
+def _links_across(members: DataFrame, with_texts, words: int, percent: int, miss: float) -> DataFrame:
+    """Links between the blocks of groups that have several: ``class_id`` and a text it is connected to.
+
+    ``members`` were verified within their blocks.  First each tree found there meets
+    the one text of another tree that it shares most bands with, which connects the
+    copies of one text at the cost of two texts a tree.  Of what is still apart, only
+    signatures are compared; texts travel where these leave a link possible.
+    """
+    keys = members.select("root", "class_id", F.explode("bands").alias("band"))
+    firsts = keys.groupBy("band", "root").agg(F.min("class_id").alias("own"))
+    centres = (firsts.groupBy("band").agg(F.min("own").alias("other"), F.count("*").alias("trees"))
+               .where("trees > 1"))
+    nearest = (firsts.join(centres, "band").where("own != other").groupBy("root", "own", "other").count()
+               .groupBy("root").agg(F.max(F.struct("count", "own", "other")).alias("best")))
+    meeting = nearest.select(F.col("root").alias("group_id"),
+                             F.explode(F.array("best.own", "best.other")).alias("class_id"))
+    bridges = staged(with_texts(meeting.select("group_id", F.lit(0).alias("block"), F.lit(1).alias("blocks"),
+                                               "class_id", F.col("class_id").alias("root")))
+                     .groupBy("group_id").applyInArrow(_verify(words, percent, miss), _MEMBER)
+                     .where("class_id != root").select("class_id", "root"), "bridges")
+
+    trees = connected_components(members.select("class_id", "root").unionByName(bridges))
+    apart = (members.drop("root").join(trees.withColumnsRenamed({"node": "class_id", "component": "root"}),
+                                       "class_id", "left")
+             .withColumn("root", F.coalesce("root", "class_id")))
+    mixed = (apart.select("root", F.explode("bands").alias("band")).groupBy("band")
+             .agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"))
+    open_ids = (apart.select("class_id", F.explode("bands").alias("band")).join(mixed, "band", "left_semi")
+                .select("class_id").distinct())
+    apart = staged(apart.join(open_ids, "class_id", "left_semi"), "apart")
+    parts = apart.groupBy("group_id").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    possible = staged(apart.join(parts, "group_id")
+                      .withColumn("part", F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int"))
+                      .select("*", _pairs_of("parts", "part")).select("*", "pair.*").drop("pair", "parts")
+                      .groupBy("group_id", "left", "right")
+                      .applyInArrow(_still_possible(percent, miss), "group_id long, block int, blocks int, "
+                                    "class_id long, root long, other int").distinct(), "possible")
+    found = (with_texts(possible.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
+             .groupBy("group_id", "left", "right")
+             .applyInArrow(_verify(words, percent, miss, across=True), _MEMBER))
+    return trees.toDF("class_id", "root").unionByName(found.select("class_id", "root"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                     words: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
     """Each document's group of near-duplicates.
@@ -166,11 +244,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
       meet in pairs.
     * Texts that share a band of min-hashes fall into one candidate group, found
       as connected components of links to each band's smallest text.  A group is
-      cut into blocks of bounded size; only pairs of blocks meet in a task.
+      cut into blocks of bounded size, and each block is verified in one task.
     * There, pairs that share a band are compared by batches of hashes and dropped
       once the posterior probability of a sufficient similarity is below ``miss``.
-      The rest is verified on the full shingle sets, and only a spanning forest
-      of the links leaves the task.
+      The rest is verified on the full shingle sets, and only the tree that each
+      text belongs to leaves the task.
+    * Blocks of one group are then joined by their signatures; texts travel again
+      only where these leave a link between trees possible.
 
     NULL, empty and blank texts have no shingles, link with nothing and keep
     their own id.  Texts with fewer words than a shingle are one shingle.  A NULL
@@ -178,33 +258,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated rows.  Other columns of ``docs`` are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    rows = rows.withColumn("text_key", F.xxhash64("id", "text"))
     described = staged(rows.mapInArrow(
         _describe(words), "id long, text_key long, n_bytes long, n_shingles long, class_id long, bands array<long>"),
         "sketches")
 
     classes = described.where("class_id is not null").groupBy("class_id").agg(
-        F.min("id").alias("first_id"),
-        F.min(F.struct("id", "text_key", "n_bytes")).alias("sample"))
+        F.min("id").alias("first_id"), F.min(F.struct("text_key", "n_bytes")).alias("sample"))
     keys = (described.where("class_id is not null").select("class_id", F.explode("bands").alias("band")))
     lowest = (keys.groupBy("band").agg(F.min("class_id").alias("lowest"), F.max("class_id").alias("highest"))
               .where("lowest < highest").drop("highest"))
     candidates = connected_components(
         keys.join(lowest, "band").where("class_id > lowest").select("class_id", "lowest"))
 
-    members = (candidates.select(F.col("node").alias("class_id"), "component")
-               .unionByName(candidates.select(F.col("component").alias("class_id"), "component").distinct())
-               .join(classes.select("class_id", "sample.*"), "class_id"))
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
-    placed = (members.join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")))
-    met = (placed.join(rows, placed["id"].eqNullSafe(rows["id"]) & (placed["text_key"] == rows["text_key"]))
-           .select("component", "class_id", "block", "text",
-                   F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-           .select("component", "class_id", "block", "text", F.least("block", "other").alias("left"),
-                   F.greatest("block", "other").alias("right")))
-    links = (met.groupBy("component", "left", "right")
-             .applyInArrow(_verify(words, percent, miss), "a long, b long"))
+    members = staged(candidates.select(F.col("node").alias("class_id"), F.col("component").alias("group_id"))
+                     .unionByName(candidates.select(F.col("component").alias("class_id"),
+                                                    F.col("component").alias("group_id")).distinct())
+                     .join(classes.select("class_id", "sample.*"), "class_id"), "candidates")
+
+    def with_texts(met: DataFrame) -> DataFrame:
+        return (met.join(members.select("class_id", "text_key"), "class_id").join(rows, "text_key")
+                .dropDuplicates(["text_key", *met.columns]).select(*met.columns, "text"))
+
+    blocks = members.groupBy("group_id").agg(F.ceil(F.sum("n_bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
+    placed = members.join(blocks, "group_id").select(
+        "group_id", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int").alias("block"), "blocks",
+        "class_id", F.col("class_id").alias("root"))
+    verified = staged(with_texts(placed).groupBy("group_id", "block")
+                      .applyInArrow(_verify(words, percent, miss), _MEMBER), "verified")
+    links = verified.select("class_id", "root")
+    split = verified.where("blocks > 1")
+    if not split.isEmpty():
+        links = links.unionByName(_links_across(split, with_texts, words, percent, miss))
     linked = connected_components(links)
 
     linked = (linked.select(F.col("node").alias("class_id"), "component")
