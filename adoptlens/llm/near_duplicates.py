@@ -109,14 +109,15 @@ def _possible(bands: np.ndarray, sketches: np.ndarray, needed: list[int], row: i
     return rest
 
 
-_MEMBER = "group_id long, block int, blocks int, class_id long, root long, bands array<long>, sketch binary"
+_MEMBER = ("group_id long, block int, blocks int, class_id long, root long, bands array<long>, sketch binary, "
+           "text binary")
 
 
 def _verify(words: int, percent: int, miss: float, across: bool = False):
     """Texts that meet in a task, each with the ``root`` it is then known to be connected to.
 
     Texts of one root on arrival count as connected; with ``across``, so do those of one
-    block as compared.  Texts of groups with several blocks keep their signatures.
+    block as compared.  Texts of groups with several blocks keep their signatures and texts.
     """
     needed = matches_needed(percent / 100, miss)
 
@@ -149,7 +150,8 @@ def _verify(words: int, percent: int, miss: float, across: bool = False):
             **{name: table.column(name) for name in ("group_id", "block", "blocks", "class_id")},
             "root": pa.array(root),
             "bands": pa.array(list(bands) if signed else [None] * len(sets), pa.list_(pa.int64())),
-            "sketch": pa.array([s.tobytes() if signed else None for s in sketches], pa.binary())})
+            "sketch": pa.array([s.tobytes() if signed else None for s in sketches], pa.binary()),
+            "text": table.column("text") if signed else pa.nulls(len(sets), pa.binary())})
 
     return run
 
@@ -188,7 +190,7 @@ def _pairs_of(count: str, own: str):
         F.least(F.col(own), other).alias("left"), F.greatest(F.col(own), other).alias("right")))).alias("pair")
 
 
-def _links_across(members: DataFrame, with_texts, words: int, percent: int, miss: float) -> DataFrame:
+def _links_across(members: DataFrame, words: int, percent: int, miss: float) -> DataFrame:
     """Links between the blocks of groups that have several: ``class_id`` and a text it is connected to.
 
     ``members`` were verified within their blocks.  First each tree found there meets
@@ -196,17 +198,18 @@ def _links_across(members: DataFrame, with_texts, words: int, percent: int, miss
     copies of one text at the cost of two texts a tree.  Of what is still apart, only
     signatures are compared; texts travel where these leave a link possible.
     """
+    texts, members = members.select("class_id", "text"), members.drop("text")
     keys = members.select("root", "class_id", F.explode("bands").alias("band"))
     firsts = keys.groupBy("band", "root").agg(F.min("class_id").alias("own"))
     centres = (firsts.groupBy("band").agg(F.min("own").alias("other"), F.count("*").alias("trees"))
                .where("trees > 1"))
     nearest = (firsts.join(centres, "band").where("own != other").groupBy("root", "own", "other").count()
                .groupBy("root").agg(F.max(F.struct("count", "own", "other")).alias("best")))
-    meeting = nearest.select(F.col("root").alias("group_id"),
-                             F.explode(F.array("best.own", "best.other")).alias("class_id"))
-    bridges = staged(with_texts(meeting.select("group_id", F.lit(0).alias("block"), F.lit(1).alias("blocks"),
-                                               "class_id", F.col("class_id").alias("root")))
-                     .groupBy("group_id").applyInArrow(_verify(words, percent, miss), _MEMBER)
+    meeting = staged(nearest.select(F.col("root").alias("group_id"),
+                                    F.explode(F.array("best.own", "best.other")).alias("class_id")), "meeting")
+    bridges = staged(meeting.select("group_id", F.lit(0).alias("block"), F.lit(1).alias("blocks"),
+                                    "class_id", F.col("class_id").alias("root"))
+                     .join(texts, "class_id").groupBy("group_id").applyInArrow(_verify(words, percent, miss), _MEMBER)
                      .where("class_id != root").select("class_id", "root"), "bridges")
 
     trees = connected_components(members.select("class_id", "root").unionByName(bridges))
@@ -225,7 +228,8 @@ def _links_across(members: DataFrame, with_texts, words: int, percent: int, miss
                       .groupBy("group_id", "left", "right")
                       .applyInArrow(_still_possible(percent, miss), "group_id long, block int, blocks int, "
                                     "class_id long, root long, other int").distinct(), "possible")
-    found = (with_texts(possible.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}))
+    found = (possible.join(texts, "class_id")
+             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
              .groupBy("group_id", "left", "right")
              .applyInArrow(_verify(words, percent, miss, across=True), _MEMBER))
     return trees.toDF("class_id", "root").unionByName(found.select("class_id", "root"))
@@ -275,21 +279,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .unionByName(candidates.select(F.col("component").alias("class_id"),
                                                     F.col("component").alias("group_id")).distinct())
                      .join(classes.select("class_id", "sample.*"), "class_id"), "candidates")
-
-    def with_texts(met: DataFrame) -> DataFrame:
-        return (met.join(members.select("class_id", "text_key"), "class_id").join(rows, "text_key")
-                .dropDuplicates(["text_key", *met.columns]).select(*met.columns, "text"))
-
     blocks = members.groupBy("group_id").agg(F.ceil(F.sum("n_bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
-    placed = members.join(blocks, "group_id").select(
+    placed = staged(members.join(blocks, "group_id").select(
         "group_id", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int").alias("block"), "blocks",
-        "class_id", F.col("class_id").alias("root"))
-    verified = staged(with_texts(placed).groupBy("group_id", "block")
+        "class_id", F.col("class_id").alias("root"), "text_key"), "placed")
+    verified = staged(placed.join(rows.select("text_key", "text"), "text_key").drop("text_key")
+                      .repartition("group_id", "block").dropDuplicates(["group_id", "block", "class_id"])
+                      .groupBy("group_id", "block")
                       .applyInArrow(_verify(words, percent, miss), _MEMBER), "verified")
     links = verified.select("class_id", "root")
     split = verified.where("blocks > 1")
     if not split.isEmpty():
-        links = links.unionByName(_links_across(split, with_texts, words, percent, miss))
+        links = links.unionByName(_links_across(split, words, percent, miss))
     linked = connected_components(links)
 
     linked = (linked.select(F.col("node").alias("class_id"), "component")
