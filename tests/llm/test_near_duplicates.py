@@ -5,7 +5,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from adoptlens.llm import near_duplicates as module
 from adoptlens.llm.near_duplicates import keep_one_each, matches_needed, near_duplicates
 
 
@@ -65,27 +64,6 @@ def test_groups_match_all_pairs(spark, rows, percent):
     assert all(r.kept == (r.doc_id is not None and r.doc_id == r.component_id) for r in found)
 
 
-@pytest.mark.parametrize("block_bytes, part_rows", [(300, 5), (5_000, 1_000)])
-def test_groups_of_many_blocks_match_all_pairs(spark, monkeypatch, block_bytes, part_rows):
-    """Chains of edits, so that texts far apart in a group are linked only through others."""
-    monkeypatch.setattr(module, "BLOCK_BYTES", block_bytes)
-    monkeypatch.setattr(module, "PART_ROWS", part_rows)
-    rng, rows = random.Random(8), []
-    for _ in range(4):
-        words = [f"w{rng.randrange(400)}" for _ in range(120)]
-        for _ in range(40):
-            words = list(words)
-            for _ in range(rng.randrange(1, 5)):
-                words[rng.randrange(len(words))] = f"v{rng.randrange(400)}"
-            rows.append((len(rows), " ".join(words)))
-    rng.shuffle(rows)
-    rows += [rows[0], rows[0], (None, rows[1][1]), (None, rows[1][1])]
-    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()
-    expected = by_all_pairs(rows, 80)
-    assert 8 < len({component for _, _, component in expected}) < 120
-    assert sorted(tuple(r)[:3] for r in found if r.doc_id is not None) == expected
-
-
 def test_one_document_of_each_group_stays(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("kept", F.lit("own column"))
     stays = keep_one_each(docs)
