@@ -23,6 +23,7 @@ from adoptlens.plans.exports import count_revisions, late_share, load_export
 from adoptlens.plans.profile import column_profile
 from adoptlens.plans.refresh import build_summaries, extend_downloads, stage_validated
 from adoptlens.plans.repair import track_package
+from adoptlens.plans.retirement import retire_messages
 from adoptlens.sinks.incremental import append_new, full_refresh, stored_rows
 from adoptlens.sinks.log import DayLog
 from adoptlens.sinks.warehouse import Warehouse
@@ -537,6 +538,14 @@ def chat_conversations(spark, data_dir):
     return chat.conversations(_t(spark, data_dir, "chat_messages"))
 
 
+def retire_chat_messages(spark, data_dir, before_epoch=1_609_459_200):
+    """The chat history after all messages from before 2021 (UTC) were retired to daily counts."""
+    wh = new_warehouse(spark, "retired_chat")
+    wh.register("chat_history", table_path(data_dir, "chat_history"))
+    wh.create("chat_messages", _t(spark, data_dir, "chat_messages"))
+    return retire_messages(wh, before_epoch)
+
+
 def chat_history_overlap(spark, data_dir):
     """Workspace days counted both by recorded history and by live messages."""
     return chat.history_overlap(_t(spark, data_dir, "chat_messages"),

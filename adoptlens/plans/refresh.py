@@ -20,6 +20,7 @@ from adoptlens import schemas
 from adoptlens.config import DEFAULT_TRACKING, Tracking
 from adoptlens.functions.time import utc_day, utc_month
 from adoptlens.plans import chat, counters, downloads
+from adoptlens.plans.retirement import recorded_history
 from adoptlens.sinks.incremental import append_new, full_refresh, latest_instant
 from adoptlens.sinks.warehouse import Warehouse
 from adoptlens.sources.payloads import readings_of_accepted, validate_payloads, verdicts
@@ -156,7 +157,7 @@ def build_summaries(warehouse: Warehouse, tracking: Tracking = DEFAULT_TRACKING)
     wh.replace("slack_daily_summary_by_user", chat.daily_by_author(wh.read("chat_messages"),
                                                                    tracking))
     live = chat.daily_from_authors(wh.read("slack_daily_summary_by_user"))
-    wh.replace("slack_daily_summary", live.unionByName(wh.read("chat_history")))
+    wh.replace("slack_daily_summary", live.unionByName(recorded_history(wh)))
     wh.publish_view("dockerhub_daily_summary", DOCKERHUB_DAILY_VIEW)
     wh.publish_view("daily_summary", DAILY_SUMMARY_VIEW)
 

@@ -42,6 +42,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         return self.spark.table(self.name(table))
 
+    def version(self, table: str) -> str | None:
+        """The name of the version that holds a replaced table's rows; None for other tables."""
+        return (self._properties(table) or {}).get(_CURRENT)
+
     def stored(self, table: str) -> DataFrame:
         """The rows of all files on storage for a replaced table, whichever version holds them."""
         return (self.spark.read.schema(self.read(table).schema).option("recursiveFileLookup", True)
