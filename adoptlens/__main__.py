@@ -7,6 +7,8 @@
         --log /data/download_log --pull-payloads /landing/pull_payloads \
         --star-payloads /landing/star_payloads \
         --star-history-csv seeds/star_history --chat-history-csv seeds/chat_history
+    python -m adoptlens retire-chat --warehouse /shared/adoption --database adoption \
+        --before 2021-01-01
 
 Submit with ``spark-submit -m adoptlens ...`` or run under any environment
 where ``SparkSession.builder.getOrCreate()`` reaches the cluster.  The job's
@@ -19,6 +21,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import date, datetime, time, timezone
 
 
 def job_names() -> list[str]:
@@ -56,6 +59,10 @@ def main(argv: list[str] | None = None) -> int:
                                       "snapshot, message and history tables from")
     ref.add_argument("--full-refresh", action="store_true",
                      help="rebuild the stored download extract from the whole log")
+    old = sub.add_parser("retire-chat", help="keep daily counts of old chat messages and delete the messages")
+    old.add_argument("--warehouse", required=True, help="shared folder of the warehouse")
+    old.add_argument("--database", required=True, help="catalog database name")
+    old.add_argument("--before", required=True, type=date.fromisoformat, help="first UTC day that stays, as YYYY-MM-DD")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -72,6 +79,8 @@ def main(argv: list[str] | None = None) -> int:
     apply_conf(spark, recommended_conf(int(spark.conf.get("spark.sql.shuffle.partitions"))))
     if args.command == "refresh":
         return _refresh(spark, args)
+    if args.command == "retire-chat":
+        return _retire_chat(spark, args)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
@@ -104,5 +113,14 @@ def _refresh(spark, args) -> int:
     return 0
 
 
+def _retire_chat(spark, args) -> int:
+    from adoptlens.plans.retirement import retire_messages
+    from adoptlens.sinks.warehouse import Warehouse
+
+    midnight = datetime.combine(args.before, time(), timezone.utc)
+    retire_messages(Warehouse(spark, args.warehouse, args.database), int(midnight.timestamp()))
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

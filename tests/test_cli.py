@@ -32,3 +32,19 @@ def test_refresh_command_builds_the_warehouse(spark, tiny, capsys):
     wh = Warehouse(spark, location, database)
     assert wh.read("daily_summary").count() > 0
     assert wh.exists("pypi_daily_summary") and wh.exists("dockerhub_daily_summary")
+
+
+def test_refresh_after_old_messages_were_retired_gives_the_same_summary(spark, tiny, capsys):
+    from adoptlens.sinks.warehouse import Warehouse
+    from adoptlens.sources.tables import table_path
+    from adoptlens.storage import unique_name
+    where = ["--warehouse", fresh_dir(spark, "cli_wh"), "--database", unique_name("cli")]
+    refresh = ["refresh", *where, "--log", table_path(tiny, "download_log"), "--tables", tiny]
+    assert main(refresh) == 0
+    wh = Warehouse(spark, where[1], where[3])
+    summary, messages = wh.read("daily_summary").collect(), wh.read("chat_messages").count()
+    assert main(["retire-chat", *where, "--before", "2021-01-01"]) == 0
+    assert 0 < wh.read("chat_messages").count() < messages
+    assert main(refresh) == 0
+    assert sorted(map(str, wh.read("daily_summary").collect())) == sorted(map(str, summary))
+    assert wh.read("slack_daily_summary_by_user").filter("day < DATE '2021-01-01'").isEmpty()
