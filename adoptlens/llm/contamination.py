Benchmark leaks (op2): cheaper bit counts and comparisons in the search

Symptom: The search for benchmark items in documents spent most of its CPU in Python, on counting bits of word hashes and on comparing passages that share nothing with the item.
Evidence: On 0.10 GB of documents it took 411 CPU seconds a GB, 368 of them in Python; a profile showed a third in comparing 15,681 passages for 182 hits, and a sixth in running bit counts over arrays too large for the CPU cache.
Fix: Shingles are hashed once for a run of words, a passage without a shingle of the item is dropped before the full comparison, and bits are counted in smaller parts, with 8-bit counts where all windows are short.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 399 -> 301 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3020 -> 2012 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 73 -> 46 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 222 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,8 +20,8 @@ RADIUS = 7
 BLOCKS, BLOCK_BITS = 4, 16
 #: Words of benchmark items that one pass over the documents looks for.
 ITEM_WORDS = 2_000_000
-#: Words that are fingerprinted together.
-RUN = 1 << 16
+#: Words that are fingerprinted together, and those of them whose bits are counted at a time.
+RUN, PART = 1 << 16, 1 << 10
 
 
 def fingerprints(words: np.ndarray, size: int, stride: int) -> np.ndarray:
@@ -30,23 +30,28 @@ def fingerprints(words: np.ndarray, size: int, stride: int) -> np.ndarray:
     Each bit is the majority of that bit over the window's word hashes, so windows
     with most words in common have fingerprints with most bits in common.
     """
-    return _majorities(_bit_sums(words), size, stride)
+    return _majorities(_bit_sums(words, size), size, stride)
 
 
-def _bit_sums(words: np.ndarray) -> np.ndarray:
-    """Running counts of each bit; four 16-bit counts are added as one number.
+def _bit_sums(words: np.ndarray, longest: int) -> np.ndarray:
+    """Running counts of each bit, for windows of up to ``longest`` words.
 
-    The counts run over, but the difference of two rows is right as long as fewer than
-    2**16 words lie between them.
+    Several counts are added as one number: eight of 8 bits, or four of 16 bits if there
+    are longer windows.  The counts run over, but the difference of two rows is right as
+    long as the words between them can be counted in so many bits.
     """
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.uint16).view(np.uint64)
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
+    bits = bits.astype(np.uint8 if longest < 1 << 8 else np.uint16, copy=False).view(np.uint64)
     sums = np.zeros((len(words) + 1, bits.shape[1]), np.uint64)
-    np.cumsum(bits, axis=0, out=sums[1:])
+    for start in range(0, len(words), PART):
+        part = sums[start + 1:start + 1 + PART]
+        np.cumsum(bits[start:start + PART], axis=0, out=part)
+        part += sums[start]
     return sums
 
 
 def _majorities(sums: np.ndarray, size: int, stride: int) -> np.ndarray:
-    counts = (sums[size::stride] - sums[:-size:stride]).view(np.uint16)
+    counts = (sums[size::stride] - sums[:-size:stride]).view(np.uint8 if sums.shape[1] == 8 else np.uint16)
     return np.packbits(counts > size // 2, axis=1).view(np.uint64).ravel()
 
 
@@ -95,8 +100,7 @@ class _Windows:
             keys = _block(found, block).astype(np.int64)
             first, count = starts[keys], starts[keys + 1] - starts[keys]
             at = np.repeat(np.arange(len(found)), count)
-            rank = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
-            entry = postings[np.repeat(first, count) + rank]
+            entry = postings[np.repeat(first + count - np.cumsum(count), count) + np.arange(len(at))]
             close = np.bitwise_count(found[at] ^ self.prints[entry]) <= RADIUS
             pairs.append(at[close] * len(self.prints) + entry[close])
         return np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
@@ -127,6 +131,7 @@ class ItemIndex:
                     groups[size].append((number, h))
         self.groups = [_Windows(size, items) for size, items in groups.items()]
         self.longest = int(self.lengths.max(initial=0))
+        self.longest_window = max(groups, default=0)
 
     def weigh(self, shared: np.ndarray, counts: np.ndarray) -> None:
         """Take in how many items hold each of the ``shared`` shingles (ascending); others are in one only."""
@@ -136,9 +141,12 @@ class ItemIndex:
             found[found] = shared[at[found]] == own[found]
             weights[found] = 1 / counts[at[found]]
 
-    def _similarity(self, item: int, window: np.ndarray) -> float:
+    def _similarity(self, item: int, shingles: np.ndarray) -> float:
         own, weights = self.shingles[item], self.weights[item]
-        other = np.unique(shingle_hashes(window, self.words))
+        # Most passages with a near fingerprint have nothing in common with the item.
+        if not (own.take(own.searchsorted(shingles), mode="clip") == shingles).any():
+            return 0.0
+        other = np.unique(shingles)
         common = np.isin(own, other, assume_unique=True)
         total = weights.sum()
         return float(weights[common].sum() / (total + (len(other) - common.sum()) * total / len(own)))
@@ -151,7 +159,7 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for start in range(0, len(words), RUN):
             run = words[start:start + RUN + self.longest]
-            sums = _bit_sums(run)
+            sums = _bit_sums(run, self.longest_window)
             places = set()
             for group in self.groups:
                 if len(run) >= group.size:
@@ -161,10 +169,15 @@ class ItemIndex:
                     whole = first + group.size <= ends[inside]
                     places.update(zip(inside[whole].tolist(), group.item[entry[whole]].tolist(),
                                       (first - group.offset[entry])[whole].tolist()))
+            # Passages begin up to an item's length before their window, and end as far behind it.
+            before = max(0, start - self.longest)
+            shingles = shingle_hashes(words[before:start + len(run) + self.longest], self.words)
             for document, item, first in places:
                 begin = int(ends[document - 1]) if document else 0
                 first = max(begin, first)
-                similarity = self._similarity(item, words[first:min(first + self.lengths[item], ends[document])])
+                end = min(first + int(self.lengths[item]), int(ends[document]))
+                similarity = self._similarity(item, shingles[first - before:end - before - self.words + 1]
+                                              if end - first >= self.words else shingle_hashes(words[first:end], self.words))
                 if similarity >= self.least:
                     key = document, item
                     best[key] = max(best.get(key, (0.0, 0)), (similarity, begin - first))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adoptlens.llm import contamination
 from adoptlens.llm.contamination import ItemIndex, benchmark_leaks, without_leaks
-from adoptlens.llm.shingles import word_hashes
+from adoptlens.llm.shingles import shingle_hashes, word_hashes
 from adoptlens.llm.repeated_passages import units, without_repeats
 
 RNG = random.Random(7)
@@ -72,6 +72,24 @@ def test_items_with_a_replaced_phrase_are_found(size):
         assert list(index.hits(found, np.array([len(found)]))) == [(0, number)]
 
 
+@pytest.mark.parametrize("size", [4, 255, 256, 700])
+def test_fingerprints_hold_the_majority_of_every_bit(size):
+    words = np.random.default_rng(size).integers(0, 1 << 64, 2_500, np.uint64)
+    words[:1_200] |= np.uint64(0xFF << 20)  # bits that all words of a window have
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
+    want = [np.packbits(bits[at:at + size].sum(0) > size // 2).view(np.uint64)[0] for at in range(0, 2_501 - size, 3)]
+    assert contamination.fingerprints(words, size, 3).tolist() == want
+
+
+def test_passages_without_a_common_shingle_are_not_compared_further(monkeypatch):
+    index = ItemIndex(pa.array([0]), ["one two three four five six seven eight"], 5, 0.8)
+    near, other = (shingle_hashes(word_hashes(text), 5) for text in (
+        b"one two three four five six seven eight", b"eight seven six five four three two one"))
+    assert index._similarity(0, near) == 1.0
+    monkeypatch.setattr(np, "isin", lambda *_, **__: pytest.fail("compared in full"))
+    assert index._similarity(0, other) == 0.0
+
+
 def test_similarity_depends_on_neither_repeated_items_nor_blocks(spark, monkeypatch):
     rng = random.Random(3)
     words = [f"w{rng.randrange(10**9)}" for _ in range(55)]
