@@ -177,7 +177,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     NULL or non-finite components and those without a label link with nothing and keep
     their own id.  Repeated rows count as vectors of their own.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("embedding"),
+    # Single-precision components are kept as they are, which halves what is stored and shuffled.
+    kind = "array<float>" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("embedding"),
                           F.col(label_col).alias("label"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = (F.col("label").isNotNull() & F.col("embedding").isNotNull() & ~odd

@@ -6,9 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from adoptlens.llm import similar_vectors
 from adoptlens.llm.main_text import Page, main_text
 from adoptlens.llm.revisits import canonical_url, resolve_revisits
 from adoptlens.llm.similar_vectors import near_duplicate_vectors
+from adoptlens.llm.staging import staged
 from pyspark.sql import functions as F
 
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>var a="<p>no</p>";</script></head>
@@ -103,6 +105,30 @@ def test_links_count_at_both_ends_and_for_every_length(spark):
         assert [links[2 * pair], links[2 * pair + 1]] == expected
 
 
+def test_single_precision_is_kept_and_links_as_double_precision_does(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(40, 8))
+    vectors = np.concatenate([centres, centres + rng.normal(size=centres.shape) * 0.2]).astype(np.float32)
+    rows = [(i, v.tolist(), i % 40 % 2) for i, v in enumerate(vectors)]
+    rows += [rows[0], (100, [0.0, *[1.0] * 7], 0), (101, [-0.0, *[1.0] * 7], 0), (102, None, 0), (103, [None] * 8, 0),
+             (104, [float("nan")] * 8, 0), (None, vectors[1].tolist(), 1), (105, vectors[1].tolist(), None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    kinds = set()
+
+    def watched(frame, name):
+        kinds.update(kind for column, kind in frame.dtypes if column == "embedding")
+        return staged(frame, name)
+
+    monkeypatch.setattr(similar_vectors, "staged", watched)
+    got = []
+    for kind in ("array<float>", "array<double>"):
+        kinds.clear()
+        found = near_duplicate_vectors(table.withColumn("embedding", F.col("embedding").cast(kind))).collect()
+        assert kinds == {kind} and len(found) == len(rows)
+        got.append(sorted(map(str, found)))
+    assert got[0] == got[1] and any("n_links=2" in row for row in got[0])
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(empty).count() == 0
